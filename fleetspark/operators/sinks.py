@@ -29,12 +29,14 @@ def to_cells(df: DataFrame, key: Column | str, columns: Sequence[str],
     key_col = F.col(key) if isinstance(key, str) else key
     version = version_ts if isinstance(version_ts, Column) else F.lit(as_utc(version_ts))
     seq_col = seq if isinstance(seq, Column) else F.lit(int(seq))
-    wide = df.select(key_col.alias("row_key"), *[F.col(c).cast("string").alias(c) for c in columns])
-    cells = wide.unpivot("row_key", list(columns), "qualifier", "value")
+    wide = df.select(key_col.alias("row_key"),
+                     version.cast("timestamp").alias("version_ts"),
+                     seq_col.cast("bigint").alias("seq"),
+                     *[F.col(c).cast("string").alias(c) for c in columns])
+    cells = wide.unpivot(["row_key", "version_ts", "seq"], list(columns), "qualifier", "value")
     return (cells.filter(F.col("value").isNotNull())
             .select("row_key", F.lit(family).alias("family"), "qualifier", "value",
-                    version.cast("timestamp").alias("version_ts"),
-                    seq_col.cast("bigint").alias("seq")))
+                    "version_ts", "seq"))
 
 
 def append_cells(cells: DataFrame, path: str) -> None:
