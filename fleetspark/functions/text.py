@@ -59,7 +59,7 @@ def int32_text(text: Column | str) -> Column:
     Leading zeros are allowed, as in the JVM's integer parser.
     """
     col = _col(text)
-    well_formed = col.rlike(r"^[+-]?[0-9]+$")
+    well_formed = col.rlike(r"^[+-]?[0-9]+\z")
     # Drop leading zeros so the length test below bounds the magnitude.
     digits = F.regexp_replace(col, r"^([+-]?)0+([0-9])", "$1$2")
     short = F.length(F.regexp_replace(digits, r"^[+-]", "")) <= 10
