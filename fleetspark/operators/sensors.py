@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.keys import composite_key
 from fleetspark.operators.joins import broadcast_if_small
+from fleetspark.session import ship_package
 
 BYTES_PER_VALUE = 4
 # Records emitted per Arrow batch when decoding, so a large capture never
@@ -118,6 +119,7 @@ def decode_good_captures(classified: DataFrame) -> DataFrame:
     """One row per record of every good capture: ``values`` in channel order."""
     good = (classified.filter(F.col("reason").isNull())
             .select("path", "machine_tool", "biz_id", "config_id", "width", "content"))
+    ship_package(good.sparkSession)
     return good.mapInArrow(_decode, SAMPLE_SCHEMA)
 
 
