@@ -244,3 +244,45 @@ def fault_report_quarantine(reports: DataFrame, max_age_days: int = 365) -> Data
                            reason.alias("reason"))
             .filter(F.col("reason").isNotNull())
             .distinct())
+
+
+def fault_volume_forecast(reports: DataFrame, as_of: datetime | str | None = None,
+                          weeks: int = 4, horizon_days: int = 7) -> DataFrame:
+    """Daily tickets per category for the ``horizon_days`` from ``as_of``'s date.
+
+    The model is the seasonal mean: a day's forecast is the mean ticket count
+    of the same weekday over the last ``weeks`` complete weeks before
+    ``as_of``'s date, with a band of +-1.96 standard deviations (floored at 0).
+    Copies of a ticket count once; a NULL category is labelled as in the
+    device report.  Days without tickets count as zero through the sums, so no
+    dense calendar is built: each category is expanded only to its
+    ``horizon_days`` forecast days.
+    """
+    from datetime import timedelta
+    from fleetspark.functions.windows import as_utc
+
+    end = as_utc(as_of)
+    first_day = end.date()
+    start_day = first_day - timedelta(days=7 * weeks)
+    lo = datetime(start_day.year, start_day.month, start_day.day, tzinfo=end.tzinfo)
+    hi = datetime(first_day.year, first_day.month, first_day.day, tzinfo=end.tzinfo)
+    label = label_nulls("fault_level2_name", DEVICE_NULL_LABEL)
+    history = (reports.filter((F.col("fault_report_time") >= F.lit(lo))
+                              & (F.col("fault_report_time") < F.lit(hi)))
+               .select("report_id", label.alias("fault_level2_name"),
+                       utc_date("fault_report_time").alias("day"))
+               .distinct())
+    daily = history.groupBy("fault_level2_name", "day").agg(F.count(F.lit(1)).alias("n"))
+    by_weekday = (daily.groupBy("fault_level2_name", F.dayofweek("day").alias("weekday"))
+                  .agg(F.sum("n").alias("s"), F.sum(F.col("n") * F.col("n")).alias("s2")))
+    mean = F.coalesce(F.col("s"), F.lit(0)) / F.lit(float(weeks))
+    var = F.coalesce(F.col("s2"), F.lit(0)) / F.lit(float(weeks)) - mean * mean
+    std = F.sqrt(F.greatest(var, F.lit(0.0)))
+    days = (daily.select("fault_level2_name").distinct()
+            .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
+            .withColumn("day", F.date_add(F.lit(first_day), F.col("offset")))
+            .withColumn("weekday", F.dayofweek("day")))
+    return (days.join(by_weekday, ["fault_level2_name", "weekday"], "left")
+            .select("fault_level2_name", "day", mean.alias("forecast"),
+                    F.greatest(mean - F.lit(1.96) * std, F.lit(0.0)).alias("low"),
+                    (mean + F.lit(1.96) * std).alias("high")))

@@ -211,3 +211,8 @@ FROM fault_reports
 WHERE mt_sn IS NULL OR mt_sn = '' OR fault_report_time IS NULL
    OR fault_report_time > received_at
    OR epoch_us(received_at) - epoch_us(fault_report_time) > 365 * 86400000000"""
+
+
+def fault_volume_forecast(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Next week's daily tickets per category from same-weekday means of four weeks."""
+    return faults.fault_volume_forecast(_reports(spark, root), as_of)
