@@ -26,12 +26,15 @@ def split_fields(text: Column | str, sep: str) -> Column:
 
     ``''`` gives ``['']``; only separators gives ``[]``; otherwise trailing
     separators are removed and the rest is split, keeping leading and inner
-    empty fields.  NULL gives NULL.  ``\\z`` anchors at the true end of input,
-    so a final ``\\r`` or ``\\n`` stays part of the last field.
+    empty fields.  NULL gives NULL.  A final ``\\r`` or ``\\n`` stays part of
+    the last field.
     """
     col = _col(text)
     pattern = re.escape(sep)
-    trimmed = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
+    if len(sep) == 1:
+        trimmed = F.rtrim(col, F.lit(sep))
+    else:
+        trimmed = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
     return (
         F.when(col == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))
@@ -56,16 +59,13 @@ def int32_text(text: Column | str) -> Column:
     """Parse text that is an optional sign then ASCII digits within 32-bit range.
 
     Anything else (quotes, spaces, blanks, ``NA``, overflow) gives NULL.
-    Leading zeros are allowed, as in the JVM's integer parser.
+    Leading zeros are allowed, as in the JVM's integer parser.  One anchored
+    pattern bounds the significant digits to ten, so the 64-bit cast below it
+    cannot overflow and only the 32-bit range is left to test.
     """
     col = _col(text)
-    well_formed = col.rlike(r"^[+-]?[0-9]+\z")
-    # Drop leading zeros so the length test below bounds the magnitude.
-    digits = F.regexp_replace(col, r"^([+-]?)0+([0-9])", "$1$2")
-    short = F.length(F.regexp_replace(digits, r"^[+-]", "")) <= 10
-    as_long = digits.try_cast("bigint")
-    in_range = as_long.between(INT32_MIN, INT32_MAX)
-    return F.when(well_formed & short & in_range, as_long.cast("int"))
+    value = F.when(col.rlike(r"^[+-]?0*[0-9]{1,10}\z"), col.try_cast("bigint"))
+    return F.when(value.between(INT32_MIN, INT32_MAX), value.cast("int"))
 
 
 def label_nulls(col: Column | str, label: str) -> Column:
