@@ -111,6 +111,23 @@ def cell_less_than(qualifier: str, bound: str, keep_missing: bool = False) -> Co
     return (col.isNull() | test) if keep_missing else (col.isNotNull() & test)
 
 
+def list_qualifiers(cells: DataFrame, keys: Iterable[str] | DataFrame | None = None,
+                    family: str | None = None) -> DataFrame:
+    """``row_key, pos, qualifier``: the column names each row has, in byte order.
+
+    A row's names are numbered with a window over its distinct names, which
+    are bounded by the row's width, never by its number of versions.
+    """
+    selected = cells if keys is None else (
+        cells.join(keys.select(F.col(keys.columns[0]).alias("row_key")).distinct(), "row_key", "left_semi")
+        if isinstance(keys, DataFrame) else cells.filter(F.col("row_key").isin(sorted(set(keys)))))
+    if family is not None:
+        selected = selected.filter(F.col("family") == family)
+    names = selected.select("row_key", "qualifier").distinct()
+    order = Window.partitionBy("row_key").orderBy("qualifier")
+    return names.select("row_key", (F.row_number().over(order) - 1).cast("int").alias("pos"), "qualifier")
+
+
 def count_row_keys(cells: DataFrame) -> DataFrame:
     """The number of distinct row keys, counting rows rather than cells."""
     return cells.agg(F.count_distinct("row_key").alias("total"))

@@ -31,6 +31,14 @@ def kafka_records(spark: SparkSession, brokers: str, topics: str,
     return decode_kafka(reader.load())
 
 
+def kafka_lines(spark: SparkSession, brokers: str, topics: str, group: str | None = None,
+                starting_offsets: str = "latest") -> DataFrame:
+    """Only the message values of ``topics`` as text lines (column ``value``)."""
+    options = {"kafka.group.id": group} if group else None
+    records = kafka_records(spark, brokers, topics, starting_offsets, options=options)
+    return records.select("value")
+
+
 def decode_kafka(raw: DataFrame) -> DataFrame:
     """Kafka's binary key and value as UTF-8 text, with the record's coordinates."""
     return raw.select("topic", "partition", "offset",

@@ -15,6 +15,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root``."""
+def read_table(spark: SparkSession, root: str | None, name: str) -> DataFrame:
+    """Read table ``name`` from ``root``; with no root, from the session catalog.
+
+    A catalog name may be database-qualified (``db.table``).
+    """
+    if root is None:
+        return spark.table(name)
     return spark.read.parquet(table_path(root, name))
