@@ -31,8 +31,12 @@ CELL_COLUMNS = CELL_KEY + ["value", "version_ts", "seq"]
 
 
 def distinct_versions(cells: DataFrame) -> DataFrame:
-    """Collapse exact repeats (retried loads) to one row per version."""
-    return cells.select(*CELL_COLUMNS).dropDuplicates(VERSION_KEY)
+    """Collapse exact repeats (retried loads) to one row per version.
+
+    Rows equal in the version key are equal in every column, so a plain
+    ``distinct`` (a hash aggregate with no buffers) is enough.
+    """
+    return cells.select(*CELL_COLUMNS).distinct()
 
 
 def latest_cells(cells: DataFrame) -> DataFrame:
@@ -45,16 +49,17 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 def cell_versions(cells: DataFrame, max_versions: int | None = None) -> DataFrame:
     """Every retained version, optionally only the newest ``max_versions`` per cell.
 
-    With a cap, ``row_number() <= n`` plans as a window group limit that also
-    runs before the shuffle, so at most ``n`` versions per cell and map task
-    travel.
+    With a cap, ``dense_rank() <= n`` plans as a window group limit that also
+    runs before the shuffle, so at most ``n`` versions (and their copies) per
+    cell and map task travel.  Copies share a rank, and the de-duplication
+    after the filter reuses the window's partitioning on the cell key, so the
+    scan shuffles once.
     """
-    versions = distinct_versions(cells)
     if max_versions is None:
-        return versions
+        return distinct_versions(cells)
     newest_first = Window.partitionBy(*CELL_KEY).orderBy(F.desc("version_ts"), F.desc("seq"))
-    return (versions.withColumn("_rank", F.row_number().over(newest_first))
-            .filter(F.col("_rank") <= max_versions).drop("_rank"))
+    ranked = cells.select(*CELL_COLUMNS).withColumn("_rank", F.dense_rank().over(newest_first))
+    return ranked.filter(F.col("_rank") <= max_versions).drop("_rank").distinct()
 
 
 def get_rows(cells: DataFrame, keys: Iterable[str] | DataFrame) -> DataFrame:
