@@ -32,6 +32,7 @@ def test_matches_sql_on_mid_tables(spark, sf_mid, query, sql):
 
 
 def test_bank_edge_lines(spark):
+    # Customer lines made up for the test, several deliberately malformed.
     lines = spark.createDataFrame([
         (1, '"age";"job";"marital";"education";"default";"balance"'),
         (2, '81;"retired";"married";"primary";"no";100'),

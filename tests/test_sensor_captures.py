@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from fleetspark.plans import sensor_captures as sc
-from tests import sensor_reference as ref
+from tests import plain_decoder as ref
 from tests.compare import assert_same_rows, multiset
 
 ROOTS = ["odd", "sf_mid"]
