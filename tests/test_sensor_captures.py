@@ -102,3 +102,27 @@ def test_anomaly_scores_cover_every_block(spark, odd):
     scores = sc.sensor_anomaly_scores(spark, odd)
     assert scores.count() == blocks.count()
     assert all(r.score is None or r.score >= 0 or math.isinf(r.score) for r in scores.collect())
+
+
+def test_anomaly_scores_find_injected_block(spark):
+    import numpy as np
+
+    from fleetspark.operators import sensors
+
+    # Captures made up for the test: steady noise, and one block of one capture far off.
+    rng = np.random.default_rng(7)
+    rows = []
+    for c in range(24):
+        data = rng.normal(100, 5, size=(300, 2)).round().astype(np.int32)
+        if c == 5:
+            data[200:300, 1] += 400
+        content = data.astype(">i4").tobytes()
+        rows.append((f"/caps/M{c % 4}/B{c}.bin", len(content), content, f"M{c % 4}", f"B{c}", "L"))
+    captures = spark.createDataFrame(
+        rows, "path string, length bigint, content binary, machine_tool string, biz_id string, config_id string")
+    config = spark.createDataFrame([("L", 0, "AXIS X"), ("L", 1, "AXIS Y")], "config_id string, pos int, channel string")
+    scores = sensors.block_anomaly_scores(sensors.downsample(captures, config)).collect()
+    assert len(scores) == 24 * 3
+    worst = max(scores, key=lambda r: r.score)
+    assert (worst.biz_id, worst.block, worst.channel) == ("B5", 2, "AXIS Y") and worst.anomalous
+    assert sum(r.anomalous for r in scores) == 1
