@@ -1,12 +1,13 @@
 """Keep per-device fault counts current from a stream of fault tickets.
 
-Each micro-batch counts its tickets per ``serial#label`` key, reads the stored
-totals of just those keys as they stood before the batch, adds, and appends
-the new cells as a new version (``version_ts`` = the key's latest receipt time
-in the batch, ``seq`` = batch id).  The batch's cells go to their own
-``batch_id`` partition and the stored totals are read from earlier batches
-only, so a replayed batch recomputes the same cells and replaces its own
-earlier attempt instead of adding to it.
+Running totals per ``serial#label`` key are a streaming aggregation: the
+state store keeps one count per key (not per ticket), versioned with the
+checkpoint, so a restarted query resumes the totals exactly.  In update mode
+each micro-batch delivers only the keys whose totals changed; they are
+appended to the keyed table as a new version (``version_ts`` = the key's
+latest receipt time, ``seq`` = batch id) in the batch's own ``batch_id``
+partition, which a replayed batch overwrites.  Tickets without a serial go to
+``_rejected`` through a second query on the same source.
 """
 
 from __future__ import annotations
@@ -14,14 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from fleetspark.functions.keys import composite_key
 from fleetspark.functions.text import label_nulls
 from fleetspark.operators import keyed
 from fleetspark.operators.faults import DEVICE_NULL_LABEL
 from fleetspark.operators.sinks import to_cells
-from fleetspark.streaming.runner import start_batches, write_batch
+from fleetspark.streaming.runner import BATCH_INTERVAL, start_files, write_batch
 
 QUALIFIERS = ["fault_level2_name", "total"]
 
@@ -31,38 +31,25 @@ class DeviceFaultUpsert:
         self.spark = spark
         self.table = table
 
-    def _stored_totals(self, keys: DataFrame, batch_id: int) -> DataFrame | None:
-        try:
-            cells = self.spark.read.parquet(f"{self.table}/cells")
-        except AnalysisException:
-            return None
-        earlier = cells.filter((F.col("batch_id") < batch_id) & (F.col("family") == "cf")
-                               & (F.col("qualifier") == "total"))
-        current = keyed.latest_cells(earlier.join(keys, "row_key", "left_semi"))
-        return current.select("row_key", F.col("value").cast("bigint").alias("_stored"))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch.filter(F.col("mt_sn").isNull()), f"{self.table}/_rejected", batch_id)
-            label = label_nulls("fault_level2_name", DEVICE_NULL_LABEL)
-            counts = (batch.filter(F.col("mt_sn").isNotNull())
-                      .groupBy(composite_key("mt_sn", label).alias("row_key"),
-                               label.alias("fault_level2_name"))
-                      .agg(F.count(F.lit(1)).alias("_new"), F.max("received_at").alias("_at")))
-            stored = self._stored_totals(counts.select("row_key"), batch_id)
-            if stored is not None:
-                counts = counts.join(stored, "row_key", "left")
-            else:
-                counts = counts.withColumn("_stored", F.lit(None).cast("bigint"))
-            totals = counts.withColumn("total", F.col("_new") + F.coalesce("_stored", F.lit(0)))
-            cells = to_cells(totals, "row_key", QUALIFIERS, F.col("_at"), F.lit(batch_id))
-            write_batch(cells, f"{self.table}/cells", batch_id)
-        finally:
-            batch.unpersist()
-
-    def start(self, stream: DataFrame, checkpoint: str, **run) -> StreamingQuery:
-        return start_batches(stream, self, checkpoint, **run)
+    def __call__(self, totals: DataFrame, batch_id: int) -> None:
+        cells = to_cells(totals, "row_key", QUALIFIERS, F.col("_at"), F.lit(batch_id))
+        write_batch(cells, f"{self.table}/cells", batch_id)
+
+    def start(self, stream: DataFrame, checkpoint: str, interval: str | None = BATCH_INTERVAL,
+              available_now: bool = False) -> list[StreamingQuery]:
+        """Start the totals query and the query that sets rejected tickets aside."""
+        label = label_nulls("fault_level2_name", DEVICE_NULL_LABEL)
+        totals = (stream.filter(F.col("mt_sn").isNotNull())
+                  .groupBy(composite_key("mt_sn", label).alias("row_key"),
+                           label.alias("fault_level2_name"))
+                  .agg(F.count(F.lit(1)).alias("total"), F.max("received_at").alias("_at")))
+        writer = (totals.writeStream.outputMode("update").foreachBatch(self)
+                  .option("checkpointLocation", f"{checkpoint}/totals"))
+        writer = (writer.trigger(availableNow=True) if available_now
+                  else writer.trigger(processingTime=interval))
+        rejected = start_files(stream.filter(F.col("mt_sn").isNull()), f"{self.table}/_rejected",
+                               f"{checkpoint}/rejected", interval=interval, available_now=available_now)
+        return [writer.start(), rejected]
 
     @staticmethod
     def read(spark: SparkSession, table: str) -> DataFrame:

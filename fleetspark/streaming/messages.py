@@ -79,8 +79,9 @@ class FirstCopies:
 
     Within a micro-batch the copy with the smallest offset wins.  Against
     earlier batches a candidate is dropped when the kept table already holds
-    its copy key; copies share their timestamp, so only the kept table's
-    partitions for the batch's days are read.  A replayed batch ignores its own
+    its copy key; copies share their timestamp and the kept table is
+    partitioned by UTC day, so only the partitions of the batch's days are
+    read.  A replayed batch ignores its own
     earlier attempt and rewrites its partition.
     """
 
@@ -101,7 +102,7 @@ class FirstCopies:
                 cond = [firsts[c].eqNullSafe(seen[c]) for c in COPY_KEY]
                 firsts = firsts.join(seen, cond, "left_anti")
             write_batch(firsts.select("topic", "partition", "offset", "key", "value",
-                                      "timestamp", "day"), self.sink, batch_id)
+                                      "timestamp", "day"), self.sink, batch_id, ["day"])
         finally:
             firsts.unpersist()
 

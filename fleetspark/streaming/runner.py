@@ -38,16 +38,20 @@ def start_files(stream: DataFrame, path: str, checkpoint: str, interval: str | N
     return writer.start(path)
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``available_now`` query and raise its error, if any."""
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise error
+def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait for ``available_now`` queries and raise the first error, if any."""
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()
+        error = query.exception()
+        if error is not None:
+            raise error
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into ``batch_id=<id>``, replacing an earlier attempt."""
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows into ``batch_id=<id>``, replacing an earlier attempt.
+
+    ``partition_by`` adds leading partition columns (for pruning on read).
+    """
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*(partition_by or []), "batch_id").parquet(path))
