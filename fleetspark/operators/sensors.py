@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.keys import composite_key
+from fleetspark.functions.windows import as_utc
 from fleetspark.operators.joins import broadcast_if_small
 from fleetspark.session import ship_package
 
@@ -147,6 +148,13 @@ def sample_cells(captures: DataFrame, config: DataFrame) -> DataFrame:
                         "channel", F.col("value").cast("string").alias("value"))
 
 
+def samples_as_cells(cells: DataFrame, version_ts, seq: int = 0) -> DataFrame:
+    """``row_key, channel, value`` rows as keyed cells, the channel as qualifier."""
+    return cells.select("row_key", F.lit("cf").alias("family"), F.col("channel").alias("qualifier"),
+                        "value", F.lit(as_utc(version_ts)).alias("version_ts"),
+                        F.lit(int(seq)).cast("bigint").alias("seq"))
+
+
 def channel_stats(captures: DataFrame, config: DataFrame) -> DataFrame:
     """Samples, min, max and mean per (machine_tool, channel) over distinct good captures."""
     samples = decode_good_captures(classify_captures(distinct_captures(captures), config))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import sensors
-from fleetspark.functions.windows import as_utc
 from fleetspark.operators.sinks import append_cells, read_cells
 from fleetspark.session import run_folder
 from fleetspark.sources.tables import read_table
@@ -45,18 +44,10 @@ def ingest_sensor_captures_job(spark: SparkSession, captures: DataFrame, config:
     sensors.capture_quarantine(captures, config).write.mode("append").parquet(f"{folder}/_rejected")
     cells = sensors.sample_cells(captures, config)
     load = f"{folder}/cells"
-    append_cells(sample_cells_to_keyed(cells, loaded_at), load)
+    append_cells(sensors.samples_as_cells(cells, loaded_at), load)
     return read_cells(spark, load).select("row_key", F.col("qualifier").alias("channel"), "value")
 
 
-def sample_cells_to_keyed(samples: DataFrame, loaded_at) -> DataFrame:
-    """``row_key, channel, value`` rows as keyed cells (qualifier = channel)."""
-    return samples.select("row_key", F.lit("cf").alias("family"),
-                          F.col("channel").alias("qualifier"), "value",
-                          F.lit(as_utc(loaded_at)).alias("version_ts"),
-                          F.lit(0).cast("bigint").alias("seq"))
-
-
 def ingest_sensor_captures(spark: SparkSession, root: str) -> DataFrame:
     """Captures ingested into a keyed table: one row per sample, one cell per channel."""
     return ingest_sensor_captures_job(spark, *_inputs(spark, root),

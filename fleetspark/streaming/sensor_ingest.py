@@ -33,10 +33,8 @@ class CaptureIngest:
         try:
             write_batch(sensors.capture_quarantine(batch, self.config),
                         f"{self.table}/_rejected", batch_id)
-            cells = sensors.sample_cells(batch, self.config).select(
-                "row_key", F.lit("cf").alias("family"), F.col("channel").alias("qualifier"),
-                "value", F.lit(self.loaded_at).alias("version_ts"),
-                F.lit(batch_id).cast("bigint").alias("seq"))
+            cells = sensors.samples_as_cells(sensors.sample_cells(batch, self.config),
+                                             self.loaded_at, batch_id)
             write_batch(cells, f"{self.table}/cells", batch_id)
         finally:
             batch.unpersist()
