@@ -286,3 +286,23 @@ def fault_volume_forecast(reports: DataFrame, as_of: datetime | str | None = Non
             .select("fault_level2_name", "day", mean.alias("forecast"),
                     F.greatest(mean - F.lit(1.96) * std, F.lit(0.0)).alias("low"),
                     (mean + F.lit(1.96) * std).alias("high")))
+
+
+def owner_fault_rates(reports: DataFrame, attribution: DataFrame, machines: DataFrame,
+                      as_of: datetime | str | None = None, days: int = 30) -> DataFrame:
+    """Tickets per linked machine for each user factory over the window.
+
+    ``machines`` is the factory's distinct linked machines; ``faults`` counts
+    every (link, ticket) match, as the factory counts do.  Tickets are reduced
+    to one count per serial before the join.
+    """
+    links = machine_owners(attribution, machines)
+    per_serial = (trailing_window(reports, as_of, days)
+                  .groupBy("mt_sn").agg(F.count(F.lit(1)).alias("n")))
+    faults = (links.join(per_serial, F.col("symgm_name") == F.col("mt_sn"), "inner")
+              .groupBy("use_right_owner_id").agg(F.sum("n").alias("faults")))
+    fleet = links.groupBy("use_right_owner_id").agg(F.count_distinct("symgmachineid").alias("machines"))
+    return (fleet.join(faults, "use_right_owner_id", "left")
+            .select("use_right_owner_id", "machines",
+                    F.coalesce("faults", F.lit(0)).cast("bigint").alias("faults"))
+            .withColumn("faults_per_machine", F.col("faults") / F.col("machines")))

@@ -113,6 +113,12 @@ def fault_report_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return faults.fault_report_quarantine(_reports(spark, root))
 
 
+def owner_fault_rates(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Tickets per linked machine for each user factory over the window."""
+    return faults.owner_fault_rates(_reports(spark, root), read_table(spark, root, "machine_attribution"),
+                                    read_table(spark, root, "machines"), as_of)
+
+
 # DuckDB statements stating the same results for the default as_of
 # (2024-04-15 12:00 UTC, so the window opens 2024-03-16 00:00 UTC).
 _WINDOW = ("fault_report_time >= TIMESTAMPTZ '2024-03-16 00:00:00+00' "
@@ -216,3 +222,14 @@ WHERE mt_sn IS NULL OR mt_sn = '' OR fault_report_time IS NULL
 def fault_volume_forecast(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """Next week's daily tickets per category from same-weekday means of four weeks."""
     return faults.fault_volume_forecast(_reports(spark, root), as_of)
+
+OWNER_FAULT_RATES_SQL = f"""
+WITH links AS ({_LINKS}),
+     fleet AS (SELECT use_right_owner_id, count(DISTINCT symgmachineid) AS machines
+               FROM links GROUP BY use_right_owner_id),
+     faults AS (SELECT l.use_right_owner_id, count(*) AS faults
+                FROM links l JOIN fault_reports f ON f.mt_sn = l.symgm_name
+                WHERE {_WINDOW} GROUP BY l.use_right_owner_id)
+SELECT a.use_right_owner_id, a.machines, CAST(coalesce(b.faults, 0) AS BIGINT) AS faults,
+       coalesce(b.faults, 0) / a.machines AS faults_per_machine
+FROM fleet a LEFT JOIN faults b ON a.use_right_owner_id = b.use_right_owner_id"""

@@ -25,6 +25,7 @@ CASES = [
     (fr.approx_distinct_devices_per_owner, fr.APPROX_DISTINCT_DEVICES_PER_OWNER_SQL),
     (fr.service_result_value_counts, fr.SERVICE_RESULT_VALUE_COUNTS_SQL),
     (fr.fault_report_quarantine, fr.FAULT_REPORT_QUARANTINE_SQL),
+    (fr.owner_fault_rates, fr.OWNER_FAULT_RATES_SQL),
 ]
 
 
