@@ -160,47 +160,75 @@ def compact_cells(cells: DataFrame, retain_from: datetime | str) -> DataFrame:
     return joined.filter(is_newest | (F.col("version_ts") >= keep_from)).select(*CELL_COLUMNS)
 
 
+def lag_in_buckets(df: DataFrame, keys: Sequence[str], ts: str, tie: str, value: str,
+                   bucket_seconds: int = 86_400) -> DataFrame:
+    """Add ``_prev`` (the previous ``value`` in ``(ts, tie)`` order per ``keys``) and ``_has_prev``.
+
+    Ordering a whole series in one window would put a series with very many
+    rows into one task, so rows are split into time buckets of
+    ``bucket_seconds``: ``lag`` runs inside each (series, bucket), and the first
+    row of a bucket takes its predecessor from the last row of the series'
+    previous non-empty bucket, found over one summary row per bucket.
+    """
+    keys = list(keys)
+    rows = df.withColumn("_bucket", F.floor(F.unix_seconds(ts) / F.lit(bucket_seconds)))
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(ts, tie)
+    with_prev = (rows.withColumn("_lag", F.lag(value).over(in_bucket))
+                 .withColumn("_first", F.row_number().over(in_bucket) == 1))
+    last_of_bucket = rows.groupBy(*keys, "_bucket").agg(
+        F.max(F.struct(ts, tie, value)).getField(value).alias("_last"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    carry_in = last_of_bucket.select(
+        *keys, "_bucket", F.lag("_last").over(by_bucket).alias("_carry"),
+        F.lag("_bucket").over(by_bucket).isNotNull().alias("_earlier"))
+    joined = with_prev.join(carry_in, keys + ["_bucket"], "left")
+    return (joined
+            .withColumn("_prev", F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
+            .withColumn("_has_prev", ~F.col("_first") | F.col("_earlier"))
+            .drop("_bucket", "_lag", "_first", "_carry", "_earlier"))
+
+
 def cell_value_changes(cells: DataFrame, bucket_days: int = 1) -> DataFrame:
     """Versions at which a cell's value changed, with the old and new value.
 
-    Comparing a version with its predecessor needs the cell's versions in
-    order.  Ordering them in one window per cell would put a cell with very
-    many versions into one task, so the versions are split into time buckets of
-    ``bucket_days``: ``lag`` runs inside each (cell, bucket), and the first
-    version of a bucket takes its predecessor from the last version of the
-    cell's previous non-empty bucket, found over one summary row per bucket.
+    A cell's first version always counts, with ``old_value`` NULL; values
+    compare as exact text.
     """
-    step = bucket_days * 86_400
-    versions = (distinct_versions(cells)
-                .withColumn("_bucket", F.floor(F.unix_seconds("version_ts") / F.lit(step))))
-    in_bucket = Window.partitionBy(*CELL_KEY, "_bucket").orderBy("version_ts", "seq")
-    with_prev = versions.withColumn("_prev", F.lag("value").over(in_bucket)) \
-        .withColumn("_first", F.row_number().over(in_bucket) == 1)
-    last_of_bucket = versions.groupBy(*CELL_KEY, "_bucket").agg(
-        F.max(F.struct("version_ts", "seq", "value")).getField("value").alias("_last"))
-    by_bucket = Window.partitionBy(*CELL_KEY).orderBy("_bucket")
-    carry_in = last_of_bucket.select(
-        *CELL_KEY, "_bucket", F.lag("_last").over(by_bucket).alias("_carry"),
-        F.lag("_bucket").over(by_bucket).isNotNull().alias("_earlier"))
-    joined = with_prev.join(carry_in, CELL_KEY + ["_bucket"], "left")
-    old = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
-    has_predecessor = ~F.col("_first") | F.col("_earlier")
-    changed = ~has_predecessor | ~F.col("old_value").eqNullSafe(F.col("value"))
-    return (joined.withColumn("old_value", old)
-            .filter(changed)
-            .select(*CELL_KEY, "version_ts", "seq", "old_value",
+    versions = lag_in_buckets(distinct_versions(cells), CELL_KEY, "version_ts", "seq", "value",
+                              bucket_days * 86_400)
+    changed = ~F.col("_has_prev") | ~F.col("_prev").eqNullSafe(F.col("value"))
+    return (versions.filter(changed)
+            .select(*CELL_KEY, "version_ts", "seq", F.col("_prev").alias("old_value"),
                     F.col("value").alias("new_value")))
 
 
-def decode_reverse_time_keys(cells: DataFrame) -> DataFrame:
-    """Split ``serial-channel-suffix`` row keys into machine, channel and time."""
-    keys = cells.select("row_key").distinct()
-    return keys.select(
-        "row_key",
+def _reverse_time_parts() -> list[Column]:
+    """``machine_tool, channel, reading_time`` of a ``serial-channel-suffix`` row key."""
+    return [
         F.substring_index("row_key", "-", 1).alias("machine_tool"),
         F.regexp_extract("row_key", r"^[^-]*-(.*)-[^-]*$", 1).alias("channel"),
         decode_reverse_time(F.substring_index("row_key", "-", -1)).alias("reading_time"),
-    )
+    ]
+
+
+def decode_reverse_time_keys(cells: DataFrame) -> DataFrame:
+    """Split ``serial-channel-suffix`` row keys into machine, channel and time."""
+    return cells.select("row_key").distinct().select("row_key", *_reverse_time_parts())
+
+
+def reading_history(cells: DataFrame, bucket_days: int = 1) -> DataFrame:
+    """Current readings of a reverse-time keyed table as per-series time lines.
+
+    For every (machine_tool, channel, qualifier) the readings in time order,
+    each with the previous reading's value and the numeric change (NULL when
+    either value is not a number, or for the first reading).
+    """
+    readings = latest_cells(cells).select("row_key", "qualifier", "value", *_reverse_time_parts())
+    series = ["machine_tool", "channel", "qualifier"]
+    history = lag_in_buckets(readings, series, "reading_time", "row_key", "value", bucket_days * 86_400)
+    change = F.col("value").try_cast("double") - F.col("_prev").try_cast("double")
+    return history.select(*series, "reading_time", "row_key", "value",
+                          F.col("_prev").alias("previous_value"), change.alias("change"))
 
 
 def config_channels(config: DataFrame) -> DataFrame:

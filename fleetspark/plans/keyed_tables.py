@@ -141,6 +141,11 @@ def reverse_time_keys(spark: SparkSession, root: str) -> DataFrame:
     return keyed.decode_reverse_time_keys(_axis(spark, root))
 
 
+def axis_reading_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine, channel and axis value: readings in time order with the change."""
+    return keyed.reading_history(_axis(spark, root))
+
+
 def config_channels(spark: SparkSession, root: str) -> DataFrame:
     """Channel names of each capture layout in byte order."""
     return keyed.config_channels(read_table(spark, root, "column_config"))
@@ -241,3 +246,14 @@ WITH supported AS (
     AND fault_report_time < TIMESTAMPTZ '2024-04-15 12:00:00+00')
 SELECT row_key, total FROM """ + _wide("device_fault_cells", ["total"])
                                + " WHERE row_key NOT IN (SELECT row_key FROM supported)")
+
+AXIS_READING_HISTORY_SQL = f"""
+SELECT machine_tool, channel, qualifier, reading_time, row_key, value, previous_value,
+       TRY_CAST(value AS DOUBLE) - TRY_CAST(previous_value AS DOUBLE) AS change
+FROM (SELECT *, lag(value) OVER (PARTITION BY machine_tool, channel, qualifier
+                                 ORDER BY reading_time, row_key) AS previous_value
+      FROM (SELECT row_key, qualifier, value, split_part(row_key, '-', 1) AS machine_tool,
+                   regexp_extract(row_key, '^[^-]*-(.*)-[^-]*$', 1) AS channel,
+                   epoch_ms(9223372036854775807 - CAST(regexp_extract(row_key, '[^-]*$') AS BIGINT))
+                     AS reading_time
+            FROM {_latest('axis_cells')}))"""

@@ -23,6 +23,7 @@ CASES = [
     (kt.reverse_time_keys, kt.REVERSE_TIME_KEYS_SQL),
     (kt.config_channels, kt.CONFIG_CHANNELS_SQL),
     (kt.stale_device_categories, kt.STALE_DEVICE_CATEGORIES_SQL),
+    (kt.axis_reading_history, kt.AXIS_READING_HISTORY_SQL),
 ]
 
 
