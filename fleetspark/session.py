@@ -27,18 +27,42 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "fleetspark", extra: dict | None = None) -> SparkSession:
+# Settings for a large cluster.  Shuffles start with many partitions and
+# adaptive execution coalesces them to ~256 MB each from measured sizes, so one
+# setting serves every job size; a partition far above the median is split
+# for joins; scans read 256 MB splits; stream state that grows with the number
+# of keys (running totals, per-partition lateness) lives in RocksDB rather
+# than on the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
+                  app_name: str = "fleetspark", extra: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     On a cluster the launcher usually supplies the master; pass ``master=None``
-    to leave it to the launcher.
+    to leave it to the launcher, and ``cluster=True`` for
+    :data:`CLUSTER_SETTINGS` (``shuffle_partitions`` is then ignored).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if cluster:
+        conf.update(CLUSTER_SETTINGS)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
