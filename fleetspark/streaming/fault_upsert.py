@@ -21,7 +21,7 @@ from fleetspark.functions.text import label_nulls
 from fleetspark.operators import keyed
 from fleetspark.operators.faults import DEVICE_NULL_LABEL
 from fleetspark.operators.sinks import to_cells
-from fleetspark.streaming.runner import BATCH_INTERVAL, start_files, write_batch
+from fleetspark.streaming.runner import BATCH_INTERVAL, start_files, state_partitions, write_batch
 
 QUALIFIERS = ["fault_level2_name", "total"]
 
@@ -36,7 +36,7 @@ class DeviceFaultUpsert:
         write_batch(cells, f"{self.table}/cells", batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, interval: str | None = BATCH_INTERVAL,
-              available_now: bool = False) -> list[StreamingQuery]:
+              available_now: bool = False, partitions: int | None = None) -> list[StreamingQuery]:
         """Start the totals query and the query that sets rejected tickets aside."""
         label = label_nulls("fault_level2_name", DEVICE_NULL_LABEL)
         totals = (stream.filter(F.col("mt_sn").isNotNull())
@@ -49,7 +49,8 @@ class DeviceFaultUpsert:
                   else writer.trigger(processingTime=interval))
         rejected = start_files(stream.filter(F.col("mt_sn").isNull()), f"{self.table}/_rejected",
                                f"{checkpoint}/rejected", interval=interval, available_now=available_now)
-        return [writer.start(), rejected]
+        with state_partitions(self.spark, partitions):
+            return [writer.start(), rejected]
 
     @staticmethod
     def read(spark: SparkSession, table: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetspark.session import ship_package
-from fleetspark.streaming.runner import start_files
+from fleetspark.streaming.runner import start_files, state_partitions
 
 OUTPUT = "topic string, partition int, offset bigint, ts_us bigint, lag_us bigint"
 STATE = "max_us bigint"
@@ -53,5 +53,7 @@ def late_records(stream: DataFrame, max_lag_seconds: int = 60) -> DataFrame:
 
 
 def start_late_records(stream: DataFrame, path: str, checkpoint: str, max_lag_seconds: int = 60,
-                       **run) -> StreamingQuery:
-    return start_files(late_records(stream, max_lag_seconds), path, checkpoint, **run)
+                       partitions: int | None = None, **run) -> StreamingQuery:
+    """Write late records to files at ``path``; state lives in ``partitions`` partitions."""
+    with state_partitions(stream.sparkSession, partitions):
+        return start_files(late_records(stream, max_lag_seconds), path, checkpoint, **run)

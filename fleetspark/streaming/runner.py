@@ -2,13 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_INTERVAL = "5 seconds"
+# Upper bound on state partitions of a stateful stream query.  The count is
+# fixed in the checkpoint at the first start and every micro-batch runs one
+# task per partition, so it stays far below the batch jobs' shuffle width.
+STATE_PARTITIONS = 200
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Start stream queries inside this block with a bounded state-partition count.
+
+    A query copies the session's settings when it starts, so the value applies
+    to the queries started here only; the session setting is restored after.
+    Without ``partitions`` the session's shuffle width is used, capped at
+    :data:`STATE_PARTITIONS`.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    chosen = partitions or min(int(before), STATE_PARTITIONS)
+    spark.conf.set(key, str(chosen))
+    try:
+        yield chosen
+    finally:
+        spark.conf.set(key, before)
 
 
 def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
