@@ -52,3 +52,15 @@ def replace_table(df: DataFrame, path: str) -> None:
 def read_cells(spark: SparkSession, *paths: str) -> DataFrame:
     """Read a keyed table stored across one or more cell datasets."""
     return spark.read.parquet(*paths).select(*CELL_COLUMNS)
+
+
+def set_aside(rows: DataFrame, folder: str, loaded_at: datetime | str) -> None:
+    """Keep rows a load cannot use, under ``loaded_at=<time>`` in ``folder``.
+
+    The load's partition is overwritten, so rerunning a load replaces its own
+    rejected rows and leaves other loads' rows alone.
+    """
+    stamp = as_utc(loaded_at).strftime("%Y-%m-%dT%H:%M:%S")
+    (rows.withColumn("loaded_at", F.lit(stamp))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("loaded_at").parquet(folder))

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.operators import bank, keyed
-from fleetspark.operators.sinks import append_cells, read_cells, to_cells
+from fleetspark.operators.sinks import append_cells, read_cells, set_aside, to_cells
 from fleetspark.session import run_folder
 from fleetspark.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def load_bank_keyed_job(spark: SparkSession, lines: DataFrame, folder: str,
 
     Invalid lines are set aside in ``<folder>/_rejected``.
     """
-    bank.bank_quarantine(lines).write.mode("append").parquet(f"{folder}/_rejected")
+    set_aside(bank.bank_quarantine(lines), f"{folder}/_rejected", loaded_at)
     append_cells(to_cells(bank.keyed_customers(lines), "row_key", ["age", "job"], loaded_at),
                  f"{folder}/cells")
     return keyed.cells_to_wide(read_cells(spark, f"{folder}/cells"), ["age", "job"])
@@ -85,7 +85,7 @@ def load_bank_raw_keyed_job(spark: SparkSession, lines: DataFrame, folder: str,
     """
     started = time.monotonic()
     rows, short = bank.raw_keyed_lines(lines)
-    short.write.mode("append").parquet(f"{folder}/_rejected")
+    set_aside(short, f"{folder}/_rejected", loaded_at)
     append_cells(to_cells(rows, "row_key", ["age"], loaded_at), f"{folder}/cells")
     seconds = int(time.monotonic() - started)
     return RawLoad(keyed.cells_to_wide(read_cells(spark, f"{folder}/cells"), ["age"]), seconds)

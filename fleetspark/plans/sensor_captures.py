@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import sensors
-from fleetspark.operators.sinks import append_cells, read_cells
+from fleetspark.operators.sinks import append_cells, read_cells, set_aside
 from fleetspark.session import run_folder
 from fleetspark.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def ingest_sensor_captures_job(spark: SparkSession, captures: DataFrame, config:
     Bad captures are set aside in ``<folder>/_rejected`` with the reason.
     Returns the cells of this load as ``row_key, channel, value``.
     """
-    sensors.capture_quarantine(captures, config).write.mode("append").parquet(f"{folder}/_rejected")
+    set_aside(sensors.capture_quarantine(captures, config), f"{folder}/_rejected", loaded_at)
     cells = sensors.sample_cells(captures, config)
     load = f"{folder}/cells"
     append_cells(sensors.samples_as_cells(cells, loaded_at), load)
