@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetspark.functions import (
@@ -77,3 +79,37 @@ def test_reverse_time_round_trip(spark):
     row = df.select(decode_reverse_time(reverse_time_millis("ts").cast("string")).alias("back"),
                     (F.unix_millis("ts")).alias("ms")).first()
     assert row.back.replace(tzinfo=UTC) == ts
+
+
+def _jvm_split(text: str, sep: str) -> list[str]:
+    """The JVM's String.split on a literal separator: trailing empty fields dropped."""
+    if sep not in text:
+        return [text]
+    parts = text.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def _int32(text: str):
+    import re
+    if re.fullmatch(r"[+-]?[0-9]+", text) and -(2 ** 31) <= int(text) <= 2 ** 31 - 1:
+        return int(text)
+    return None
+
+
+texts = st.lists(st.text(alphabet=["a", ";", " ", "\r", "\n", "é", '"', "0", "7", "-", "+"], max_size=12),
+                 min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts)
+def test_split_and_int_match_plain_python(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select("v", split_fields("v", ";").alias("f"), tokenize_column("v").alias("t"),
+                     int32_text("v").alias("i")).collect()
+    for r in rows:
+        assert r.f == _jvm_split(r.v, ";")
+        tokens = _jvm_split(r.v, " ")
+        assert r.t == tokens
+        assert r.i == _int32(r.v)
