@@ -38,3 +38,34 @@ def test_numbered_lines_round_trip(spark, scratch_dir):
     write_lines(lines.orderBy("line_id").coalesce(1), "line", os.path.join(scratch_dir, "text"))
     back = read_numbered_lines(spark, os.path.join(scratch_dir, "text"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))
+
+
+def test_kafka_rows_decode_to_text(spark):
+    from datetime import datetime
+
+    from fleetspark.sources.streams import decode_kafka
+
+    # Kafka-shaped rows made up for the test: binary key and value, one NULL key.
+    raw = spark.createDataFrame(
+        [("fleet-alarms", 0, 7, bytearray(b"M1"), bytearray("主轴 error".encode()), datetime(2024, 4, 28)),
+         ("fleet-alarms", 1, 8, None, bytearray(b""), datetime(2024, 4, 28))],
+        "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp")
+    rows = decode_kafka(raw).orderBy("offset").collect()
+    assert [(r.key, r.value) for r in rows] == [("M1", "主轴 error"), (None, "")]
+    assert decode_kafka(raw).columns == ["topic", "partition", "offset", "key", "value", "timestamp"]
+
+
+def test_jdbc_round_trip_and_partitioned_read(spark):
+    import uuid
+
+    from fleetspark.sources.jdbc import count_rows, read_jdbc, write_jdbc
+
+    derby = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    df = spark.range(1, 1001).selectExpr("id", "CAST(id % 7 AS STRING) AS bucket")
+    write_jdbc(df, url, "numbers", mode="overwrite", properties=derby)
+    assert count_rows(spark, url, "numbers", properties=derby).first().total == 1000
+    parallel = read_jdbc(spark, url, table="numbers", partition_column="ID", lower_bound=1,
+                         upper_bound=1000, num_partitions=4, properties=derby)
+    assert parallel.rdd.getNumPartitions() == 4
+    assert parallel.count() == 1000
