@@ -198,28 +198,23 @@ def multi_attributed_machines(attribution: DataFrame) -> DataFrame:
 
 def approx_distinct_devices_per_owner(reports: DataFrame, attribution: DataFrame,
                                       machines: DataFrame,
-                                      as_of: datetime | str | None = None, days: int = 30,
-                                      rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct faulting serials per factory, estimated with a HyperLogLog sketch.
-
-    The sketch keeps a fixed-size state per factory however many serials it
-    sees.  Small cardinalities are where a sketch's relative error shows most,
-    so factories whose estimate is below ``exact_below`` are counted exactly;
-    that exact pass only touches their (bounded) serial sets.
+                                      as_of: datetime | str | None = None, days: int = 30) -> DataFrame:
+    """Distinct faulting serials per factory over the window.
+
+    The volume lies in the tickets, and it is removed first: tickets reduce to
+    the distinct serials of the window with a partial aggregate.  What is left,
+    (factory, serial) pairs, is bounded by the size of the fleet rather than by
+    ticket volume, so the pairs are counted exactly in one two-phase aggregate.
+    A HyperLogLog sketch would not shrink this step (a precise sketch is larger
+    per factory and map task than the pairs it would replace), and an exact
+    count meets any error bound, small counts included.
     """
     serials = (trailing_window(reports, as_of, days).filter(F.col("mt_sn").isNotNull())
                .select("mt_sn").distinct())
     links = machine_owners(attribution, machines).select("use_right_owner_id", "symgm_name")
-    pairs = serials.join(links, F.col("mt_sn") == F.col("symgm_name"), "inner") \
-        .select("use_right_owner_id", "mt_sn")
-    estimates = pairs.groupBy("use_right_owner_id").agg(
-        F.approx_count_distinct("mt_sn", rsd).alias("estimate"))
-    small = estimates.filter(F.col("estimate") < exact_below).select("use_right_owner_id")
-    exact = (pairs.join(small, "use_right_owner_id", "left_semi")
-             .groupBy("use_right_owner_id").agg(F.count_distinct("mt_sn").alias("exact")))
-    return (estimates.join(exact, "use_right_owner_id", "left")
-            .select("use_right_owner_id",
-                    F.coalesce("exact", "estimate").cast("bigint").alias("devices")))
+    pairs = serials.join(links, F.col("mt_sn") == F.col("symgm_name"), "inner")
+    return (pairs.groupBy("use_right_owner_id")
+            .agg(F.count_distinct("mt_sn").alias("devices")))
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
