@@ -146,9 +146,13 @@ def unmatched_fault_devices(reports: DataFrame, machines: DataFrame) -> DataFram
 
 
 def duplicate_fault_reports(reports: DataFrame) -> DataFrame:
-    """Ticket ids delivered more than once; copies are identical rows."""
-    return (reports.groupBy("report_id")
-            .agg(F.max("mt_sn").alias("mt_sn"), F.count(F.lit(1)).alias("copies"))
+    """Ticket ids delivered more than once, with their serial and number of copies.
+
+    Copies are identical rows, so a ticket id has one serial and grouping on
+    both keeps the aggregate a hash aggregate with no text buffers.
+    """
+    return (reports.groupBy("report_id", "mt_sn")
+            .agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
 

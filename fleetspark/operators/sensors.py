@@ -197,13 +197,15 @@ def block_anomaly_scores(blocks: DataFrame, accuracy: int = 10_000) -> DataFrame
     deviation (MAD) of block means, both from bounded quantile summaries.  A
     block's score on a channel is its robust z-score ``|mean - median| /
     (1.4826 * MAD)``; a block's score is its largest channel score, and the
-    channel that gives it is reported.  Scores above 3.5 are flagged.
+    channel that gives it is reported.  Scores above 3.5 are flagged.  The
+    model has one row per channel name, a bounded size, so it is broadcast.
     """
-    centre = blocks.groupBy("channel").agg(
-        F.percentile_approx("mean_value", 0.5, accuracy).alias("median"))
+    centre = broadcast_if_small(blocks.groupBy("channel").agg(
+        F.percentile_approx("mean_value", 0.5, accuracy).alias("median")))
     dev = blocks.join(centre, "channel").withColumn(
         "abs_dev", F.abs(F.col("mean_value") - F.col("median")))
-    spread = dev.groupBy("channel").agg(F.percentile_approx("abs_dev", 0.5, accuracy).alias("mad"))
+    spread = broadcast_if_small(
+        dev.groupBy("channel").agg(F.percentile_approx("abs_dev", 0.5, accuracy).alias("mad")))
     scored = dev.join(spread, "channel").withColumn(
         "z", F.when(F.col("mad") > 0, F.col("abs_dev") / (F.lit(1.4826) * F.col("mad")))
         .otherwise(F.when(F.col("abs_dev") > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import sensors
 from fleetspark.operators.sinks import append_cells, read_cells, set_aside
-from fleetspark.session import run_folder
+from fleetspark.session import checkpoint_root, run_folder
 from fleetspark.sources.tables import read_table
 
 DEFAULT_LOADED_AT = datetime(2024, 5, 1, tzinfo=timezone.utc)
@@ -70,8 +70,15 @@ def approx_sensor_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Robust z-score of every 100-sample block against the fleet's block means."""
-    return sensors.block_anomaly_scores(sensors.downsample(*_inputs(spark, root)))
+    """Robust z-score of every 100-sample block against the fleet's block means.
+
+    The block means feed the model three times (centre, spread, scoring), so
+    they are decoded once and kept as a reliable checkpoint in the shared
+    checkpoint folder, which also cuts their lineage.
+    """
+    checkpoint_root(spark)
+    blocks = sensors.downsample(*_inputs(spark, root)).checkpoint()
+    return sensors.block_anomaly_scores(blocks)
 
 
 SENSOR_CAPTURE_QUARANTINE_SQL = """
