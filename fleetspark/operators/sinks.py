@@ -44,8 +44,19 @@ def append_cells(cells: DataFrame, path: str) -> None:
     cells.select(*CELL_COLUMNS).write.mode("append").parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the whole content of the table at ``path``."""
+def replace_table(df: DataFrame, path: str, cluster_by_key: bool = False,
+                  partitions: int | None = None) -> None:
+    """Write ``df`` as the whole content of the table at ``path``.
+
+    With ``cluster_by_key`` the rows are range-partitioned and sorted on
+    ``row_key`` first, so each file and row group covers a narrow key range;
+    Parquet's min/max statistics then let key lookups and prefix scans (whose
+    filters reach the scan) skip most of the table.
+    """
+    if cluster_by_key:
+        ranged = df.repartitionByRange(partitions, "row_key") if partitions else \
+            df.repartitionByRange("row_key")
+        df = ranged.sortWithinPartitions("row_key", "family", "qualifier")
     df.write.mode("overwrite").parquet(path)
 
 

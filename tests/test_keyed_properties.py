@@ -127,3 +127,18 @@ def test_changes_and_compaction_match_brute_force(spark, rows):
         {tuple(r) for r in keyed.latest_cells(df).collect()}
     assert keyed.count_row_keys(df).first().total == len({r[0] for r in rows})
     assert df.select(F.countDistinct("row_key")).first()[0] == len({r[0] for r in rows})
+
+
+def test_clustered_rewrite_lets_prefix_scans_skip_row_groups(spark, scratch_dir):
+    from fleetspark.operators.sinks import read_cells, replace_table
+
+    # Cells made up for the test, keys spread over many prefixes.
+    rows = [(f"K{i % 50:02d}#{i}", "cf", "total", str(i), T0, 0) for i in range(5000)]
+    target = f"{scratch_dir}/clustered"
+    replace_table(_cells(spark, rows).repartition(8), target, cluster_by_key=True, partitions=8)
+    cells = read_cells(spark, target)
+    files = sorted(cells.inputFiles())
+    ranges = [spark.read.parquet(f).agg(F.min("row_key"), F.max("row_key")).first() for f in files]
+    hits = [r for r in ranges if r[0] <= "K07#" and r[1] >= "K07"]
+    assert len(hits) <= 2
+    assert keyed.key_prefix_scan(cells, "K07").count() == 100
