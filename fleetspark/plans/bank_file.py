@@ -18,6 +18,17 @@ from fleetspark.operators.sinks import append_cells, read_cells, set_aside, to_c
 from fleetspark.session import run_folder
 from fleetspark.sources.tables import read_table
 
+# Queries of this module that take (spark, root), for the command line.
+QUERIES = (
+    "parse_bank_lines",
+    "bank_quarantine",
+    "senior_customers",
+    "bank_balance_by_job",
+    "load_bank_keyed",
+    "load_bank_raw_keyed",
+)
+
+
 DEFAULT_LOADED_AT = datetime(2024, 5, 1, tzinfo=timezone.utc)
 
 

@@ -14,6 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.operators import faults
 from fleetspark.sources.tables import read_table
 
+# Queries of this module that take (spark, root), for the command line.
+QUERIES = (
+    "trailing_window_reports",
+    "device_fault_counts",
+    "factory_fault_counts",
+    "machine_owners",
+    "owner_faults",
+    "model_fault_rates",
+    "device_daily_fault_trend",
+    "top_faulty_devices",
+    "unmatched_fault_devices",
+    "duplicate_fault_reports",
+    "late_fault_reports",
+    "service_result_summary",
+    "owner_machine_counts",
+    "multi_attributed_machines",
+    "approx_distinct_devices_per_owner",
+    "service_result_value_counts",
+    "fault_report_quarantine",
+    "fault_volume_forecast",
+    "owner_fault_rates",
+)
+
+
 AsOf = datetime | str | None
 
 

@@ -22,6 +22,27 @@ from fleetspark.functions.text import label_nulls
 from fleetspark.session import run_folder
 from fleetspark.sources.tables import read_table
 
+# Queries of this module that take (spark, root), for the command line.
+QUERIES = (
+    "latest_cells",
+    "cell_versions",
+    "get_rows",
+    "cells_to_wide",
+    "cell_equals_filter",
+    "cell_less_than_filter",
+    "key_prefix_scan",
+    "search_device_faults",
+    "search_axis_readings",
+    "count_keyed_rows",
+    "compact_cells",
+    "cell_value_changes",
+    "reverse_time_keys",
+    "config_channels",
+    "stale_device_categories",
+    "axis_reading_history",
+)
+
+
 AXIS_QUALIFIERS = ["axabstpos_x", "axabstpos_y", "axabstpos_z", "axfeedvel_x", "spindle_load"]
 DEVICE_QUALIFIERS = ["fault_level2_name", "total"]
 # Keys looked up when a caller gives none: two stored rows of the hot machine and one absent key.

@@ -15,6 +15,12 @@ from fleetspark.operators import words
 from fleetspark.sources.tables import read_table
 
 
+# Queries of this module that take (spark, root), for the command line.
+QUERIES = (
+    "word_counts",
+)
+
+
 def word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every space-separated word over the whole log."""
     return words.word_counts(read_table(spark, root, "stream_messages"))

@@ -17,6 +17,18 @@ from fleetspark.operators.sinks import append_cells, read_cells, set_aside
 from fleetspark.session import checkpoint_root, run_folder
 from fleetspark.sources.tables import read_table
 
+# Queries of this module that take (spark, root), for the command line.
+QUERIES = (
+    "decode_sensor_samples",
+    "sensor_capture_quarantine",
+    "ingest_sensor_captures",
+    "sensor_channel_stats",
+    "sensor_downsample",
+    "approx_sensor_quantiles",
+    "sensor_anomaly_scores",
+)
+
+
 DEFAULT_LOADED_AT = datetime(2024, 5, 1, tzinfo=timezone.utc)
 
 

@@ -69,3 +69,13 @@ def test_jdbc_round_trip_and_partitioned_read(spark):
                          upper_bound=1000, num_partitions=4, properties=derby)
     assert parallel.rdd.getNumPartitions() == 4
     assert parallel.count() == 1000
+
+
+def test_command_line_runs_a_named_query(spark, odd, scratch_dir, capsys):
+    from fleetspark import cli
+
+    assert cli.run(["query", "list"]) == 0
+    assert "factory_fault_counts" in capsys.readouterr().out
+    out = os.path.join(scratch_dir, "factory")
+    assert cli.run(["query", "factory_fault_counts", "--root", odd, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
