@@ -11,13 +11,13 @@ millions of tickets, only one row per category.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.text import label_nulls
-from fleetspark.functions.windows import in_trailing_window, utc_date
+from fleetspark.functions.windows import as_utc, in_trailing_window, utc_date
 
 # Label written for a NULL category in the per-device report ("technical support").
 DEVICE_NULL_LABEL = "技术支持"
@@ -257,9 +257,6 @@ def fault_volume_forecast(reports: DataFrame, as_of: datetime | str | None = Non
     dense calendar is built: each category is expanded only to its
     ``horizon_days`` forecast days.
     """
-    from datetime import timedelta
-    from fleetspark.functions.windows import as_utc
-
     end = as_utc(as_of)
     first_day = end.date()
     start_day = first_day - timedelta(days=7 * weeks)
