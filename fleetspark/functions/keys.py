@@ -28,6 +28,11 @@ def composite_key(*parts: Column | str, sep: str = "#") -> Column:
     return F.concat(*cols)
 
 
+def timed_key(*parts: Column | str, ts: Column | str, sep: str = "#") -> Column:
+    """Key ending in the epoch milliseconds of ``ts`` (give a unique part too)."""
+    return composite_key(*parts, F.unix_millis(_col(ts)), sep=sep)
+
+
 def reverse_time_millis(ts: Column | str) -> Column:
     """``LONG_MAX - epoch millis``: newer times give smaller numbers."""
     return F.lit(LONG_MAX) - F.unix_millis(_col(ts))

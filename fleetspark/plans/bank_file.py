@@ -17,6 +17,7 @@ from fleetspark.operators import bank, keyed
 from fleetspark.operators.sinks import append_cells, read_cells, set_aside, to_cells
 from fleetspark.session import run_folder
 from fleetspark.sources.tables import read_table
+from fleetspark.sources.text import read_numbered_lines
 
 # Queries of this module that take (spark, root), for the command line.
 QUERIES = (
@@ -36,6 +37,11 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bank_lines")
 
 
+def read_customer_file(spark: SparkSession, path: str) -> DataFrame:
+    """Typed customer rows straight from ``;``-separated text files at ``path``."""
+    return bank.parse_bank_lines(read_numbered_lines(spark, path))
+
+
 def parse_bank_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed customer rows of the file."""
     return bank.parse_bank_lines(_lines(spark, root))

@@ -24,6 +24,15 @@ def read_numbered_lines(spark: SparkSession, path: str, start: int = 1) -> DataF
     return spark.createDataFrame(numbered, "line_id bigint, line string")
 
 
+def render_lines(df: DataFrame, template: str, *columns: str) -> DataFrame:
+    """One text line per row (column ``value``) from a ``%s``-style template.
+
+    A NULL column prints as ``null``.
+    """
+    texts = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns]
+    return df.select(F.format_string(template, *texts).alias("value"))
+
+
 def write_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one text line per row; NULL becomes the text ``null``."""
     df.select(F.coalesce(F.col(column).cast("string"), F.lit("null")).alias("value")) \

@@ -79,3 +79,27 @@ def test_command_line_runs_a_named_query(spark, odd, scratch_dir, capsys):
     out = os.path.join(scratch_dir, "factory")
     assert cli.run(["query", "factory_fault_counts", "--root", odd, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_customer_file_and_rendered_lines(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    from fleetspark.functions import timed_key
+    from fleetspark.plans.bank_file import read_customer_file
+    from fleetspark.sources.text import render_lines
+
+    # Customer lines made up for the test, with a repeated header.
+    text = '"age";"job";"marital";"education";"default";"balance"\n81;"retired";"married";"primary";"no";5\n' \
+           '"age";"job"\n33;"cook";"single";"primary";"no";-2\n'
+    path = os.path.join(scratch_dir, "bank.csv")
+    with open(path, "w") as fh:
+        fh.write(text)
+    rows = read_customer_file(spark, path).orderBy("line_id").collect()
+    assert [(r.line_id, r.age, r.job, r.balance) for r in rows] == [(2, 81, "retired", 5), (4, 33, "cook", -2)]
+    people = spark.createDataFrame([(81, "retired"), (40, None)], "age int, job string")
+    assert [r.value for r in render_lines(people, "%s,%s", "age", "job").collect()] == ["81,retired", "40,null"]
+    ts = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    key = people.select(timed_key("age", "job", ts=F.lit(ts), sep="-").alias("k")).collect()
+    assert [r.k for r in key] == ["81-retired-1704067200000", None]
