@@ -80,8 +80,9 @@ class FirstCopies:
     Within a micro-batch the copy with the smallest offset wins.  Against
     earlier batches a candidate is dropped when the kept table already holds
     its copy key; copies share their timestamp and the kept table is
-    partitioned by UTC day, so only the partitions of the batch's days are
-    read.  A replayed batch ignores its own
+    partitioned by epoch hour, so only the partitions of the hours the batch
+    touches are read (a mostly on-time stream touches one or two).  This stays
+    exact however late a copy arrives, which a watermark would not.  A replayed batch ignores its own
     earlier attempt and rewrites its partition.
     """
 
@@ -91,18 +92,18 @@ class FirstCopies:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         firsts = (batch.groupBy(*COPY_KEY).agg(F.min("offset").alias("offset"))
-                  .withColumn("day", utc_date("timestamp")))
+                  .withColumn("hour", F.floor(F.unix_seconds("timestamp") / F.lit(3600))))
         firsts = firsts.persist()
         try:
             kept = _read_or_none(self.spark, self.sink)
             if kept is not None:
-                days = [r[0] for r in firsts.select("day").distinct().collect()]
-                earlier = kept.filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+                hours = [r[0] for r in firsts.select("hour").distinct().collect()]
+                earlier = kept.filter(F.col("hour").isin(hours) & (F.col("batch_id") != batch_id))
                 seen = earlier.select(*COPY_KEY)
                 cond = [firsts[c].eqNullSafe(seen[c]) for c in COPY_KEY]
                 firsts = firsts.join(seen, cond, "left_anti")
             write_batch(firsts.select("topic", "partition", "offset", "key", "value",
-                                      "timestamp", "day"), self.sink, batch_id, ["day"])
+                                      "timestamp", "hour"), self.sink, batch_id, ["hour"])
         finally:
             firsts.unpersist()
 
