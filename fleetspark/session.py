@@ -112,11 +112,13 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (Arrow-batched decoding, stateful
     pandas steps) pickle functions by module path, so the executors need the
-    package.  It is zipped on the driver once per Spark application and added
-    with ``addPyFile``, which distributes it to current and future executors.
-    Does nothing when the package is already importable from an installed
-    location on the cluster.
+    package.  It is zipped in memory once per Spark application, written
+    through Hadoop's file system API into the shared checkpoint folder (HDFS,
+    S3 or a local path alike) and added with ``addPyFile``, which hands it to
+    current and future executors.
     """
+    import hashlib
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -124,12 +126,23 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="fleetspark-py-"), "fleetspark.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    data = buffer.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    target = f"{checkpoint_root(spark)}/fleetspark/pyfiles/{app}/fleetspark-{digest}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
