@@ -302,3 +302,47 @@ def owner_fault_rates(reports: DataFrame, attribution: DataFrame, machines: Data
             .select("use_right_owner_id", "machines",
                     F.coalesce("faults", F.lit(0)).cast("bigint").alias("faults"))
             .withColumn("faults_per_machine", F.col("faults") / F.col("machines")))
+
+
+def reregistered_machines(machines: DataFrame) -> DataFrame:
+    """Serials registered under more than one machine id.
+
+    Each extra registration is another ownership link for the same serial, so
+    its tickets count once per registration in the factory reports.
+    """
+    return (machines.filter(F.col("symgm_name").isNotNull())
+            .groupBy("symgm_name")
+            .agg(F.count(F.lit(1)).alias("registrations"),
+                 F.min("symgmachineid").alias("first_id"), F.max("symgmachineid").alias("last_id"))
+            .filter(F.col("registrations") > 1))
+
+
+def serial_spelling_variants(reports: DataFrame, machines: DataFrame) -> DataFrame:
+    """Unmatched ticket serials that match a registered serial once trimmed and upper-cased.
+
+    These tickets drop out of every ownership report; the registered spelling
+    they most likely mean is given with their ticket count.
+    """
+    unmatched = unmatched_fault_devices(reports, machines)
+    canonical = (machines.filter(F.col("symgm_name").isNotNull())
+                 .select(F.col("symgm_name").alias("registered_sn"),
+                         F.upper(F.trim("symgm_name")).alias("_norm"))
+                 .distinct())
+    return (unmatched.withColumn("_norm", F.upper(F.trim("mt_sn")))
+            .join(canonical, "_norm", "inner")
+            .select("mt_sn", "registered_sn", "reports"))
+
+
+def owner_name_variants(attribution: DataFrame) -> DataFrame:
+    """User factory ids that appear under more than one owner name.
+
+    The factory report groups by id and name, so such a factory's tickets are
+    split over several rows.
+    """
+    named = attribution.filter(F.col("use_right_owner_id").isNotNull()
+                               & F.col("use_right_owner_name").isNotNull())
+    return (named.groupBy("use_right_owner_id", "use_right_owner_name")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("use_right_owner_id")
+            .agg(F.count(F.lit(1)).alias("names"), F.sum("rows").alias("rows"))
+            .filter(F.col("names") > 1))

@@ -35,6 +35,9 @@ QUERIES = (
     "fault_report_quarantine",
     "fault_volume_forecast",
     "owner_fault_rates",
+    "reregistered_machines",
+    "serial_spelling_variants",
+    "owner_name_variants",
 )
 
 
@@ -143,6 +146,21 @@ def owner_fault_rates(spark: SparkSession, root: str, as_of: AsOf = None) -> Dat
                                     read_table(spark, root, "machines"), as_of)
 
 
+def reregistered_machines(spark: SparkSession, root: str) -> DataFrame:
+    """Serials registered under more than one machine id."""
+    return faults.reregistered_machines(read_table(spark, root, "machines"))
+
+
+def serial_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Unmatched ticket serials whose trimmed upper-case form is registered."""
+    return faults.serial_spelling_variants(_reports(spark, root), read_table(spark, root, "machines"))
+
+
+def owner_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Factory ids that appear under more than one owner name."""
+    return faults.owner_name_variants(read_table(spark, root, "machine_attribution"))
+
+
 # DuckDB statements stating the same results for the default as_of
 # (2024-04-15 12:00 UTC, so the window opens 2024-03-16 00:00 UTC).
 _WINDOW = ("fault_report_time >= TIMESTAMPTZ '2024-03-16 00:00:00+00' "
@@ -257,3 +275,20 @@ WITH links AS ({_LINKS}),
 SELECT a.use_right_owner_id, a.machines, CAST(coalesce(b.faults, 0) AS BIGINT) AS faults,
        coalesce(b.faults, 0) / a.machines AS faults_per_machine
 FROM fleet a LEFT JOIN faults b ON a.use_right_owner_id = b.use_right_owner_id"""
+
+REREGISTERED_MACHINES_SQL = """
+SELECT symgm_name, count(*) AS registrations, min(symgmachineid) AS first_id, max(symgmachineid) AS last_id
+FROM machines WHERE symgm_name IS NOT NULL GROUP BY symgm_name HAVING count(*) > 1"""
+
+SERIAL_SPELLING_VARIANTS_SQL = f"""
+SELECT u.mt_sn, c.registered_sn, u.reports
+FROM ({UNMATCHED_FAULT_DEVICES_SQL}) u
+JOIN (SELECT DISTINCT symgm_name AS registered_sn, upper(trim(symgm_name)) AS norm
+      FROM machines WHERE symgm_name IS NOT NULL) c ON upper(trim(u.mt_sn)) = c.norm"""
+
+OWNER_NAME_VARIANTS_SQL = """
+SELECT use_right_owner_id, count(*) AS names, sum(n) AS rows
+FROM (SELECT use_right_owner_id, use_right_owner_name, count(*) AS n FROM machine_attribution
+      WHERE use_right_owner_id IS NOT NULL AND use_right_owner_name IS NOT NULL
+      GROUP BY 1, 2)
+GROUP BY use_right_owner_id HAVING count(*) > 1"""

@@ -26,6 +26,9 @@ CASES = [
     (fr.service_result_value_counts, fr.SERVICE_RESULT_VALUE_COUNTS_SQL),
     (fr.fault_report_quarantine, fr.FAULT_REPORT_QUARANTINE_SQL),
     (fr.owner_fault_rates, fr.OWNER_FAULT_RATES_SQL),
+    (fr.reregistered_machines, fr.REREGISTERED_MACHINES_SQL),
+    (fr.serial_spelling_variants, fr.SERIAL_SPELLING_VARIANTS_SQL),
+    (fr.owner_name_variants, fr.OWNER_NAME_VARIANTS_SQL),
 ]
 
 
