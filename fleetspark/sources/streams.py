@@ -28,7 +28,15 @@ def kafka_records(spark: SparkSession, brokers: str, topics: str,
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return decode_kafka(reader.load())
+    try:
+        raw = reader.load()
+    except Exception as error:
+        if "kafka" in str(error).lower() and "data source" in str(error).lower():
+            raise RuntimeError(
+                "The Kafka source is not on the class path; start Spark with the "
+                "org.apache.spark:spark-sql-kafka-0-10 package matching its version") from error
+        raise
+    return decode_kafka(raw)
 
 
 def kafka_lines(spark: SparkSession, brokers: str, topics: str, group: str | None = None,

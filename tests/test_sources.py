@@ -103,3 +103,16 @@ def test_customer_file_and_rendered_lines(spark, scratch_dir):
     ts = datetime(2024, 1, 1, tzinfo=timezone.utc)
     key = people.select(timed_key("age", "job", ts=F.lit(ts), sep="-").alias("k")).collect()
     assert [r.k for r in key] == ["81-retired-1704067200000", None]
+
+
+def test_missing_kafka_connector_is_reported_clearly(spark):
+    import pytest
+
+    from fleetspark.sources.streams import kafka_records
+
+    try:
+        kafka_records(spark, "localhost:9092", "fleet-alarms")
+    except RuntimeError as error:
+        assert "spark-sql-kafka" in str(error)
+    else:
+        pytest.skip("a Kafka connector is installed")
