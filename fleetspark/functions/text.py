@@ -1,9 +1,9 @@
-"""Text splitting and typing with the semantics of the original loaders.
+"""Text splitting and typing for delimited files and message lines.
 
-The loaders split lines with the JVM's ``String.split``, which drops trailing
-empty fields but keeps leading and inner ones; an empty string gives one empty
-field and a string of separators only gives none.  Spark's ``split`` keeps
-every field, so :func:`split_fields` trims trailing separators first.
+Fields follow the JVM's ``String.split`` on a literal separator, which drops
+trailing empty fields but keeps leading and inner ones; an empty string gives
+one empty field and a string of separators only gives none.  Spark's ``split``
+keeps every field, so :func:`split_fields` trims trailing separators first.
 """
 
 from __future__ import annotations

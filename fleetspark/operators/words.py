@@ -1,7 +1,7 @@
 """Message values as words: tokens, counts per batch window, offsets and summaries.
 
-Tokens follow the line splitter of the original stream jobs: only U+0020
-separates, trailing spaces are dropped, leading and inner empty tokens are
+Tokens are space-separated words with the JVM line splitter's rules: only
+U+0020 separates, trailing spaces are dropped, leading and inner empty tokens are
 kept, ``''`` is one empty token and NULL gives none (see
 :func:`fleetspark.functions.text.tokenize_column`).
 """
