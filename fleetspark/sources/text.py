@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetspark.operators.joins import broadcast_if_small
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files at ``path`` (column ``value``)."""
@@ -12,16 +14,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str, start: int = 1) -> DataFrame:
-    """Lines as ``line_id, line``, numbered in file order from ``start``.
-
-    Numbers come from ``zipWithIndex``, which counts each partition's lines
-    first and then numbers every partition in parallel, so they are the same
-    on every run over the same files.  ``wholetext`` is off, so a file is split
-    across tasks like any other text input.
+    """Lines as ``line_id, line``, numbered from ``start`` in (file path, position) order.
+
+    Each scan split (a block of one file) yields its lines in order, with
+    consecutive ids from ``monotonically_increasing_id``.  A small table with
+    one row per block gives every block the number of lines before it, in
+    (file path, block start) order, and each line's number is that offset
+    plus its position in the block.  The lines themselves never leave their
+    tasks, and the numbers are the same on every run over the same files.
     """
-    lines = spark.read.text(path)
-    numbered = lines.rdd.zipWithIndex().map(lambda pair: (pair[1] + start, pair[0][0]))
-    return spark.createDataFrame(numbered, "line_id bigint, line string")
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"))
+    blocks = raw.groupBy("_file", "_block").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("_id").alias("_first"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_file", "_block", "_first",
+                            F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    numbered = raw.join(broadcast_if_small(offsets), ["_file", "_block"])
+    return numbered.select(
+        (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(start)).alias("line_id"), "line")
 
 
 def render_lines(df: DataFrame, template: str, *columns: str) -> DataFrame:

@@ -116,3 +116,25 @@ def test_missing_kafka_connector_is_reported_clearly(spark):
         assert "spark-sql-kafka" in str(error)
     else:
         pytest.skip("a Kafka connector is installed")
+
+
+def test_numbered_lines_follow_file_order_across_files_and_splits(spark, scratch_dir):
+    from fleetspark.sources.text import read_numbered_lines
+
+    # Text files made up for the test: a large one split into several blocks, two small ones.
+    folder = os.path.join(scratch_dir, "many")
+    os.makedirs(folder)
+    expected = []
+    for name, count in (("a.txt", 3), ("b.txt", 20000), ("c.txt", 5)):
+        lines = [f"{name} line {i} " + "x" * 20 for i in range(count)]
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected.extend(lines)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_numbered_lines(spark, folder)
+        assert got.rdd.getNumPartitions() > 3
+        rows = sorted((r.line_id, r.line) for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == list(enumerate(expected, start=1))
