@@ -9,9 +9,10 @@ keys; ``axis_cells`` holds axis readings under reverse-time keys
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import keyed
@@ -97,40 +98,51 @@ def key_prefix_scan(spark: SparkSession, root: str, prefix: str = "HX19") -> Dat
     return keyed.key_prefix_scan(_device(spark, root), prefix)
 
 
+@dataclass
+class Search:
+    """Rows a search found, and what its count is taken over."""
+    rows: DataFrame
+    counted: DataFrame
+
+    def count(self) -> int:
+        """The number the search reports (one small Spark job)."""
+        return self.counted.count()
+
+
 def search_device_faults_job(cells: DataFrame, prefix_a: str = "HX19", prefix_b: str = "VM15",
-                             total: str = "2") -> tuple[DataFrame, Observation]:
+                             total: str = "2") -> Search:
     """Rows under ``prefix_a``, or under ``prefix_b`` whose current total is ``total`` or absent.
 
     The prefix test also runs on the raw cells, where it reaches the scan; the
     value test runs after the newest versions are resolved, so an old version
-    never makes a row pass.  The observation holds the number of matches once
-    the result has been computed.
+    never makes a row pass.  The count is the number of matching rows.
     """
     either = keyed.key_prefix(prefix_a) | keyed.key_prefix(prefix_b)
     wide = keyed.cells_to_wide(cells.filter(either), DEVICE_QUALIFIERS)
     tree = keyed.key_prefix(prefix_a) | (keyed.key_prefix(prefix_b) & keyed.cell_equals("total", total))
-    matches = Observation("search_device_faults")
-    return wide.filter(tree).observe(matches, F.count(F.lit(1)).alias("rows")), matches
+    rows = wide.filter(tree)
+    return Search(rows, rows)
 
 
 def search_device_faults(spark: SparkSession, root: str) -> DataFrame:
     """Device rows found by the nested prefix and total filter."""
-    return search_device_faults_job(_device(spark, root))[0]
+    return search_device_faults_job(_device(spark, root)).rows
 
 
 def search_axis_readings_job(cells: DataFrame, qualifier: str = "axabstpos_x",
-                             value: str = "812.2500") -> tuple[DataFrame, Observation]:
-    """All stored versions of rows whose current ``qualifier`` equals ``value`` or is absent."""
+                             value: str = "812.2500") -> Search:
+    """All stored versions of rows whose current ``qualifier`` equals ``value`` or is absent.
+
+    The count is the number of passing row keys.
+    """
     wide = keyed.cells_to_wide(cells, [qualifier])
     passing = wide.filter(keyed.cell_equals(qualifier, value)).select("row_key")
-    keys = Observation("search_axis_readings")
-    passing = passing.observe(keys, F.count(F.lit(1)).alias("row_keys"))
-    return keyed.rows_with_keys(cells, passing), keys
+    return Search(keyed.rows_with_keys(cells, passing), passing)
 
 
 def search_axis_readings(spark: SparkSession, root: str) -> DataFrame:
     """Every version of the axis rows that match or lack the reading."""
-    return search_axis_readings_job(_axis(spark, root))[0]
+    return search_axis_readings_job(_axis(spark, root)).rows
 
 
 def count_keyed_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -35,3 +35,23 @@ def test_matches_sql_on_odd_rows(spark, odd, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql_on_mid_tables(spark, sf_mid, query, sql):
     assert_same_rows(query(spark, sf_mid), sf_mid, sql)
+
+
+def test_searches_report_their_counts(spark, odd):
+    from fleetspark.sources.tables import read_table
+
+    device = read_table(spark, odd, "device_fault_cells")
+    found = kt.search_device_faults_job(device)
+    assert found.count() == found.rows.count() > 0
+    axis = read_table(spark, odd, "axis_cells")
+    search = kt.search_axis_readings_job(axis)
+    assert search.count() == search.rows.select("row_key").distinct().count() > 0
+
+
+def test_raw_load_reports_seconds(spark, odd, scratch_dir):
+    from fleetspark.plans import bank_file
+    from fleetspark.sources.tables import read_table
+
+    load = bank_file.load_bank_raw_keyed_job(spark, read_table(spark, odd, "bank_lines"), scratch_dir)
+    assert load.seconds >= 0 and load.rows.count() > 0
+    assert spark.read.parquet(f"{scratch_dir}/_rejected").count() >= 0
