@@ -97,12 +97,14 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ("config_id", pa.string()), ("seq", pa.int64()), ("values", pa.list_(pa.int32())),
     ])
     for batch in batches:
-        cols = batch.to_pydict()
-        for path, tool, biz, config_id, width, content in zip(
-                cols["path"], cols["machine_tool"], cols["biz_id"], cols["config_id"],
-                cols["width"], cols["content"]):
-            width = int(width)
-            flat = np.frombuffer(content or b"", dtype=">i4").astype(np.int32)
+        tags = batch.select(["path", "machine_tool", "biz_id", "config_id", "width"]).to_pylist()
+        contents = batch.column("content")
+        for i, tag in enumerate(tags):
+            width = int(tag["width"])
+            # The file's bytes are read in place from the Arrow buffer; only the
+            # byte-order conversion below copies them.
+            raw = contents[i].as_buffer() if contents[i].is_valid else b""
+            flat = np.frombuffer(raw, dtype=">i4").astype(np.int32)
             records = len(flat) // width
             for start in range(0, records, DECODE_CHUNK_RECORDS):
                 stop = min(records, start + DECODE_CHUNK_RECORDS)
@@ -110,8 +112,10 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 offsets = pa.array(np.arange(0, n * width + 1, width, dtype=np.int32))
                 values = pa.ListArray.from_arrays(offsets, pa.array(flat[start * width:stop * width]))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([path] * n, pa.string()), pa.array([tool] * n, pa.string()),
-                    pa.array([biz] * n, pa.string()), pa.array([config_id] * n, pa.string()),
+                    pa.array([tag["path"]] * n, pa.string()),
+                    pa.array([tag["machine_tool"]] * n, pa.string()),
+                    pa.array([tag["biz_id"]] * n, pa.string()),
+                    pa.array([tag["config_id"]] * n, pa.string()),
                     pa.array(np.arange(start, stop, dtype=np.int64)), values,
                 ], schema=out_schema)
 
