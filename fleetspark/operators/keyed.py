@@ -28,6 +28,8 @@ from fleetspark.functions.windows import as_utc
 CELL_KEY = ["row_key", "family", "qualifier"]
 VERSION_KEY = CELL_KEY + ["version_ts", "seq"]
 CELL_COLUMNS = CELL_KEY + ["value", "version_ts", "seq"]
+CELL_SCHEMA = ("row_key string, family string, qualifier string, value string, "
+               "version_ts timestamp, seq bigint")
 
 
 def distinct_versions(cells: DataFrame) -> DataFrame:

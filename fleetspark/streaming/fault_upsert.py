@@ -19,9 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetspark.functions.keys import composite_key
 from fleetspark.functions.text import label_nulls
 from fleetspark.operators import keyed
+from fleetspark.operators.keyed import CELL_SCHEMA as CELLS
 from fleetspark.operators.faults import DEVICE_NULL_LABEL
 from fleetspark.operators.sinks import to_cells
-from fleetspark.streaming.runner import BATCH_INTERVAL, start_files, state_partitions, write_batch
+from fleetspark.streaming.runner import (
+    BATCH_INTERVAL, read_output, start_files, state_partitions, write_batch,
+)
 
 QUALIFIERS = ["fault_level2_name", "total"]
 
@@ -55,4 +58,5 @@ class DeviceFaultUpsert:
     @staticmethod
     def read(spark: SparkSession, table: str) -> DataFrame:
         """The table as it stands: one row per key with its current cells."""
-        return keyed.cells_to_wide(spark.read.parquet(f"{table}/cells"), QUALIFIERS)
+        cells = read_output(spark, f"{table}/cells", CELLS + ", batch_id bigint")
+        return keyed.cells_to_wide(cells, QUALIFIERS)

@@ -9,9 +9,16 @@ from pyspark.sql.utils import AnalysisException
 
 from fleetspark.functions.windows import utc_date
 from fleetspark.operators import words
-from fleetspark.streaming.runner import start_batches, start_files, write_batch
+from fleetspark.streaming.runner import read_output, start_batches, start_files, write_batch
 
 COPY_KEY = ["topic", "partition", "key", "value", "timestamp"]
+WORD_PARTIALS = "batch_start timestamp, word string, total bigint, batch_id bigint"
+OFFSET_PARTIALS = ("batch_start timestamp, topic string, partition int, from_offset bigint, "
+                   "until_offset bigint, records bigint, batch_id bigint")
+KEY_PARTIALS = "key string, window_start timestamp, total bigint, batch_id bigint"
+KEPT = ("topic string, partition int, offset bigint, key string, value string, timestamp timestamp, "
+        "hour bigint, batch_id bigint")
+SUMMARY = "word string, total bigint, batch_id bigint"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -50,12 +57,12 @@ class BatchWordCounts:
     @staticmethod
     def word_counts(spark: SparkSession, sink: str) -> DataFrame:
         """``batch_start, word, total`` for every window seen so far."""
-        return words.merge_word_counts(spark.read.parquet(f"{sink}/words"))
+        return words.merge_word_counts(read_output(spark, f"{sink}/words", WORD_PARTIALS))
 
     @staticmethod
     def offset_ranges(spark: SparkSession, sink: str) -> DataFrame:
         """``batch_start, topic, partition, from_offset, until_offset, records``."""
-        return words.merge_offset_ranges(spark.read.parquet(f"{sink}/offsets"))
+        return words.merge_offset_ranges(read_output(spark, f"{sink}/offsets", OFFSET_PARTIALS))
 
 
 def start_token_stream(stream: DataFrame, path: str, checkpoint: str, **run) -> StreamingQuery:
@@ -112,8 +119,8 @@ class FirstCopies:
 
     @staticmethod
     def read(spark: SparkSession, sink: str) -> DataFrame:
-        return spark.read.parquet(sink).select("topic", "partition", "offset", "key", "value",
-                                               "timestamp")
+        return read_output(spark, sink, KEPT).select("topic", "partition", "offset", "key", "value",
+                                                     "timestamp")
 
 
 class KeyWindowCounts:
@@ -131,7 +138,7 @@ class KeyWindowCounts:
 
     @staticmethod
     def read(spark: SparkSession, sink: str) -> DataFrame:
-        return words.merge_key_counts(spark.read.parquet(sink))
+        return words.merge_key_counts(read_output(spark, sink, KEY_PARTIALS))
 
 
 class TopWords:
@@ -169,7 +176,7 @@ class TopWords:
 
     @staticmethod
     def read(spark: SparkSession, sink: str, n: int = 20) -> DataFrame:
-        state = spark.read.parquet(sink)
+        state = read_output(spark, sink, SUMMARY)
         last = state.agg(F.max("batch_id")).collect()[0][0]
         return (state.filter(F.col("batch_id") == last)
                 .orderBy(F.desc("total"), F.asc("word")).limit(n)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 BATCH_INTERVAL = "5 seconds"
 # Upper bound on state partitions of a stateful stream query.  The count is
@@ -79,3 +80,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*(partition_by or []), "batch_id").parquet(path))
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream job's output so far; empty (with ``schema``) before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.functions.windows import as_utc
 from fleetspark.operators import keyed, sensors
-from fleetspark.streaming.runner import start_batches, write_batch
+from fleetspark.operators.keyed import CELL_SCHEMA as CELLS
+from fleetspark.streaming.runner import read_output, start_batches, write_batch
 
 DEFAULT_LOADED_AT = datetime(2024, 5, 1, tzinfo=timezone.utc)
 
@@ -45,5 +46,5 @@ class CaptureIngest:
     @staticmethod
     def read(spark: SparkSession, table: str) -> DataFrame:
         """``row_key, channel, value``: the current value of every sample cell."""
-        current = keyed.latest_cells(spark.read.parquet(f"{table}/cells"))
+        current = keyed.latest_cells(read_output(spark, f"{table}/cells", CELLS + ", batch_id bigint"))
         return current.select("row_key", F.col("qualifier").alias("channel"), "value")

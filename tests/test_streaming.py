@@ -99,3 +99,13 @@ def test_top_words_summary_stays_bounded(spark, scratch_dir):
     assert state.groupBy("batch_id").count().agg(F.max("count")).first()[0] <= 10
     top = msg.TopWords.read(spark, job.sink, n=1).first()
     assert top.word == "hot" and 60 - 120 / 11 <= top.approx_total <= 60
+
+
+def test_readers_before_any_batch_return_empty_tables(spark, scratch_dir):
+    missing = os.path.join(scratch_dir, "nothing-yet")
+    assert msg.BatchWordCounts.word_counts(spark, missing).count() == 0
+    assert msg.BatchWordCounts.offset_ranges(spark, missing).count() == 0
+    assert msg.KeyWindowCounts.read(spark, missing).count() == 0
+    assert msg.FirstCopies.read(spark, missing).count() == 0
+    assert msg.TopWords.read(spark, missing).count() == 0
+    assert DeviceFaultUpsert.read(spark, missing).count() == 0
