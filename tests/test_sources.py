@@ -138,3 +138,13 @@ def test_numbered_lines_follow_file_order_across_files_and_splits(spark, scratch
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows == list(enumerate(expected, start=1))
+
+
+def test_command_line_daily_run(spark, odd, scratch_dir, capsys):
+    from fleetspark import cli
+
+    out = os.path.join(scratch_dir, "published")
+    assert cli.run(["daily-run", "--root", odd, "--out", out, "--as-of", "2024-04-15T12:00:00"]) == 0
+    printed = capsys.readouterr().out
+    assert "tickets in window" in printed and "factory_fault_statistics" in printed
+    assert spark.read.parquet(os.path.join(out, "factory_fault_statistics", "cells")).count() > 0
