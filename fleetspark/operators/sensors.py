@@ -91,33 +91,89 @@ def distinct_captures(captures: DataFrame, max_broadcast_rows: int = 1_000_000)
     return captures.join(broadcast_if_small(drop, max_broadcast_rows), "path", "left_anti")
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out_schema = pa.schema([
-        ("path", pa.string()), ("machine_tool", pa.string()), ("biz_id", pa.string()),
-        ("config_id", pa.string()), ("seq", pa.int64()), ("values", pa.list_(pa.int32())),
-    ])
+def _captures(batches: Iterator[pa.RecordBatch]):
+    """(tags, records x channels int32 matrix) for every capture in the batches.
+
+    The file's bytes are read in place from the Arrow buffer; only the
+    byte-order conversion copies them.
+    """
     for batch in batches:
         tags = batch.select(["path", "machine_tool", "biz_id", "config_id", "width"]).to_pylist()
         contents = batch.column("content")
         for i, tag in enumerate(tags):
             width = int(tag["width"])
-            # The file's bytes are read in place from the Arrow buffer; only the
-            # byte-order conversion below copies them.
             raw = contents[i].as_buffer() if contents[i].is_valid else b""
             flat = np.frombuffer(raw, dtype=">i4").astype(np.int32)
             records = len(flat) // width
-            for start in range(0, records, DECODE_CHUNK_RECORDS):
-                stop = min(records, start + DECODE_CHUNK_RECORDS)
-                n = stop - start
-                offsets = pa.array(np.arange(0, n * width + 1, width, dtype=np.int32))
-                values = pa.ListArray.from_arrays(offsets, pa.array(flat[start * width:stop * width]))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([tag["path"]] * n, pa.string()),
-                    pa.array([tag["machine_tool"]] * n, pa.string()),
-                    pa.array([tag["biz_id"]] * n, pa.string()),
-                    pa.array([tag["config_id"]] * n, pa.string()),
-                    pa.array(np.arange(start, stop, dtype=np.int64)), values,
-                ], schema=out_schema)
+            yield tag, flat[:records * width].reshape(records, width)
+
+
+SUMMARY_SCHEMA = ("machine_tool string, biz_id string, config_id string, idx int, samples bigint, "
+                  "min_value int, max_value int, total bigint")
+BLOCK_SCHEMA = ("machine_tool string, biz_id string, config_id string, idx int, block bigint, "
+                "samples int, total bigint")
+
+
+def _tag_columns(tag: dict, n: int) -> list[pa.Array]:
+    return [pa.array([tag[k]] * n, pa.string()) for k in ("machine_tool", "biz_id", "config_id")]
+
+
+def _channel_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per capture and channel: samples, min, max and sum (one row per channel)."""
+    schema = pa.schema([("machine_tool", pa.string()), ("biz_id", pa.string()),
+                        ("config_id", pa.string()), ("idx", pa.int32()), ("samples", pa.int64()),
+                        ("min_value", pa.int32()), ("max_value", pa.int32()), ("total", pa.int64())])
+    for tag, matrix in _captures(batches):
+        records, width = matrix.shape
+        if records == 0:
+            continue
+        yield pa.RecordBatch.from_arrays(_tag_columns(tag, width) + [
+            pa.array(np.arange(width, dtype=np.int32)),
+            pa.array(np.full(width, records, dtype=np.int64)),
+            pa.array(matrix.min(axis=0)), pa.array(matrix.max(axis=0)),
+            pa.array(matrix.sum(axis=0, dtype=np.int64)),
+        ], schema=schema)
+
+
+def _block_sums(block: int):
+    schema = pa.schema([("machine_tool", pa.string()), ("biz_id", pa.string()),
+                        ("config_id", pa.string()), ("idx", pa.int32()), ("block", pa.int64()),
+                        ("samples", pa.int32()), ("total", pa.int64())])
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tag, matrix in _captures(batches):
+            records, width = matrix.shape
+            if records == 0:
+                continue
+            starts = np.arange(0, records, block)
+            totals = np.add.reduceat(matrix.astype(np.int64), starts, axis=0)
+            counts = np.diff(np.append(starts, records)).astype(np.int32)
+            blocks = len(starts)
+            yield pa.RecordBatch.from_arrays(_tag_columns(tag, blocks * width) + [
+                pa.array(np.tile(np.arange(width, dtype=np.int32), blocks)),
+                pa.array(np.repeat(np.arange(blocks, dtype=np.int64), width)),
+                pa.array(np.repeat(counts, width)),
+                pa.array(totals.reshape(-1)),
+            ], schema=schema)
+    return sums
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    out_schema = pa.schema([
+        ("path", pa.string()), ("machine_tool", pa.string()), ("biz_id", pa.string()),
+        ("config_id", pa.string()), ("seq", pa.int64()), ("values", pa.list_(pa.int32())),
+    ])
+    for tag, matrix in _captures(batches):
+        records, width = matrix.shape
+        flat = matrix.reshape(-1)
+        for start in range(0, records, DECODE_CHUNK_RECORDS):
+            stop = min(records, start + DECODE_CHUNK_RECORDS)
+            n = stop - start
+            offsets = pa.array(np.arange(0, n * width + 1, width, dtype=np.int32))
+            values = pa.ListArray.from_arrays(offsets, pa.array(flat[start * width:stop * width]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([tag["path"]] * n, pa.string())] + _tag_columns(tag, n)
+                + [pa.array(np.arange(start, stop, dtype=np.int64)), values], schema=out_schema)
 
 
 def decode_good_captures(classified: DataFrame) -> DataFrame:
@@ -159,23 +215,43 @@ def samples_as_cells(cells: DataFrame, version_ts, seq: int = 0) -> DataFrame:
                         F.lit(int(seq)).cast("bigint").alias("seq"))
 
 
+def _good_distinct(captures: DataFrame, config: DataFrame) -> DataFrame:
+    classified = classify_captures(distinct_captures(captures), config)
+    good = (classified.filter(F.col("reason").isNull())
+            .select("path", "machine_tool", "biz_id", "config_id", "width", "content"))
+    ship_package(good.sparkSession)
+    return good
+
+
+def _named(partials: DataFrame, config: DataFrame) -> DataFrame:
+    return partials.join(broadcast_if_small(layout_channels(config)), ["config_id", "idx"], "inner")
+
+
 def channel_stats(captures: DataFrame, config: DataFrame) -> DataFrame:
-    """Samples, min, max and mean per (machine_tool, channel) over distinct good captures."""
-    samples = decode_good_captures(classify_captures(distinct_captures(captures), config))
-    values = channel_values(samples, config)
-    return (values.groupBy("machine_tool", "channel")
-            .agg(F.count(F.lit(1)).alias("samples"),
-                 F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-                 F.avg(F.col("value").cast("bigint")).alias("mean_value")))
+    """Samples, min, max and mean per (machine_tool, channel) over distinct good captures.
+
+    Each capture is reduced inside its task to one row per channel (count,
+    min, max, sum); Spark combines those partials per machine and channel, so
+    no per-sample rows are ever materialised or shuffled.
+    """
+    partials = _good_distinct(captures, config).mapInArrow(_channel_summaries, SUMMARY_SCHEMA)
+    return (_named(partials, config).groupBy("machine_tool", "channel")
+            .agg(F.sum("samples").alias("samples"),
+                 F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+                 (F.sum("total") / F.sum("samples")).alias("mean_value")))
 
 
 def downsample(captures: DataFrame, config: DataFrame, block: int = BLOCK_SAMPLES) -> DataFrame:
-    """Mean of each channel over blocks of ``block`` consecutive records per capture."""
-    samples = decode_good_captures(classify_captures(distinct_captures(captures), config))
-    values = channel_values(samples.withColumn("block", F.floor(F.col("seq") / block)), config)
-    return (values.groupBy("machine_tool", "biz_id", "channel", "block")
-            .agg(F.count(F.lit(1)).cast("int").alias("samples"),
-                 F.avg(F.col("value").cast("bigint")).alias("mean_value")))
+    """Mean of each channel over blocks of ``block`` consecutive records per capture.
+
+    Block sums are taken inside the task that decodes the capture; a capture
+    is one (machine_tool, biz_id), so each block row is final once its
+    channel is named.
+    """
+    sums = _good_distinct(captures, config).mapInArrow(_block_sums(block), BLOCK_SCHEMA)
+    return _named(sums, config).select(
+        "machine_tool", "biz_id", "channel", "block", "samples",
+        (F.col("total") / F.col("samples")).alias("mean_value"))
 
 
 def channel_quantiles(captures: DataFrame, config: DataFrame, accuracy: int = 10_000) -> DataFrame:
