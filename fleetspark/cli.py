@@ -34,7 +34,7 @@ def _session(args):
 
 def _emit(df, args) -> None:
     if getattr(args, "out", None):
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(getattr(args, "show", 20), truncate=False)
 

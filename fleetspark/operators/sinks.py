@@ -2,14 +2,15 @@
 
 A keyed table is a Parquet dataset of cells.  An upsert is an append of new
 cell versions, resolved on read by :func:`fleetspark.operators.keyed.latest_cells`;
-a replacement writes a complete new dataset.  A job never overwrites a path
-that its own plan reads.
+a replacement writes a complete new version that readers switch to.  No job
+deletes or overwrites files: replays and reruns recognise committed output.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,26 @@ def append_cells(cells: DataFrame, path: str) -> None:
     cells.select(*CELL_COLUMNS).write.mode("append").parquet(path)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    fs, hpath = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(hpath))
+
+
 def replace_table(df: DataFrame, path: str, cluster_by_key: bool = False,
-                  partitions: int | None = None) -> None:
-    """Write ``df`` as the whole content of the table at ``path``.
+                  partitions: int | None = None) -> str:
+    """Write ``df`` as a new complete version of the table at ``path``; return its folder.
+
+    Versions are folders ``version=<UTC time>-<id>`` under ``path``; readers
+    take the newest committed one (:func:`current_version`), so they switch to
+    the new content at once and never see a half-written table.  Nothing is
+    deleted: earlier versions stay until a retention job removes them.
 
     With ``cluster_by_key`` the rows are range-partitioned and sorted on
     ``row_key`` first, so each file and row group covers a narrow key range;
@@ -57,7 +75,22 @@ def replace_table(df: DataFrame, path: str, cluster_by_key: bool = False,
         ranged = df.repartitionByRange(partitions, "row_key") if partitions else \
             df.repartitionByRange("row_key")
         df = ranged.sortWithinPartitions("row_key", "family", "qualifier")
-    df.write.mode("overwrite").parquet(path)
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    folder = f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The newest committed version folder of a replaced table."""
+    fs, hpath = _fs(spark, path)
+    names = sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath)
+                   if status.isDirectory() and str(status.getPath().getName()).startswith("version="))
+    for name in reversed(names):
+        folder = f"{path.rstrip('/')}/{name}"
+        if committed(spark, folder):
+            return folder
+    raise FileNotFoundError(f"no committed version under {path}")
 
 
 def read_cells(spark: SparkSession, *paths: str) -> DataFrame:
@@ -68,10 +101,10 @@ def read_cells(spark: SparkSession, *paths: str) -> DataFrame:
 def set_aside(rows: DataFrame, folder: str, loaded_at: datetime | str) -> None:
     """Keep rows a load cannot use, under ``loaded_at=<time>`` in ``folder``.
 
-    The load's partition is overwritten, so rerunning a load replaces its own
-    rejected rows and leaves other loads' rows alone.
+    A rerun of the same load finds that partition committed and writes
+    nothing, so rejected rows are kept once per load without deleting files.
     """
     stamp = as_utc(loaded_at).strftime("%Y-%m-%dT%H:%M:%S")
-    (rows.withColumn("loaded_at", F.lit(stamp))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("loaded_at").parquet(folder))
+    target = f"{folder.rstrip('/')}/loaded_at={stamp}"
+    if not committed(rows.sparkSession, target):
+        rows.write.mode("append").parquet(target)

@@ -152,14 +152,14 @@ def count_keyed_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_cells_job(spark: SparkSession, cells: DataFrame, target: str,
                       retain_from: datetime | str = DEFAULT_RETAIN_FROM) -> DataFrame:
-    """Write the compacted table to ``target`` (a new path) and return it read back.
+    """Write the compacted table as a new version under ``target``; return it read back.
 
     The rewrite is clustered on ``row_key``, so later lookups and prefix scans
-    skip row groups.  Readers move to ``target`` once it is written; the table
-    being read is never overwritten in place.
+    skip row groups.  Readers move to the new version once it is committed;
+    the table being read is never overwritten in place.
     """
-    replace_table(keyed.compact_cells(cells, retain_from), target, cluster_by_key=True)
-    return read_cells(spark, target)
+    version = replace_table(keyed.compact_cells(cells, retain_from), target, cluster_by_key=True)
+    return read_cells(spark, version)
 
 
 def compact_cells(spark: SparkSession, root: str,

@@ -48,6 +48,6 @@ def render_lines(df: DataFrame, template: str, *columns: str) -> DataFrame:
 
 
 def write_lines(df: DataFrame, column: str, path: str) -> None:
-    """Write one text line per row; NULL becomes the text ``null``."""
+    """Write one text line per row to a new folder; NULL becomes the text ``null``."""
     df.select(F.coalesce(F.col(column).cast("string"), F.lit("null")).alias("value")) \
-        .write.mode("overwrite").text(path)
+        .write.mode("errorifexists").text(path)

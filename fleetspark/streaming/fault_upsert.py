@@ -6,7 +6,7 @@ checkpoint, so a restarted query resumes the totals exactly.  In update mode
 each micro-batch delivers only the keys whose totals changed; they are
 appended to the keyed table as a new version (``version_ts`` = the key's
 latest receipt time, ``seq`` = batch id) in the batch's own ``batch_id``
-partition, which a replayed batch overwrites.  Tickets without a serial go to
+folder, written once even if the batch is replayed.  Tickets without a serial go to
 ``_rejected`` through a second query on the same source.
 """
 

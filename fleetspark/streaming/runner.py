@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from fleetspark.operators.sinks import committed
+
 BATCH_INTERVAL = "5 seconds"
 # Upper bound on state partitions of a stateful stream query.  The count is
 # fixed in the checkpoint at the first start and every micro-batch runs one
@@ -73,13 +74,20 @@ def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows into ``batch_id=<id>``, replacing an earlier attempt.
+    """Write one micro-batch's rows into ``<path>/batch_id=<id>``, once.
 
-    ``partition_by`` adds leading partition columns (for pruning on read).
+    A replayed batch (after a restart) finds its folder committed and writes
+    nothing: replays see the same input and give the same rows, so the batch
+    counts exactly once and no file is ever deleted.  ``partition_by`` adds
+    partition columns inside the batch folder (for pruning on read).
     """
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*(partition_by or []), "batch_id").parquet(path))
+    target = f"{path.rstrip('/')}/batch_id={int(batch_id)}"
+    if committed(df.sparkSession, target):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -135,8 +135,8 @@ def test_clustered_rewrite_lets_prefix_scans_skip_row_groups(spark, scratch_dir)
     # Cells made up for the test, keys spread over many prefixes.
     rows = [(f"K{i % 50:02d}#{i}", "cf", "total", str(i), T0, 0) for i in range(5000)]
     target = f"{scratch_dir}/clustered"
-    replace_table(_cells(spark, rows).repartition(8), target, cluster_by_key=True, partitions=8)
-    cells = read_cells(spark, target)
+    version = replace_table(_cells(spark, rows).repartition(8), target, cluster_by_key=True, partitions=8)
+    cells = read_cells(spark, version)
     files = sorted(cells.inputFiles())
     ranges = [spark.read.parquet(f).agg(F.min("row_key"), F.max("row_key")).first() for f in files]
     hits = [r for r in ranges if r[0] <= "K07#" and r[1] >= "K07"]

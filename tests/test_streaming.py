@@ -109,3 +109,13 @@ def test_readers_before_any_batch_return_empty_tables(spark, scratch_dir):
     assert msg.FirstCopies.read(spark, missing).count() == 0
     assert msg.TopWords.read(spark, missing).count() == 0
     assert DeviceFaultUpsert.read(spark, missing).count() == 0
+
+
+def test_replayed_batch_is_written_once(spark, scratch_dir):
+    # Messages made up for the test.
+    batch = spark.createDataFrame([("t", 0, 0, "k", "a a b", T0)], MESSAGES)
+    job = msg.BatchWordCounts(os.path.join(scratch_dir, "out"))
+    job(batch, 0)
+    job(batch, 0)
+    counts = {r.word: r.total for r in job.word_counts(spark, job.sink).collect()}
+    assert counts == {"a": 2, "b": 1}
