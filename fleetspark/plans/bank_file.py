@@ -42,9 +42,16 @@ def read_customer_file(spark: SparkSession, path: str) -> DataFrame:
     return bank.parse_bank_lines(read_numbered_lines(spark, path))
 
 
+def typed_customers_job(lines: DataFrame, folder: str,
+                        loaded_at: datetime | str = DEFAULT_LOADED_AT) -> DataFrame:
+    """Set invalid data lines aside in ``<folder>/_rejected``; return the typed rows."""
+    set_aside(bank.bank_quarantine(lines), f"{folder}/_rejected", loaded_at)
+    return bank.parse_bank_lines(lines)
+
+
 def parse_bank_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed customer rows of the file."""
-    return bank.parse_bank_lines(_lines(spark, root))
+    """Typed customer rows of the file; invalid data lines are set aside."""
+    return typed_customers_job(_lines(spark, root), run_folder(spark, "parse_bank_lines"))
 
 
 def bank_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -53,8 +60,11 @@ def bank_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def senior_customers(spark: SparkSession, root: str, min_age: int = 80) -> DataFrame:
-    """``age,job`` lines for customers older than ``min_age``."""
-    return bank.senior_customers(_lines(spark, root), min_age)
+    """``age,job`` lines for customers older than ``min_age``; invalid lines are set aside."""
+    lines = _lines(spark, root)
+    set_aside(bank.bank_quarantine(lines), f"{run_folder(spark, 'senior_customers')}/_rejected",
+              DEFAULT_LOADED_AT)
+    return bank.senior_customers(lines, min_age)
 
 
 def bank_balance_by_job(spark: SparkSession, root: str) -> DataFrame:

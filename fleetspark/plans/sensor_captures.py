@@ -37,8 +37,14 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def decode_sensor_samples(spark: SparkSession, root: str) -> DataFrame:
-    """One row per record of every good capture file, values in channel order."""
-    return sensors.decode_samples(*_inputs(spark, root))
+    """One row per record of every good capture file, values in channel order.
+
+    Captures that cannot be decoded are set aside with the reason.
+    """
+    captures, config = _inputs(spark, root)
+    set_aside(sensors.capture_quarantine(captures, config),
+              f"{run_folder(spark, 'decode_sensor_samples')}/_rejected", DEFAULT_LOADED_AT)
+    return sensors.decode_samples(captures, config)
 
 
 def sensor_capture_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -55,3 +55,14 @@ def test_bank_edge_lines(spark):
     raw, short = bank.raw_keyed_lines(lines)
     assert {r.line_id for r in short.collect()} == {7}
     assert raw.filter("row_key = '\"age\"-\"job\"-1'").count() == 1
+
+
+def test_typed_rows_set_invalid_lines_aside_once(spark, odd, scratch_dir):
+    from fleetspark.sources.tables import read_table
+
+    lines = read_table(spark, odd, "bank_lines")
+    typed = bf.typed_customers_job(lines, scratch_dir)
+    bf.typed_customers_job(lines, scratch_dir)
+    rejected = spark.read.parquet(f"{scratch_dir}/_rejected")
+    assert rejected.count() == bank.bank_quarantine(lines).count() > 0
+    assert typed.count() == bank.parse_bank_lines(lines).count()
