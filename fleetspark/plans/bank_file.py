@@ -7,6 +7,7 @@ to get that shape from text files.
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -30,6 +31,7 @@ QUERIES = (
 )
 
 
+LOG = logging.getLogger("fleetspark")
 DEFAULT_LOADED_AT = datetime(2024, 5, 1, tzinfo=timezone.utc)
 
 
@@ -115,6 +117,7 @@ def load_bank_raw_keyed_job(spark: SparkSession, lines: DataFrame, folder: str,
     set_aside(short, f"{folder}/_rejected", loaded_at)
     append_cells(to_cells(rows, "row_key", ["age"], loaded_at), f"{folder}/cells")
     seconds = int(time.monotonic() - started)
+    LOG.info("raw customer-file load into %s took %d s", folder, seconds)
     return RawLoad(keyed.cells_to_wide(read_cells(spark, f"{folder}/cells"), ["age"]), seconds)
 
 

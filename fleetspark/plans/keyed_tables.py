@@ -8,6 +8,7 @@ keys; ``axis_cells`` holds axis readings under reverse-time keys
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -44,6 +45,7 @@ QUERIES = (
 )
 
 
+LOG = logging.getLogger("fleetspark")
 AXIS_QUALIFIERS = ["axabstpos_x", "axabstpos_y", "axabstpos_z", "axfeedvel_x", "spindle_load"]
 DEVICE_QUALIFIERS = ["fault_level2_name", "total"]
 # Keys looked up when a caller gives none: two stored rows of the hot machine and one absent key.
@@ -105,8 +107,10 @@ class Search:
     counted: DataFrame
 
     def count(self) -> int:
-        """The number the search reports (one small Spark job)."""
-        return self.counted.count()
+        """The number the search reports (one small Spark job), also logged."""
+        found = self.counted.count()
+        LOG.info("search found %d", found)
+        return found
 
 
 def search_device_faults_job(cells: DataFrame, prefix_a: str = "HX19", prefix_b: str = "VM15",
