@@ -294,3 +294,20 @@ def block_anomaly_scores(blocks: DataFrame, accuracy: int = 10_000) -> DataFrame
             .select("machine_tool", "biz_id", "block", F.col("_w.channel").alias("channel"),
                     F.col("_w.mean_value").alias("mean_value"), F.col("_w.z").alias("score"),
                     (F.col("_w.z") > 3.5).alias("anomalous")))
+
+
+def capture_quality(captures: DataFrame, config: DataFrame) -> DataFrame:
+    """Per machine and layout: files, bad files, empty files, resent files and the bad share.
+
+    Uses file metadata only (contents are never read).  A resent file is any
+    path after the first (smallest) one of its (machine_tool, biz_id).
+    """
+    meta = captures.select("path", "machine_tool", "biz_id", "config_id", "length")
+    first = meta.groupBy("machine_tool", "biz_id").agg(F.min("path").alias("_first"))
+    rows = classify_captures(meta, config).join(first, ["machine_tool", "biz_id"])
+    return (rows.groupBy("machine_tool", "config_id")
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.count(F.col("reason")).alias("bad_files"),
+                 F.count(F.when(F.col("length") == 0, F.lit(1))).alias("empty_files"),
+                 F.count(F.when(F.col("path") != F.col("_first"), F.lit(1))).alias("resent_files"))
+            .withColumn("bad_share", F.col("bad_files") / F.col("files")))

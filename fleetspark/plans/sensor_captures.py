@@ -26,6 +26,7 @@ QUERIES = (
     "sensor_downsample",
     "approx_sensor_quantiles",
     "sensor_anomaly_scores",
+    "capture_quality_by_machine",
 )
 
 
@@ -99,6 +100,11 @@ def sensor_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return sensors.block_anomaly_scores(blocks)
 
 
+def capture_quality_by_machine(spark: SparkSession, root: str) -> DataFrame:
+    """Bad, empty and resent capture files per machine and layout."""
+    return sensors.capture_quality(*_inputs(spark, root))
+
+
 SENSOR_CAPTURE_QUARANTINE_SQL = """
 WITH lay AS (SELECT config_id, count(*) AS w, count(DISTINCT channel) < count(*) AS repeated
              FROM column_config GROUP BY config_id)
@@ -107,3 +113,16 @@ SELECT c.path, c.machine_tool, c.biz_id,
             ELSE 'truncated' END AS reason
 FROM sensor_captures c LEFT JOIN lay l ON c.config_id = l.config_id
 WHERE l.w IS NULL OR l.repeated OR c.length % (4 * l.w) <> 0"""
+
+CAPTURE_QUALITY_BY_MACHINE_SQL = """
+WITH lay AS (SELECT config_id, count(*) AS w, count(DISTINCT channel) < count(*) AS repeated
+             FROM column_config GROUP BY config_id),
+     c AS (SELECT c.path, c.machine_tool, c.config_id, c.length, l.w, l.repeated,
+                  min(c.path) OVER (PARTITION BY c.machine_tool, c.biz_id) AS first_path
+           FROM sensor_captures c LEFT JOIN lay l ON c.config_id = l.config_id)
+SELECT machine_tool, config_id, count(*) AS files,
+       count(*) FILTER (WHERE w IS NULL OR repeated OR length % (4 * w) <> 0) AS bad_files,
+       count(*) FILTER (WHERE length = 0) AS empty_files,
+       count(*) FILTER (WHERE path <> first_path) AS resent_files,
+       count(*) FILTER (WHERE w IS NULL OR repeated OR length % (4 * w) <> 0) / count(*) AS bad_share
+FROM c GROUP BY machine_tool, config_id"""

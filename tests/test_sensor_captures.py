@@ -28,6 +28,10 @@ def test_quarantine(spark, root):
     assert got == want
 
 
+def test_capture_quality_matches_sql(spark, root):
+    assert_same_rows(sc.capture_quality_by_machine(spark, root), root, sc.CAPTURE_QUALITY_BY_MACHINE_SQL)
+
+
 def test_decode(spark, root):
     caps, layouts = ref.load(root)
     want = Counter()
