@@ -3,8 +3,7 @@
 The batch query here counts words over the whole stored log.  The stream jobs
 live in :mod:`fleetspark.streaming`; run them on a Kafka subscription
 (:func:`fleetspark.sources.streams.kafka_records`) or on replayed files
-(:func:`fleetspark.sources.streams.file_stream`).  The SQL statements below
-state what those jobs return once the whole log has streamed through.
+(:func:`fleetspark.sources.streams.file_stream`).
 """
 
 from __future__ import annotations
@@ -28,51 +27,12 @@ def word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # Tokens in DuckDB with the same rules: '' gives one empty token, only spaces
 # give none, otherwise trailing spaces are trimmed and the rest split at every
-# single space.
-_TOKENS = """(SELECT *, CASE WHEN value = '' THEN ['']
+# single space.  A subquery over stream_messages with the token list ``t``.
+MESSAGE_TOKENS_SQL = """(SELECT *, CASE WHEN value = '' THEN ['']
                          WHEN rtrim(value, ' ') = '' THEN CAST([] AS VARCHAR[])
                          ELSE string_split(rtrim(value, ' '), ' ') END AS t
    FROM stream_messages WHERE value IS NOT NULL)"""
-_BATCH_START = "make_timestamp(epoch_us(timestamp) - epoch_us(timestamp) % 5000000)"
 
-WORD_COUNTS_SQL = f"SELECT word, count(*) AS total FROM (SELECT unnest(t) AS word FROM {_TOKENS}) GROUP BY word"
-
-STREAM_TOKENS_SQL = f"""
-SELECT topic, partition, "offset", CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS word
-FROM {_TOKENS}"""
-
-STREAM_WORD_COUNTS_SQL = f"""
-SELECT batch_start, word, count(*) AS total
-FROM (SELECT {_BATCH_START} AS batch_start, unnest(t) AS word FROM {_TOKENS})
-GROUP BY batch_start, word"""
-
-SOCKET_WORD_COUNTS_RESUME_SQL = STREAM_WORD_COUNTS_SQL
-
-STREAM_OFFSET_REPORT_SQL = f"""
-SELECT {_BATCH_START} AS batch_start, topic, partition, min("offset") AS from_offset,
-       max("offset") + 1 AS until_offset, count(*) AS records
-FROM stream_messages GROUP BY 1, 2, 3"""
-
-STREAM_MESSAGE_ARCHIVE_SQL = 'SELECT topic, partition, "offset", key, value, timestamp FROM stream_messages'
-
-STREAM_DEDUP_MESSAGES_SQL = """
-SELECT topic, partition, "offset", key, value, timestamp FROM (
-  SELECT *, row_number() OVER (PARTITION BY topic, partition, key, value, timestamp ORDER BY "offset") AS rn
-  FROM stream_messages) WHERE rn = 1"""
-
-STREAM_KEY_COUNTS_SQL = """
-SELECT key, make_timestamp(epoch_us(timestamp) - epoch_us(timestamp) % 60000000) AS window_start,
-       count(*) AS total
-FROM stream_messages GROUP BY 1, 2"""
-
-STREAM_LATE_RECORDS_SQL = """
-SELECT topic, partition, "offset", timestamp, (epoch_us(prev_max) - epoch_us(timestamp)) / 1000000.0 AS lag_seconds
-FROM (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
-                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
-      FROM stream_messages)
-WHERE epoch_us(prev_max) - epoch_us(timestamp) > 60000000"""
-
-STREAM_DEVICE_FAULT_UPSERT_SQL = """
-SELECT mt_sn || '#' || coalesce(fault_level2_name, '技术支持') AS row_key,
-       coalesce(fault_level2_name, '技术支持') AS fault_level2_name, CAST(count(*) AS VARCHAR) AS total
-FROM fault_reports WHERE mt_sn IS NOT NULL GROUP BY 1, 2"""
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS total
+FROM (SELECT unnest(t) AS word FROM {MESSAGE_TOKENS_SQL}) GROUP BY word"""
