@@ -20,7 +20,8 @@ from fleetspark.functions.keys import composite_key
 from fleetspark.functions.text import label_nulls
 from fleetspark.operators import keyed
 from fleetspark.operators.keyed import CELL_SCHEMA as CELLS
-from fleetspark.operators.faults import DEVICE_NULL_LABEL
+from fleetspark.operators.faults import DEVICE_NULL_LABEL, FACTORY_NULL_LABEL
+from fleetspark.operators.joins import broadcast_if_small
 from fleetspark.operators.sinks import to_cells
 from fleetspark.streaming.runner import (
     BATCH_INTERVAL, read_output, start_files, state_partitions, write_batch,
@@ -60,3 +61,44 @@ class DeviceFaultUpsert:
         """The table as it stands: one row per key with its current cells."""
         cells = read_output(spark, f"{table}/cells", CELLS + ", batch_id bigint")
         return keyed.cells_to_wide(cells, QUALIFIERS)
+
+
+class FactoryFaultTotals:
+    """Running fault totals per factory and category from a ticket stream.
+
+    Each micro-batch joins its tickets to the ownership links (a static table,
+    broadcast when proven small), and a streaming aggregation keeps one count
+    per ``owner_id#label`` key, so every (link, ticket) match counts once, as
+    in the factory report.  Changed totals are appended as new cell versions
+    in the batch's own ``batch_id`` folder.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, links: DataFrame):
+        self.spark = spark
+        self.table = table
+        self.links = links.select("use_right_owner_id", "symgm_name")
+
+    def __call__(self, totals: DataFrame, batch_id: int) -> None:
+        cells = to_cells(totals, "row_key", QUALIFIERS, F.col("_at"), F.lit(batch_id))
+        write_batch(cells, f"{self.table}/cells", batch_id)
+
+    def start(self, stream: DataFrame, checkpoint: str, interval: str | None = BATCH_INTERVAL,
+              available_now: bool = False, partitions: int | None = None) -> StreamingQuery:
+        label = label_nulls("fault_level2_name", FACTORY_NULL_LABEL)
+        links = broadcast_if_small(self.links)
+        matched = stream.join(links, stream["mt_sn"] == links["symgm_name"], "inner")
+        totals = (matched.groupBy(composite_key("use_right_owner_id", label).alias("row_key"),
+                                  label.alias("fault_level2_name"))
+                  .agg(F.count(F.lit(1)).alias("total"), F.max("received_at").alias("_at")))
+        writer = (totals.writeStream.outputMode("update").foreachBatch(self)
+                  .option("checkpointLocation", checkpoint))
+        writer = (writer.trigger(availableNow=True) if available_now
+                  else writer.trigger(processingTime=interval))
+        with state_partitions(self.spark, partitions):
+            return writer.start()
+
+    @staticmethod
+    def read(spark: SparkSession, table: str) -> DataFrame:
+        """The table as it stands: one row per key with its current cells."""
+        cells = read_output(spark, f"{table}/cells", CELLS + ", batch_id bigint")
+        return keyed.cells_to_wide(cells, QUALIFIERS)
