@@ -137,7 +137,8 @@ def run(argv: list[str] | None = None) -> int:
         from pyspark.sql import functions as F
         spark = _session(args)
         lines = socket_lines(spark, args.host, args.port).select(
-            F.lit("socket").alias("topic"), F.lit(0).alias("partition"), F.lit(None).cast("bigint").alias("offset"),
+            F.lit("socket").alias("topic"), F.lit(0).alias("partition"),
+            F.lit(None).cast("bigint").alias("offset"),
             F.lit(None).cast("string").alias("key"), "value", F.current_timestamp().alias("timestamp"))
         messages.BatchWordCounts(args.out).start(lines, args.checkpoint).awaitTermination()
     elif args.command == "remote-count":

@@ -3,9 +3,10 @@
 Each file becomes one row (``path, modification_time, length, content``), so
 parallelism comes from the number of files; ``binaryFile`` reads a file whole
 and refuses files over 2 GiB.  Spark's file scan skips zero-length files;
-an empty capture has no records and is not bad, so no result changes.  Tags that name the machine, capture and layout
-are taken from the path with a regular expression whose named groups are
-``machine_tool``, ``biz_id`` and ``config_id``.
+an empty capture has no records and is not bad, so no result changes.  Tags
+that name the machine, capture and layout are taken from the path with a
+regular expression whose named groups are ``machine_tool``, ``biz_id`` and
+``config_id``.
 """
 
 from __future__ import annotations
