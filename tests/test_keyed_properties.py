@@ -142,3 +142,13 @@ def test_clustered_rewrite_lets_prefix_scans_skip_row_groups(spark, scratch_dir)
     hits = [r for r in ranges if r[0] <= "K07#" and r[1] >= "K07"]
     assert len(hits) <= 2
     assert keyed.key_prefix_scan(cells, "K07").count() == 100
+
+
+def test_broadcast_hint_only_below_the_proven_bound(spark):
+    from fleetspark.operators.joins import broadcast_if_small
+
+    small = spark.range(5)
+    large = spark.range(50)
+    hinted = str(broadcast_if_small(small, max_rows=10)._jdf.queryExecution().analyzed())
+    plain = str(broadcast_if_small(large, max_rows=10)._jdf.queryExecution().analyzed())
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
