@@ -38,7 +38,7 @@ def _parsed(df: DataFrame, id_col: str, text: str) -> DataFrame:
             .select("id", "position", "tokens", F.size("tokens").alias("size"))
             .filter((size >= MIN_TOKENS) & F.col("id").isNotNull())
             .select("id", "position", "size", F.xxhash64(size, F.slice(tokens, 1, LEADING_TOKENS)).alias("leaf"),
-                    F.array(*map(F.xxhash64, runs)).alias("runs")))
+                    F.array(*map(F.hash, runs)).alias("runs")))
 
 
 def _templates() -> Column:
