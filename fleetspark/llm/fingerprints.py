@@ -12,9 +12,8 @@ holds every near fingerprint under an equal key.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import math
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +98,7 @@ def _block_tables(fingerprint: Column, radius: int) -> Column:
                      for i, (one, two) in enumerate(combinations(blocks, 2))))
 
 
-def find_near(queries: DataFrame, stored: DataFrame, radius: int = 6) -> DataFrame:
+def find_near(queries: DataFrame, stored: DataFrame, radius: int = 4) -> DataFrame:
     """All stored fingerprints within ``radius`` bits of each query: (query, found, distance).
 
     Both inputs have one column ``fingerprint``, whose repeats count once.
