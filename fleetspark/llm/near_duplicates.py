@@ -94,6 +94,8 @@ def spanning_links(prints: np.ndarray, ends: np.ndarray, radius: int) -> list[np
 def _links(nodes: DataFrame, radius: int, max_group: int) -> DataFrame:
     """Links between the ids of ``nodes`` (print, id) that connect all close fingerprints."""
     blocks = radius + 1
+    if max_group < 2 ** blocks:
+        raise ValueError(f"groups can be divided down to {2 ** blocks} fingerprints, not to {max_group}")
 
     @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
     def linked(prints: pa.Array, ids: pa.Array) -> pa.Array:
