@@ -9,7 +9,8 @@ Commands:
   over the tables in ``DIR`` (``list`` prints the names).
 * ``daily-run --root DIR --out DIR [--as-of T] [--loaded-at T]`` - the daily
   fault report job: device table upserted, factory and service-result tables
-  replaced, all from one ``as_of``.
+  replaced, all from one ``as_of`` (now, unless given), which is also
+  the load time unless that is given.
 * ``load-bank --path FILE --out DIR [--raw]`` - load the customer file into a
   keyed table (typed and unquoted, or every line as it stands, timed).
 * ``ingest-captures --path DIR --config TABLE --out DIR`` - capture files to
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import datetime, timezone
 
 from fleetspark.session import build_session
 
@@ -67,6 +69,7 @@ def run(argv: list[str] | None = None) -> int:
     c.add_argument("--path", required=True)
     c.add_argument("--config", required=True, help="Parquet table of channel names per layout")
     c.add_argument("--out", required=True)
+    c.add_argument("--loaded-at", help="load time of the cells (default: now)")
 
     for name in ("kafka-word-counts", "kafka-tokens", "kafka-archive"):
         k = sub.add_parser(name)
@@ -97,9 +100,9 @@ def run(argv: list[str] | None = None) -> int:
             return 0
         _emit(queries[args.name](_session(args), args.root), args)
     elif args.command == "daily-run":
-        from fleetspark.plans.publishing import DEFAULT_LOADED_AT, fault_report_run_job
-        run_ = fault_report_run_job(_session(args), args.root, args.out, args.as_of,
-                                    args.loaded_at or DEFAULT_LOADED_AT)
+        from fleetspark.plans.publishing import fault_report_run_job
+        as_of = args.as_of or datetime.now(timezone.utc)
+        run_ = fault_report_run_job(_session(args), args.root, args.out, as_of, args.loaded_at or as_of)
         print(f"tickets in window: {run_.window_reports}")
         run_.summary.show(truncate=False)
     elif args.command == "load-bank":
@@ -118,7 +121,8 @@ def run(argv: list[str] | None = None) -> int:
         from fleetspark.sources.binary import read_capture_files
         spark = _session(args)
         ingest_sensor_captures_job(spark, read_capture_files(spark, args.path),
-                                   spark.read.parquet(args.config), args.out)
+                                   spark.read.parquet(args.config), args.out,
+                                   args.loaded_at or datetime.now(timezone.utc))
     elif args.command.startswith("kafka-"):
         from fleetspark.sources.streams import kafka_records
         from fleetspark.streaming import messages

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.text import label_nulls
 from fleetspark.functions.windows import as_utc, in_trailing_window, utc_date
+from fleetspark.operators.joins import broadcast_if_small
 
 # Label written for a NULL category in the per-device report ("technical support").
 DEVICE_NULL_LABEL = "技术支持"
@@ -56,8 +57,11 @@ def owner_faults(reports: DataFrame, links: DataFrame, as_of: datetime | str | N
                  days: int = 30) -> DataFrame:
     """Tickets in the window joined to every link of the reporting machine.
 
-    This is a row-level join, so it keeps every (link, ticket) match.
+    This is a row-level join, so it keeps every (link, ticket) match.  Links
+    proven few are broadcast, which leaves the tickets of a busy machine where
+    they are.
     """
+    links = broadcast_if_small(links)
     in_window = trailing_window(reports, as_of, days).select(
         "mt_sn", "report_id", "fault_level2_name", "fault_report_time")
     return (
@@ -252,7 +256,7 @@ def fault_volume_forecast(reports: DataFrame, as_of: datetime | str | None = Non
     The model is the seasonal mean: a day's forecast is the mean ticket count
     of the same weekday over the last ``weeks`` complete weeks before
     ``as_of``'s date, with a band of +-1.96 standard deviations (floored at 0).
-    Copies of a ticket count once; a NULL category is labelled as in the
+    Only tickets received before ``as_of`` are known to it.  Copies of a ticket count once; a NULL category is labelled as in the
     device report.  Days without tickets count as zero through the sums, so no
     dense calendar is built: each category is expanded only to its
     ``horizon_days`` forecast days.
@@ -264,7 +268,8 @@ def fault_volume_forecast(reports: DataFrame, as_of: datetime | str | None = Non
     hi = datetime(first_day.year, first_day.month, first_day.day, tzinfo=end.tzinfo)
     label = label_nulls("fault_level2_name", DEVICE_NULL_LABEL)
     history = (reports.filter((F.col("fault_report_time") >= F.lit(lo))
-                              & (F.col("fault_report_time") < F.lit(hi)))
+                              & (F.col("fault_report_time") < F.lit(hi))
+                              & (F.col("received_at") < F.lit(end)))
                .select("report_id", label.alias("fault_level2_name"),
                        utc_date("fault_report_time").alias("day"))
                .distinct())

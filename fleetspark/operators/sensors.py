@@ -91,6 +91,11 @@ def distinct_captures(captures: DataFrame, max_broadcast_rows: int = 1_000_000)
     return captures.join(broadcast_if_small(drop, max_broadcast_rows), "path", "left_anti")
 
 
+def _distinct_good(captures: DataFrame, config: DataFrame) -> DataFrame:
+    """The first good file of each capture: a whole resend replaces one that was cut off."""
+    return distinct_captures(classify_captures(captures, config).filter(F.col("reason").isNull()))
+
+
 def _captures(batches: Iterator[pa.RecordBatch]):
     """(tags, records x channels int32 matrix) for every capture in the batches.
 
@@ -202,7 +207,7 @@ def sample_cells(captures: DataFrame, config: DataFrame) -> DataFrame:
 
     ``row_key`` is ``machine_tool#biz_id#record``; values are plain decimal text.
     """
-    samples = decode_good_captures(classify_captures(distinct_captures(captures), config))
+    samples = decode_good_captures(_distinct_good(captures, config))
     cells = channel_values(samples, config)
     return cells.select(composite_key("machine_tool", "biz_id", "seq").alias("row_key"),
                         "channel", F.col("value").cast("string").alias("value"))
@@ -216,11 +221,9 @@ def samples_as_cells(cells: DataFrame, version_ts, seq: int = 0) -> DataFrame:
 
 
 def _good_distinct(captures: DataFrame, config: DataFrame) -> DataFrame:
-    classified = classify_captures(distinct_captures(captures), config)
-    good = (classified.filter(F.col("reason").isNull())
-            .select("path", "machine_tool", "biz_id", "config_id", "width", "content"))
-    ship_package(good.sparkSession)
-    return good
+    ship_package(captures.sparkSession)
+    return _distinct_good(captures, config).select(
+        "path", "machine_tool", "biz_id", "config_id", "width", "content")
 
 
 def _named(partials: DataFrame, config: DataFrame) -> DataFrame:
@@ -261,7 +264,7 @@ def channel_quantiles(captures: DataFrame, config: DataFrame, accuracy: int = 10
     returns values that occur in the data, with rank error at most
     ``1 / accuracy`` of the count.
     """
-    samples = decode_good_captures(classify_captures(distinct_captures(captures), config))
+    samples = decode_good_captures(_distinct_good(captures, config))
     values = channel_values(samples, config)
     q = F.percentile_approx("value", [0.5, 0.95, 0.99], accuracy)
     return (values.groupBy("channel")
@@ -270,30 +273,32 @@ def channel_quantiles(captures: DataFrame, config: DataFrame, accuracy: int = 10
                     F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")))
 
 
-def block_anomaly_scores(blocks: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Score downsampled blocks against the fleet's own behaviour per channel.
+def block_anomaly_scores(blocks: DataFrame, accuracy: int = 10_000, threshold: float = 4.0) -> DataFrame:
+    """Score downsampled blocks by how far they stray from their own capture.
 
-    The model is, per channel, the fleet-wide median and median absolute
-    deviation (MAD) of block means, both from bounded quantile summaries.  A
-    block's score on a channel is its robust z-score ``|mean - median| /
-    (1.4826 * MAD)``; a block's score is its largest channel score, and the
-    channel that gives it is reported.  Scores above 3.5 are flagged.  The
-    model has one row per channel name, a bounded size, so it is broadcast.
+    Captures run at levels of their own, so a block's deviation on a channel is
+    its distance from the median block of the same capture.  The model learned
+    from the fleet is the usual size of such deviations per channel: what
+    three quarters of all blocks stay within.  A block's score is its largest
+    deviation in units of that size, with the channel that gives it; scores
+    above ``threshold`` are flagged.  Where a channel hardly ever moves, any
+    movement scores as infinite.  The model has one row per
+    channel name, a bounded size, so it is broadcast.
     """
-    centre = broadcast_if_small(blocks.groupBy("channel").agg(
-        F.percentile_approx("mean_value", 0.5, accuracy).alias("median")))
-    dev = blocks.join(centre, "channel").withColumn(
-        "abs_dev", F.abs(F.col("mean_value") - F.col("median")))
-    spread = broadcast_if_small(
-        dev.groupBy("channel").agg(F.percentile_approx("abs_dev", 0.5, accuracy).alias("mad")))
-    scored = dev.join(spread, "channel").withColumn(
-        "z", F.when(F.col("mad") > 0, F.col("abs_dev") / (F.lit(1.4826) * F.col("mad")))
-        .otherwise(F.when(F.col("abs_dev") > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))))
+    capture = ["machine_tool", "biz_id", "channel"]
+    level = blocks.groupBy(*capture).agg(F.median("mean_value").alias("level"))
+    moved = blocks.join(level, capture).withColumn("deviation", F.abs(F.col("mean_value") - F.col("level")))
+    usual = broadcast_if_small(
+        moved.groupBy("channel").agg(F.percentile_approx("deviation", 0.75, accuracy).alias("usual")))
+    scored = moved.join(usual, "channel").withColumn(
+        "z", F.when(F.col("deviation") == 0, F.lit(0.0))
+        .when(F.col("usual") > 0, F.col("deviation") / F.col("usual"))
+        .otherwise(F.lit(float("inf"))))
     worst = F.max(F.struct("z", "channel", "mean_value")).alias("_w")
     return (scored.groupBy("machine_tool", "biz_id", "block").agg(worst)
             .select("machine_tool", "biz_id", "block", F.col("_w.channel").alias("channel"),
                     F.col("_w.mean_value").alias("mean_value"), F.col("_w.z").alias("score"),
-                    (F.col("_w.z") > 3.5).alias("anomalous")))
+                    (F.col("_w.z") > threshold).alias("anomalous")))
 
 
 def capture_quality(captures: DataFrame, config: DataFrame) -> DataFrame:

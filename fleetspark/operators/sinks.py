@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetspark.functions.windows import as_utc
 from fleetspark.operators.keyed import CELL_COLUMNS
@@ -24,10 +25,10 @@ def to_cells(df: DataFrame, key: Column | str, columns: Sequence[str],
              family: str = "cf") -> DataFrame:
     """One cell per (row, named column), values as text; NULL values write no cell.
 
-    A NULL key is an error the caller must rule out first (set the row aside);
-    here it is rejected by the non-NULL key the cell table requires.
+    A NULL key raises an error when the cells are computed; set such rows aside first.
     """
-    key_col = F.col(key) if isinstance(key, str) else key
+    key_col = F.coalesce(F.col(key) if isinstance(key, str) else key,
+                         F.raise_error(F.lit("a keyed row needs a key")).cast("string"))
     version = version_ts if isinstance(version_ts, Column) else F.lit(as_utc(version_ts))
     seq_col = seq if isinstance(seq, Column) else F.lit(int(seq))
     wide = df.select(key_col.alias("row_key"),
@@ -51,20 +52,62 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    fs, hpath = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
-    return bool(fs.exists(hpath))
+def committed_parts(spark: SparkSession, path: str) -> dict[str, str]:
+    """The committed folder of each load of the table at ``path``, in the order of writing.
+
+    An attempt counts from the moment its marker exists in ``_commits``; what a
+    crash left behind has none.  Of two attempts that both got through, the
+    first counts.
+    """
+    fs, folder = _fs(spark, f"{path.rstrip('/')}/_commits")
+    if not fs.exists(folder):
+        return {}
+    markers = sorted((str(status.getPath().getName()).split(".") for status in fs.listStatus(folder)),
+                     key=lambda marker: marker[-1])
+    parts: dict[str, str] = {}
+    for load, under, attempt in markers:
+        parts.setdefault(load, f"{path.rstrip('/')}/{under}/attempt={attempt}")
+    return parts
+
+
+def write_part(df: DataFrame, path: str, load_id: str, under: str | None = None,
+               partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the load ``load_id`` of the table at ``path``, once; return its folder.
+
+    Every attempt has a folder of its own (below ``under``, by default
+    ``load=<id>``) and is committed by an empty marker file.  A retry of a
+    committed load writes nothing; one of a failed load starts afresh.  No file
+    is deleted.  Ids are made of letters, digits, ``-`` and ``_``.
+    """
+    spark = df.sparkSession
+    if load_id in (parts := committed_parts(spark, path)):
+        return parts[load_id]
+    attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    under = under or f"load={load_id}"
+    folder = f"{path.rstrip('/')}/{under}/attempt={attempt}"
+    df.write.partitionBy(*partition_by).parquet(folder)
+    fs, marker = _fs(spark, f"{path.rstrip('/')}/_commits/{load_id}.{under}.{attempt}")
+    fs.mkdirs(marker.getParent())
+    fs.createNewFile(marker)
+    return committed_parts(spark, path)[load_id]
+
+
+def read_parts(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """All committed loads of the table at ``path``; empty before the first."""
+    folders = list(committed_parts(spark, path).values())
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop("load", "attempt")
 
 
 def replace_table(df: DataFrame, path: str, cluster_by_key: bool = False,
                   partitions: int | None = None) -> str:
     """Write ``df`` as a new complete version of the table at ``path``; return its folder.
 
-    Versions are folders ``version=<UTC time>-<id>`` under ``path``; readers
-    take the newest committed one (:func:`current_version`), so they switch to
-    the new content at once and never see a half-written table.  Nothing is
-    deleted: earlier versions stay until a retention job removes them.
+    Readers take the newest committed version (:func:`read_current`), so they
+    switch to the new content at once and never see a half-written table.
+    Earlier versions stay until a retention job removes them; reading ``path``
+    itself would mix them.
 
     With ``cluster_by_key`` the rows are range-partitioned and sorted on
     ``row_key`` first, so each file and row group covers a narrow key range;
@@ -75,22 +118,20 @@ def replace_table(df: DataFrame, path: str, cluster_by_key: bool = False,
         ranged = df.repartitionByRange(partitions, "row_key") if partitions else \
             df.repartitionByRange("row_key")
         df = ranged.sortWithinPartitions("row_key", "family", "qualifier")
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    folder = f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(folder)
-    return folder
+    return write_part(df, path, uuid.uuid4().hex)
 
 
 def current_version(spark: SparkSession, path: str) -> str:
     """The newest committed version folder of a replaced table."""
-    fs, hpath = _fs(spark, path)
-    names = sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath)
-                   if status.isDirectory() and str(status.getPath().getName()).startswith("version="))
-    for name in reversed(names):
-        folder = f"{path.rstrip('/')}/{name}"
-        if committed(spark, folder):
-            return folder
-    raise FileNotFoundError(f"no committed version under {path}")
+    versions = list(committed_parts(spark, path).values())
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return versions[-1]
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of a replaced table as its last committed run wrote them."""
+    return read_cells(spark, current_version(spark, path))
 
 
 def read_cells(spark: SparkSession, *paths: str) -> DataFrame:
@@ -98,13 +139,11 @@ def read_cells(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths).select(*CELL_COLUMNS)
 
 
-def set_aside(rows: DataFrame, folder: str, loaded_at: datetime | str) -> None:
-    """Keep rows a load cannot use, under ``loaded_at=<time>`` in ``folder``.
+def set_aside(rows: DataFrame, folder: str, load_id: str | None = None) -> None:
+    """Keep rows that a load cannot use, as the part ``load_id`` of the table in ``folder``.
 
-    A rerun of the same load finds that partition committed and writes
-    nothing, so rejected rows are kept once per load without deleting files.
+    Loads with different ids keep their rows side by side, whatever their load
+    times; a retry passes the id again and adds nothing.  Without an id every
+    call is a load of its own.
     """
-    stamp = as_utc(loaded_at).strftime("%Y-%m-%dT%H:%M:%S")
-    target = f"{folder.rstrip('/')}/loaded_at={stamp}"
-    if not committed(rows.sparkSession, target):
-        rows.write.mode("append").parquet(target)
+    write_part(rows, folder, load_id or uuid.uuid4().hex)

@@ -47,7 +47,7 @@ def read_customer_file(spark: SparkSession, path: str) -> DataFrame:
 def typed_customers_job(lines: DataFrame, folder: str,
                         loaded_at: datetime | str = DEFAULT_LOADED_AT) -> DataFrame:
     """Set invalid data lines aside in ``<folder>/_rejected``; return the typed rows."""
-    set_aside(bank.bank_quarantine(lines), f"{folder}/_rejected", loaded_at)
+    set_aside(bank.bank_quarantine(lines), f"{folder}/_rejected")
     return bank.parse_bank_lines(lines)
 
 
@@ -64,8 +64,7 @@ def bank_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def senior_customers(spark: SparkSession, root: str, min_age: int = 80) -> DataFrame:
     """``age,job`` lines for customers older than ``min_age``; invalid lines are set aside."""
     lines = _lines(spark, root)
-    set_aside(bank.bank_quarantine(lines), f"{run_folder(spark, 'senior_customers')}/_rejected",
-              DEFAULT_LOADED_AT)
+    set_aside(bank.bank_quarantine(lines), f"{run_folder(spark, 'senior_customers')}/_rejected")
     return bank.senior_customers(lines, min_age)
 
 
@@ -89,7 +88,7 @@ def load_bank_keyed_job(spark: SparkSession, lines: DataFrame, folder: str,
 
     Invalid lines are set aside in ``<folder>/_rejected``.
     """
-    set_aside(bank.bank_quarantine(lines), f"{folder}/_rejected", loaded_at)
+    set_aside(bank.bank_quarantine(lines), f"{folder}/_rejected")
     append_cells(to_cells(bank.keyed_customers(lines), "row_key", ["age", "job"], loaded_at),
                  f"{folder}/cells")
     return keyed.cells_to_wide(read_cells(spark, f"{folder}/cells"), ["age", "job"])
@@ -114,7 +113,7 @@ def load_bank_raw_keyed_job(spark: SparkSession, lines: DataFrame, folder: str,
     """
     started = time.monotonic()
     rows, short = bank.raw_keyed_lines(lines)
-    set_aside(short, f"{folder}/_rejected", loaded_at)
+    set_aside(short, f"{folder}/_rejected")
     append_cells(to_cells(rows, "row_key", ["age"], loaded_at), f"{folder}/cells")
     seconds = int(time.monotonic() - started)
     LOG.info("raw customer-file load into %s took %d s", folder, seconds)

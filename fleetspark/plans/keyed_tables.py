@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import keyed
 from fleetspark.operators.faults import DEVICE_NULL_LABEL, trailing_window
-from fleetspark.operators.sinks import read_cells, replace_table
+from fleetspark.operators.sinks import read_cells, read_current, replace_table
 from fleetspark.functions.keys import composite_key
 from fleetspark.functions.text import label_nulls
 from fleetspark.session import run_folder
@@ -130,7 +130,9 @@ def search_device_faults_job(cells: DataFrame, prefix_a: str = "HX19", prefix_b:
 
 def search_device_faults(spark: SparkSession, root: str) -> DataFrame:
     """Device rows found by the nested prefix and total filter."""
-    return search_device_faults_job(_device(spark, root)).rows
+    search = search_device_faults_job(_device(spark, root))
+    search.count()
+    return search.rows
 
 
 def search_axis_readings_job(cells: DataFrame, qualifier: str = "axabstpos_x",
@@ -146,7 +148,9 @@ def search_axis_readings_job(cells: DataFrame, qualifier: str = "axabstpos_x",
 
 def search_axis_readings(spark: SparkSession, root: str) -> DataFrame:
     """Every version of the axis rows that match or lack the reading."""
-    return search_axis_readings_job(_axis(spark, root)).rows
+    search = search_axis_readings_job(_axis(spark, root))
+    search.count()
+    return search.rows
 
 
 def count_keyed_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -162,8 +166,8 @@ def compact_cells_job(spark: SparkSession, cells: DataFrame, target: str,
     skip row groups.  Readers move to the new version once it is committed;
     the table being read is never overwritten in place.
     """
-    version = replace_table(keyed.compact_cells(cells, retain_from), target, cluster_by_key=True)
-    return read_cells(spark, version)
+    replace_table(keyed.compact_cells(cells, retain_from), target, cluster_by_key=True)
+    return read_current(spark, target)
 
 
 def compact_cells(spark: SparkSession, root: str,

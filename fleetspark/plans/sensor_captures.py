@@ -12,7 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.operators import sensors
+from fleetspark.functions.windows import as_utc
+from fleetspark.operators import keyed, sensors
 from fleetspark.operators.sinks import append_cells, read_cells, set_aside
 from fleetspark.session import checkpoint_root, run_folder
 from fleetspark.sources.tables import read_table
@@ -44,7 +45,7 @@ def decode_sensor_samples(spark: SparkSession, root: str) -> DataFrame:
     """
     captures, config = _inputs(spark, root)
     set_aside(sensors.capture_quarantine(captures, config),
-              f"{run_folder(spark, 'decode_sensor_samples')}/_rejected", DEFAULT_LOADED_AT)
+              f"{run_folder(spark, 'decode_sensor_samples')}/_rejected")
     return sensors.decode_samples(captures, config)
 
 
@@ -54,17 +55,20 @@ def sensor_capture_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_sensor_captures_job(spark: SparkSession, captures: DataFrame, config: DataFrame,
-                               folder: str, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
+                               folder: str, loaded_at=DEFAULT_LOADED_AT,
+                               load_id: str | None = None) -> DataFrame:
     """Append one cell per (sample, channel) to the sample table in ``folder``.
 
     Bad captures are set aside in ``<folder>/_rejected`` with the reason.
-    Returns the cells of this load as ``row_key, channel, value``.
+    Returns the cells loaded at ``loaded_at`` as ``row_key, channel, value``; a
+    repeated load adds none.
     """
-    set_aside(sensors.capture_quarantine(captures, config), f"{folder}/_rejected", loaded_at)
+    set_aside(sensors.capture_quarantine(captures, config), f"{folder}/_rejected", load_id)
     cells = sensors.sample_cells(captures, config)
     load = f"{folder}/cells"
     append_cells(sensors.samples_as_cells(cells, loaded_at), load)
-    return read_cells(spark, load).select("row_key", F.col("qualifier").alias("channel"), "value")
+    loaded = read_cells(spark, load).filter(F.col("version_ts") == F.lit(as_utc(loaded_at)))
+    return keyed.latest_cells(loaded).select("row_key", F.col("qualifier").alias("channel"), "value")
 
 
 def ingest_sensor_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +93,7 @@ def approx_sensor_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Robust z-score of every 100-sample block against the fleet's block means.
+    """How far every 100-sample block strays from its own capture, on the fleet's scale.
 
     The block means feed the model three times (centre, spread, scoring), so
     they are decoded once and kept as a reliable checkpoint in the shared

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from fleetspark.functions.windows import utc_date
 from fleetspark.operators import words
+from fleetspark.operators.sinks import committed_parts
 from fleetspark.streaming.runner import read_output, start_batches, start_files, write_batch
 
 COPY_KEY = ["topic", "partition", "key", "value", "timestamp"]
@@ -18,14 +18,6 @@ OFFSET_PARTIALS = ("batch_start timestamp, topic string, partition int, from_off
 KEY_PARTIALS = "key string, window_start timestamp, total bigint, batch_id bigint"
 KEPT = ("topic string, partition int, offset bigint, key string, value string, timestamp timestamp, "
         "hour bigint, batch_id bigint")
-SUMMARY = "word string, total bigint, batch_id bigint"
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
 
 class BatchWordCounts:
@@ -89,8 +81,8 @@ class FirstCopies:
     its copy key; copies share their timestamp and the kept table is
     partitioned by epoch hour, so only the partitions of the hours the batch
     touches are read (a mostly on-time stream touches one or two).  This stays
-    exact however late a copy arrives, which a watermark would not.  A replayed batch ignores its own
-    earlier attempt and rewrites its partition.
+    exact however late a copy arrives, which a watermark would not.  A replayed
+    batch does not see what its own failed attempt left.
     """
 
     def __init__(self, spark: SparkSession, sink: str):
@@ -102,14 +94,11 @@ class FirstCopies:
                   .withColumn("hour", F.floor(F.unix_seconds("timestamp") / F.lit(3600))))
         firsts = firsts.persist()
         try:
-            kept = _read_or_none(self.spark, self.sink)
-            if kept is not None:
-                hours = [r[0] for r in firsts.select("hour").distinct().collect()]
-                earlier = kept.filter(F.col("hour").isin(hours) & (F.col("batch_id") != batch_id))
-                seen = earlier.select(*COPY_KEY)
-                cond = [firsts[c].eqNullSafe(seen[c]) for c in COPY_KEY]
-                firsts = firsts.join(seen, cond, "left_anti")
-            write_batch(firsts.select("topic", "partition", "offset", "key", "value",
+            hours = [r[0] for r in firsts.select("hour").distinct().collect()]
+            seen = read_output(self.spark, self.sink, KEPT).filter(F.col("hour").isin(hours)).select(*COPY_KEY)
+            cond = [firsts[c].eqNullSafe(seen[c]) for c in COPY_KEY]
+            fresh = firsts.join(seen, cond, "left_anti")
+            write_batch(fresh.select("topic", "partition", "offset", "key", "value",
                                       "timestamp", "hour"), self.sink, batch_id, ["hour"])
         finally:
             firsts.unpersist()
@@ -145,9 +134,9 @@ class TopWords:
     """Approximate most frequent words over the whole stream in bounded memory.
 
     Each micro-batch's exact word counts (a distributed aggregate) are merged
-    into a Misra-Gries summary of ``k`` counters stored per batch id; the
-    summary after batch ``n`` is built from the one after batch ``n-1``, so a
-    replay rebuilds the same summary.  With ``k = 2000`` each estimate is at
+    into a Misra-Gries summary of ``k`` counters, stored once per batch and
+    built from the last committed one alone, so a replay rebuilds the same
+    summary and a batch costs the same however long the stream has run.  With ``k = 2000`` each estimate is at
     most ``T / 2001`` below the true count.
     """
 
@@ -156,18 +145,13 @@ class TopWords:
         self.sink = sink
         self.k = k
 
-    def _summary_before(self, batch_id: int) -> DataFrame | None:
-        state = _read_or_none(self.spark, self.sink)
-        if state is None:
-            return None
-        earlier = state.filter(F.col("batch_id") < batch_id)
-        last = earlier.agg(F.max("batch_id")).collect()[0][0]
-        if last is None:
-            return None
-        return earlier.filter(F.col("batch_id") == last).select("word", "total")
+    @staticmethod
+    def _last(spark: SparkSession, sink: str) -> DataFrame | None:
+        summaries = list(committed_parts(spark, sink).values())
+        return spark.read.schema("word string, total bigint").parquet(summaries[-1]) if summaries else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        merged = words.misra_gries_merge(self._summary_before(batch_id),
+        merged = words.misra_gries_merge(self._last(self.spark, self.sink),
                                          words.word_counts(batch), self.k)
         write_batch(merged, self.sink, batch_id)
 
@@ -176,8 +160,8 @@ class TopWords:
 
     @staticmethod
     def read(spark: SparkSession, sink: str, n: int = 20) -> DataFrame:
-        state = read_output(spark, sink, SUMMARY)
-        last = state.agg(F.max("batch_id")).collect()[0][0]
-        return (state.filter(F.col("batch_id") == last)
-                .orderBy(F.desc("total"), F.asc("word")).limit(n)
+        last = TopWords._last(spark, sink)
+        if last is None:
+            last = spark.createDataFrame([], "word string, total bigint")
+        return (last.orderBy(F.desc("total"), F.asc("word")).limit(n)
                 .select("word", F.col("total").alias("approx_total")))

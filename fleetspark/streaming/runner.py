@@ -7,9 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from fleetspark.operators.sinks import committed
+from fleetspark.operators.sinks import read_parts, write_part
 
 BATCH_INTERVAL = "5 seconds"
 # Upper bound on state partitions of a stateful stream query.  The count is
@@ -74,25 +73,17 @@ def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows into ``<path>/batch_id=<id>``, once.
+    """Write one micro-batch's rows below ``<path>/batch_id=<id>``, exactly once.
 
-    A replayed batch (after a restart) finds its folder committed and writes
-    nothing: replays see the same input and give the same rows, so the batch
-    counts exactly once and no file is ever deleted.  ``partition_by`` adds
-    partition columns inside the batch folder (for pruning on read).
+    A batch is known by its query's id, which the checkpoint keeps, and its
+    number.  A replay after a crash finds the batch committed and writes
+    nothing, or ignores what the failed attempt left.  A query with a new
+    checkpoint has a new id, so its batches add to what earlier ones wrote.
     """
-    target = f"{path.rstrip('/')}/batch_id={int(batch_id)}"
-    if committed(df.sparkSession, target):
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    write_part(df, path, f"{query}-{int(batch_id)}", f"batch_id={int(batch_id)}", partition_by or ())
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stream job's output so far; empty (with ``schema``) before the first batch."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """What a stream job has committed so far; empty (with ``schema``) before the first batch."""
+    return read_parts(spark, path, schema)

@@ -113,11 +113,11 @@ def test_anomaly_scores_find_injected_block(spark):
 
     from fleetspark.operators import sensors
 
-    # Captures made up for the test: steady noise, and one block of one capture far off.
+    # Captures made up for the test: noise at levels far apart, and one block far off its capture.
     rng = np.random.default_rng(7)
     rows = []
     for c in range(24):
-        data = rng.normal(100, 5, size=(300, 2)).round().astype(np.int32)
+        data = rng.normal(20_000 * (c % 7), 5, size=(300, 2)).round().astype(np.int32)
         if c == 5:
             data[200:300, 1] += 400
         content = data.astype(">i4").tobytes()
