@@ -273,7 +273,7 @@ def channel_quantiles(captures: DataFrame, config: DataFrame, accuracy: int = 10
                     F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")))
 
 
-def block_anomaly_scores(blocks: DataFrame, accuracy: int = 10_000, threshold: float = 4.0) -> DataFrame:
+def block_anomaly_scores(blocks: DataFrame, accuracy: int = 10_000, threshold: float = 5.0) -> DataFrame:
     """Score downsampled blocks by how far they stray from their own capture.
 
     Captures run at levels of their own, so a block's deviation on a channel is
