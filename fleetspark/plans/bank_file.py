@@ -44,10 +44,9 @@ def read_customer_file(spark: SparkSession, path: str) -> DataFrame:
     return bank.parse_bank_lines(read_numbered_lines(spark, path))
 
 
-def typed_customers_job(lines: DataFrame, folder: str,
-                        loaded_at: datetime | str = DEFAULT_LOADED_AT) -> DataFrame:
+def typed_customers_job(lines: DataFrame, folder: str, load_id: str | None = None) -> DataFrame:
     """Set invalid data lines aside in ``<folder>/_rejected``; return the typed rows."""
-    set_aside(bank.bank_quarantine(lines), f"{folder}/_rejected")
+    set_aside(bank.bank_quarantine(lines), f"{folder}/_rejected", load_id)
     return bank.parse_bank_lines(lines)
 
 
@@ -83,12 +82,13 @@ FROM bank_customers GROUP BY job"""
 
 
 def load_bank_keyed_job(spark: SparkSession, lines: DataFrame, folder: str,
-                        loaded_at: datetime | str = DEFAULT_LOADED_AT) -> DataFrame:
+                        loaded_at: datetime | str = DEFAULT_LOADED_AT,
+                        load_id: str | None = None) -> DataFrame:
     """Append ``age`` and ``job`` cells under ``age-job-line_id`` keys; return the rows.
 
     Invalid lines are set aside in ``<folder>/_rejected``.
     """
-    set_aside(bank.bank_quarantine(lines), f"{folder}/_rejected")
+    set_aside(bank.bank_quarantine(lines), f"{folder}/_rejected", load_id)
     append_cells(to_cells(bank.keyed_customers(lines), "row_key", ["age", "job"], loaded_at),
                  f"{folder}/cells")
     return keyed.cells_to_wide(read_cells(spark, f"{folder}/cells"), ["age", "job"])

@@ -61,8 +61,8 @@ def test_typed_rows_set_invalid_lines_aside_once(spark, odd, scratch_dir):
     from fleetspark.sources.tables import read_table
 
     lines = read_table(spark, odd, "bank_lines")
-    typed = bf.typed_customers_job(lines, scratch_dir)
-    bf.typed_customers_job(lines, scratch_dir)
+    typed = bf.typed_customers_job(lines, scratch_dir, load_id="one")
+    bf.typed_customers_job(lines, scratch_dir, load_id="one")
     rejected = spark.read.parquet(f"{scratch_dir}/_rejected")
     assert rejected.count() == bank.bank_quarantine(lines).count() > 0
     assert typed.count() == bank.parse_bank_lines(lines).count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date, timedelta
 
+import pandas as pd
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -16,8 +17,9 @@ from tests.compare import assert_same_rows
 
 def _pandas_forecast(root: str, today: date, weeks: int = 4, horizon: int = 7) -> dict:
     df = pq.read_table(os.path.join(root, "fault_reports.parquet"),
-                       columns=["report_id", "fault_level2_name", "fault_report_time"]).to_pandas()
+                       columns=["report_id", "fault_level2_name", "fault_report_time", "received_at"]).to_pandas()
     df = df.dropna(subset=["fault_report_time"])
+    df = df[df["received_at"] < pd.Timestamp(today, tz="UTC") + pd.Timedelta(hours=12)]  # the default run time
     df["day"] = df["fault_report_time"].dt.tz_convert("UTC").dt.date
     start = today - timedelta(days=7 * weeks)
     df = df[(df["day"] >= start) & (df["day"] < today)].copy()
@@ -56,7 +58,7 @@ def test_forecast_tracks_held_out_week(spark, sf_mid):
     """Forecast the week from 2024-04-08 on earlier history and compare with that week."""
     got = fr.fault_volume_forecast(spark, sf_mid, as_of="2024-04-08T00:00:00").toPandas()
     df = pq.read_table(os.path.join(sf_mid, "fault_reports.parquet"),
-                       columns=["report_id", "fault_level2_name", "fault_report_time"]).to_pandas()
+                       columns=["report_id", "fault_level2_name", "fault_report_time", "received_at"]).to_pandas()
     df = df.dropna(subset=["fault_report_time"])
     df["day"] = df["fault_report_time"].dt.tz_convert("UTC").dt.date
     week = df[(df["day"] >= date(2024, 4, 8)) & (df["day"] < date(2024, 4, 15))]
