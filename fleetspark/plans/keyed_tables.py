@@ -37,6 +37,7 @@ QUERIES = (
     "search_axis_readings",
     "count_keyed_rows",
     "compact_cells",
+    "compact_then_scan",
     "cell_value_changes",
     "reverse_time_keys",
     "config_channels",
@@ -170,6 +171,25 @@ def compact_cells_job(spark: SparkSession, cells: DataFrame, target: str,
     return read_current(spark, target)
 
 
+def compact_then_scan(spark: SparkSession, root: str,
+                      retain_from: datetime | str = DEFAULT_RETAIN_FROM) -> DataFrame:
+    """Compact the device table, then scan the rewritten one: every current value survives.
+
+    One row per cell with its current version, the number of kept versions, and
+    whether its row passes the device search, whose row count is logged.
+    """
+    cells = compact_cells_job(spark, _device(spark, root), f"{run_folder(spark, 'compact_then_scan')}/cells", retain_from)
+    search = search_device_faults_job(cells)
+    search.count()
+    newest = F.max(F.struct("version_ts", "seq", "value")).alias("newest")
+    current = (cells.distinct().groupBy("row_key", "family", "qualifier")
+               .agg(newest, F.count(F.lit(1)).alias("versions")))
+    found = search.rows.select("row_key", F.lit(True).alias("found"))
+    return (current.join(found, "row_key", "left")
+            .select("row_key", "family", "qualifier", "newest.value", "newest.version_ts", "newest.seq", "versions",
+                    F.coalesce("found", F.lit(False)).alias("found")))
+
+
 def compact_cells(spark: SparkSession, root: str,
                   retain_from: datetime | str = DEFAULT_RETAIN_FROM) -> DataFrame:
     """Device table with old versions dropped, written to a new table."""
@@ -303,3 +323,15 @@ FROM (SELECT *, lag(value) OVER (PARTITION BY machine_tool, channel, qualifier
                    epoch_ms(9223372036854775807 - CAST(regexp_extract(row_key, '[^-]*$') AS BIGINT))
                      AS reading_time
             FROM {_latest('axis_cells')}))"""
+
+COMPACT_THEN_SCAN_SQL = """
+WITH v AS (SELECT DISTINCT row_key, family, qualifier, value, version_ts, seq FROM device_fault_cells),
+     r AS (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                                        ORDER BY version_ts DESC, seq DESC) AS n FROM v),
+     t AS (SELECT row_key, value FROM r WHERE n = 1 AND family = 'cf' AND qualifier = 'total')
+SELECT r.row_key, r.family, r.qualifier, max(r.value) FILTER (WHERE n = 1) AS value,
+       max(r.version_ts) AS version_ts, max(r.seq) FILTER (WHERE n = 1) AS seq,
+       count(*) FILTER (WHERE n = 1 OR r.version_ts >= TIMESTAMPTZ '2024-04-01 00:00:00+00') AS versions,
+       starts_with(r.row_key, 'HX19')
+         OR (starts_with(r.row_key, 'VM15') AND coalesce(any_value(t.value), '2') = '2') AS found
+FROM r LEFT JOIN t ON r.row_key = t.row_key GROUP BY r.row_key, r.family, r.qualifier"""

@@ -19,6 +19,7 @@ CASES = [
     (kt.search_axis_readings, kt.SEARCH_AXIS_READINGS_SQL),
     (kt.count_keyed_rows, kt.COUNT_KEYED_ROWS_SQL),
     (kt.compact_cells, kt.COMPACT_CELLS_SQL),
+    (kt.compact_then_scan, kt.COMPACT_THEN_SCAN_SQL),
     (kt.cell_value_changes, kt.CELL_VALUE_CHANGES_SQL),
     (kt.reverse_time_keys, kt.REVERSE_TIME_KEYS_SQL),
     (kt.config_channels, kt.CONFIG_CHANNELS_SQL),
