@@ -148,18 +148,12 @@ def rows_with_keys(cells: DataFrame, keys: DataFrame) -> DataFrame:
 def compact_cells(cells: DataFrame, retain_from: datetime | str) -> DataFrame:
     """Versions to keep: each cell's newest, plus every version from ``retain_from``.
 
-    The newest version per cell comes from a partial aggregate and is joined
-    back on the cell key; adaptive execution splits a hot cell's partition of
-    the large side, so no single task holds all of one cell's versions.
+    A version kept for both reasons, or delivered twice, is kept once.  The
+    newest versions come from a partial aggregate, so no task holds all of one
+    cell's versions.
     """
-    keep_from = F.lit(as_utc(retain_from))
-    versions = distinct_versions(cells)
-    newest = versions.groupBy(*CELL_KEY).agg(
-        F.max(F.struct("version_ts", "seq")).alias("_newest"))
-    joined = versions.join(newest, CELL_KEY, "inner")
-    is_newest = ((F.col("version_ts") == F.col("_newest.version_ts"))
-                 & (F.col("seq") == F.col("_newest.seq")))
-    return joined.filter(is_newest | (F.col("version_ts") >= keep_from)).select(*CELL_COLUMNS)
+    recent = cells.select(*CELL_COLUMNS).filter(F.col("version_ts") >= F.lit(as_utc(retain_from)))
+    return recent.unionByName(latest_cells(cells)).distinct()
 
 
 def lag_in_buckets(df: DataFrame, keys: Sequence[str], ts: str, tie: str, value: str,

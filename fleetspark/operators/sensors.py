@@ -96,14 +96,14 @@ def _distinct_good(captures: DataFrame, config: DataFrame) -> DataFrame:
     return distinct_captures(classify_captures(captures, config).filter(F.col("reason").isNull()))
 
 
-def _captures(batches: Iterator[pa.RecordBatch]):
+def _captures(batches: Iterator[pa.RecordBatch], more_tags: tuple[str, ...] = ()):
     """(tags, records x channels int32 matrix) for every capture in the batches.
 
     The file's bytes are read in place from the Arrow buffer; only the
     byte-order conversion copies them.
     """
     for batch in batches:
-        tags = batch.select(["path", "machine_tool", "biz_id", "config_id", "width"]).to_pylist()
+        tags = batch.select(["path", "machine_tool", "biz_id", "config_id", "width", *more_tags]).to_pylist()
         contents = batch.column("content")
         for i, tag in enumerate(tags):
             width = int(tag["width"])
@@ -316,3 +316,45 @@ def capture_quality(captures: DataFrame, config: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("length") == 0, F.lit(1))).alias("empty_files"),
                  F.count(F.when(F.col("path") != F.col("_first"), F.lit(1))).alias("resent_files"))
             .withColumn("bad_share", F.col("bad_files") / F.col("files")))
+
+
+ERROR_SCHEMA = ("path string, axis string, machine_tool string, biz_id string, samples bigint, "
+                "mean_error double, mean_abs_error double, max_abs_error bigint")
+
+
+def _following_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per capture and axis, commanded minus actual position over all records."""
+    for tag, matrix in _captures(batches, ("axes",)):
+        if len(matrix) == 0:
+            continue
+        for axis in tag["axes"]:
+            error = matrix[:, axis["command"]].astype(np.int64) - matrix[:, axis["position"]]
+            size = np.abs(error)
+            yield pa.RecordBatch.from_pydict({
+                "path": [tag["path"]], "axis": [axis["axis"]], "machine_tool": [tag["machine_tool"]],
+                "biz_id": [tag["biz_id"]], "samples": [len(error)],
+                "mean_error": [int(error.sum()) / len(error)],
+                "mean_abs_error": [int(size.sum()) / len(error)], "max_abs_error": [int(size.max())]})
+
+
+def measured_axes(config: DataFrame) -> DataFrame:
+    """``config_id, axes``: axes whose commanded and actual position a layout records."""
+    def positions(prefix: str, name: str) -> DataFrame:
+        return (layout_channels(config).filter(F.col("channel").startswith(prefix))
+                .select("config_id", F.substring("channel", len(prefix) + 1, 2**31 - 1).alias("axis"),
+                        F.col("idx").alias(name)))
+    both = positions("AXIS_CMD ", "command").join(positions("AXIS_POS ", "position"), ["config_id", "axis"])
+    return both.groupBy("config_id").agg(F.collect_list(F.struct("axis", "command", "position")).alias("axes"))
+
+
+def following_errors(captures: DataFrame, config: DataFrame) -> DataFrame:
+    """How far each axis strays from its commanded position, per capture file.
+
+    Every good file counts, resent ones too.  A file is reduced to one row per
+    axis in the task that reads it.
+    """
+    ship_package(captures.sparkSession)
+    good = classify_captures(captures, config).filter(F.col("reason").isNull())
+    return (good.join(broadcast_if_small(measured_axes(config)), "config_id")
+            .select("path", "machine_tool", "biz_id", "config_id", "width", "axes", "content")
+            .mapInArrow(_following_errors, ERROR_SCHEMA))
