@@ -5,8 +5,10 @@
 
 Commands:
 
-* ``query NAME --root DIR [--out PATH | --show N]`` - run a named batch query
-  over the tables in ``DIR`` (``list`` prints the names).
+* ``query NAME --root DIR [--set OPTION=VALUE ...] [--out PATH | --show N]`` -
+  run a named batch query over the tables in ``DIR`` (``list`` prints the names
+  with their options).  Values are JSON, or text where they are not:
+  ``--set as_of=2024-04-01 --set keys='["A#B"]'``.
 * ``daily-run --root DIR --out DIR [--as-of T] [--loaded-at T]`` - the daily
   fault report job: device table upserted, factory and service-result tables
   replaced, all from one ``as_of`` (now, unless given), which is also
@@ -15,8 +17,12 @@ Commands:
   keyed table (typed and unquoted, or every line as it stands, timed).
 * ``ingest-captures --path DIR --config TABLE --out DIR`` - capture files to
   the keyed sample table, bad files set aside.
+* ``watch-captures --path DIR --config TABLE --out DIR --checkpoint DIR`` and
+  ``watch-device-faults --path DIR --out DIR --checkpoint DIR`` - ingest Parquet
+  files of captures or tickets as they arrive in ``DIR``, until stopped.
 * ``kafka-word-counts | kafka-tokens | kafka-archive --brokers B --topics T
-  --out DIR --checkpoint DIR`` - stream jobs in 5-second batches until stopped.
+  --out DIR --checkpoint DIR [--max-offsets N]`` - stream jobs in 5-second
+  batches of at most N records until stopped.
 * ``socket-word-counts --host H --port P --out DIR --checkpoint DIR``.
 * ``remote-count --url URL --table T`` - count a table in a SQL database.
 """
@@ -24,6 +30,8 @@ Commands:
 from __future__ import annotations
 
 import argparse
+import inspect
+import json
 import sys
 from datetime import datetime, timezone
 
@@ -41,6 +49,18 @@ def _emit(df, args) -> None:
         df.show(getattr(args, "show", 20), truncate=False)
 
 
+def _options(settings: list[str]) -> dict:
+    """``name=value`` settings; a value that is no JSON is text."""
+    options = {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        try:
+            options[name] = json.loads(value)
+        except json.JSONDecodeError:
+            options[name] = value
+    return options
+
+
 def run(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fleetspark")
     parser.add_argument("--master", default=None, help="Spark master (default: from the launcher)")
@@ -50,6 +70,7 @@ def run(argv: list[str] | None = None) -> int:
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("--root")
+    q.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", dest="settings")
     q.add_argument("--out")
     q.add_argument("--show", type=int, default=20)
 
@@ -78,6 +99,15 @@ def run(argv: list[str] | None = None) -> int:
         k.add_argument("--out", required=True)
         k.add_argument("--checkpoint", required=True)
         k.add_argument("--preview", type=int, default=0)
+        k.add_argument("--max-offsets", type=int, default=10_000_000, help="most records per batch")
+
+    for name in ("watch-captures", "watch-device-faults"):
+        w = sub.add_parser(name)
+        w.add_argument("--path", required=True)
+        w.add_argument("--out", required=True)
+        w.add_argument("--checkpoint", required=True)
+        if name == "watch-captures":
+            w.add_argument("--config", required=True, help="Parquet table of channel names per layout")
 
     s = sub.add_parser("socket-word-counts")
     s.add_argument("--host", required=True)
@@ -96,9 +126,10 @@ def run(argv: list[str] | None = None) -> int:
         from fleetspark.plans.catalog import batch_queries
         queries = batch_queries()
         if args.name == "list":
-            print("\n".join(sorted(queries)))
+            for name in sorted(queries):
+                print(name, *list(inspect.signature(queries[name]).parameters)[2:])
             return 0
-        _emit(queries[args.name](_session(args), args.root), args)
+        _emit(queries[args.name](_session(args), args.root, **_options(args.settings)), args)
     elif args.command == "daily-run":
         from fleetspark.plans.publishing import fault_report_run_job
         as_of = args.as_of or datetime.now(timezone.utc)
@@ -123,11 +154,21 @@ def run(argv: list[str] | None = None) -> int:
         ingest_sensor_captures_job(spark, read_capture_files(spark, args.path),
                                    spark.read.parquet(args.config), args.out,
                                    args.loaded_at or datetime.now(timezone.utc))
+    elif args.command.startswith("watch-"):
+        from fleetspark.sources.streams import file_stream
+        from fleetspark.streaming.fault_upsert import DeviceFaultUpsert
+        from fleetspark.streaming.sensor_ingest import CaptureIngest
+        spark = _session(args)
+        stream = file_stream(spark, args.path, spark.read.parquet(args.path).schema)
+        job = (CaptureIngest(spark.read.parquet(args.config), args.out) if args.command == "watch-captures"
+               else DeviceFaultUpsert(spark, args.out))
+        job.start(stream, args.checkpoint)
+        spark.streams.awaitAnyTermination()
     elif args.command.startswith("kafka-"):
         from fleetspark.sources.streams import kafka_records
         from fleetspark.streaming import messages
         spark = _session(args)
-        stream = kafka_records(spark, args.brokers, args.topics)
+        stream = kafka_records(spark, args.brokers, args.topics, max_offsets_per_trigger=args.max_offsets)
         if args.command == "kafka-word-counts":
             query = messages.BatchWordCounts(args.out, args.preview).start(stream, args.checkpoint)
         elif args.command == "kafka-tokens":

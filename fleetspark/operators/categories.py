@@ -18,14 +18,15 @@ def phrases(text: Column | str, longest: int = PHRASE_UNITS) -> Column:
     """The distinct runs of 1 to ``longest`` neighbouring words of a text, in lower case.
 
     A Chinese character is a word of its own; punctuation and spaces only separate.
+    Each run is known by a 64-bit hash of its words, which is quicker to group than text.
     """
     words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"), F.lit(0))
 
     def runs(of: Column, length: int) -> Column:
         starts = F.sequence(F.lit(1), F.size(of) - (length - 1))
         return F.when(F.size(of) >= length,
-                      F.transform(starts, lambda i: F.array_join(F.slice(of, i, length), " "))
-                      ).otherwise(F.array().cast("array<string>"))
+                      F.transform(starts, lambda i: F.xxhash64(F.slice(of, i, length)))
+                      ).otherwise(F.array().cast("array<bigint>"))
     # Within a lambda the words are split once, not again for every run.
     found = F.transform(F.array(words), lambda of: F.concat(*[runs(of, n) for n in range(1, longest + 1)]))
     return F.array_distinct(F.flatten(found))
