@@ -42,11 +42,12 @@ def telling_phrases(reports: DataFrame) -> DataFrame:
     The weight compares the share of a category's reports that hold the phrase
     with its shares in all categories, so large categories have no advantage.
     """
+    # explode_outer: explode would first test each list for being empty, and so build it again.
     category = F.trim("fault_level2_name")
     learned = (_described(reports).filter(category != "")
                .select("report_id", category.alias("category"), "fault_desc").distinct())
     sizes = learned.groupBy("category").agg(F.count(F.lit(1)).alias("reports"))
-    held = (learned.select("category", F.explode(phrases("fault_desc")).alias("phrase"))
+    held = (learned.select("category", F.explode_outer(phrases("fault_desc")).alias("phrase"))
             .groupBy("phrase", "category").agg(F.count(F.lit(1)).alias("holding"))
             .join(sizes, "category")
             .withColumn("share", F.col("holding") / (F.col("reports") + EXTRA_REPORTS)))
@@ -71,7 +72,7 @@ def suggest_categories(reports: DataFrame) -> DataFrame:
     open_tickets = (_described(reports).filter(F.col("fault_level2_name").isNull())
                     .select("report_id", "fault_desc").distinct())
     # Only the number goes with each phrase: a long text would be copied thousands of times.
-    clearest = (open_tickets.select("report_id", F.explode(phrases("fault_desc")).alias("phrase"))
+    clearest = (open_tickets.select("report_id", F.explode_outer(phrases("fault_desc")).alias("phrase"))
                 .join(telling_phrases(reports), "phrase")
                 .groupBy("report_id")
                 .agg(F.max(F.struct("weight", "category")).getField("category").alias("suggested")))
