@@ -4,16 +4,18 @@ A text's terms are its pairs of neighbouring words.  The hash of each term
 votes on every bit of the fingerprint, with the term's length in characters as
 its weight: runs of short function words, which all texts share, say little.
 
-To find all fingerprints within a Hamming radius, the bits are cut into
-``radius + 2`` blocks.  Whatever differs in at most ``radius`` bits agrees on
-two whole blocks, so one table for each pair of blocks, keyed by their bits,
-holds every near fingerprint under an equal key.
+To find all fingerprints within a Hamming radius, the bits are cut into blocks.
+Whatever differs in at most ``radius`` bits differs in at most ``radius //
+blocks`` of them in one block or more.  Stored fingerprints are keyed by the bits
+of each block, and a query looks up its own bits and all within that many flips.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from itertools import combinations
+from collections.abc import Iterable
+from itertools import batched, combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ from fleetspark.llm.columns import free_names
 # A fingerprint is this many 64-bit whole numbers.
 LONGS = 2
 BITS = 64 * LONGS
+# Different texts that share four fifths of their five-word passages lie 4 to 20
+# bits apart, most unrelated ones more than 40.
+RADIUS = 20
+# Fewer blocks than this need too many flips, more hold too many fingerprints each.
+MIN_BLOCKS = 5
 # Two 32-bit vote counters lie in one whole number: bit j and bit j + 32.
 _COUNTERS = (1 << 32) + 1
 
@@ -86,26 +93,35 @@ def as_hex(fingerprint: Column) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(fingerprint[k]), 16, "0") for k in range(LONGS))))
 
 
-def _block_tables(fingerprint: Column, radius: int) -> Column:
-    """One key for each pair of blocks: the pair's number and the bits of both blocks."""
-    blocks, size = [], BITS / (radius + 2)
-    for b in range(radius + 2):
-        mask = sum(1 << i for i in range(round(b * size), round((b + 1) * size)))
-        parts = [(mask >> (64 * k)) & ((1 << 64) - 1) for k in range(LONGS)]
-        blocks.append([fingerprint[k].bitwiseAND(F.lit(p - (1 << 64) if p >> 63 else p))
-                       for k, p in enumerate(parts) if p])
-    return F.array(*(F.xxhash64(F.lit(i), *one, *two)
-                     for i, (one, two) in enumerate(combinations(blocks, 2))))
+def _probes(radius: int, flipped: bool) -> Column:
+    """The blocks of bits as masks, each with the bits to turn over: none, or up to ``radius // blocks``."""
+    count = max(MIN_BLOCKS, radius // 3 + 1)
+    edges = [round(b * BITS / count) for b in range(count + 1)]
+    rows = []
+    for low, high in pairwise(edges):
+        flips = [bits for n in range(radius // count + 1 if flipped else 1) for bits in combinations(range(low, high), n)]
+        rows += [{"mask": _longs(range(low, high)), "flip": _longs(bits)} for bits in flips]
+    return F.from_json(F.lit(json.dumps(rows)), "array<struct<mask: array<bigint>, flip: array<bigint>>>")
 
 
-def find_near(queries: DataFrame, stored: DataFrame, radius: int = 4) -> DataFrame:
+def _longs(bits: Iterable[int]) -> list[int]:
+    """The whole numbers of a fingerprint that has these bits set."""
+    value = sum(1 << b for b in bits)
+    return [int.from_bytes(part, "little", signed=True) for part in batched(value.to_bytes(BITS // 8, "little"), 8)]
+
+
+def find_near(queries: DataFrame, stored: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All stored fingerprints within ``radius`` bits of each query: (query, found, distance).
 
     Both inputs have one column ``fingerprint``, whose repeats count once.
+    The search is made for far fewer queries than stored fingerprints.
     """
-    keyed = [df.select(F.col("fingerprint").alias(name)).dropna().distinct()
-             .select(name, F.explode(_block_tables(F.col(name), radius)).alias("key"))
-             for df, name in ((queries, "query"), (stored, "found"))]
+    keyed = []
+    for df, name, flipped in ((queries, "query", True), (stored, "found", False)):
+        probed = (df.select(F.col("fingerprint").alias(name)).dropna().distinct()
+                  .select(name, F.inline(_probes(radius, flipped))))
+        bits = [F.col(name)[k].bitwiseAND(F.col("mask")[k]).bitwiseXOR(F.col("flip")[k]) for k in range(LONGS)]
+        keyed.append(probed.select(name, F.xxhash64(*(F.col("mask")[k] for k in range(LONGS)), *bits).alias("key")))
     apart = distance(F.col("query"), F.col("found"))
     return (keyed[0].join(keyed[1], "key").filter(apart <= radius)
             .select("query", "found", apart.alias("distance")).distinct())

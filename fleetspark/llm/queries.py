@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetspark.llm import spans
 from fleetspark.llm.bpe import Bpe, decode, encode, ids_digest
 from fleetspark.llm.chat import format_chats, read_chats
-from fleetspark.llm.fingerprints import as_hex, find_near, fingerprints, likeness
+from fleetspark.llm.fingerprints import RADIUS, as_hex, find_near, fingerprints, likeness
 from fleetspark.llm.line_templates import drop_repeated_lines
 from fleetspark.llm.near_duplicates import near_duplicates
 from fleetspark.llm.packing import cut_into_pieces, pack
@@ -60,7 +60,7 @@ def compare_edits(edits: DataFrame) -> DataFrame:
     following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
     amounts = own.groupBy("fingerprint").count()
     asked = own.filter("doc_id % 50 = 0")
-    near = (find_near(asked.select("fingerprint"), own.select("fingerprint"))
+    near = (find_near(asked.select("fingerprint"), own.select("fingerprint"), radius=RADIUS)
             .join(amounts.withColumnRenamed("fingerprint", "found"), "found")
             .groupBy(F.col("query").alias("fingerprint")).agg((F.sum("count") - 1).alias("near_documents")))
     counted = asked.join(near, "fingerprint").select("doc_id", "near_documents")

@@ -72,6 +72,22 @@ def test_fingerprint_search_finds_all_within_the_radius(spark):
                    if (a ^ b).bit_count() <= 4}
 
 
+def test_fingerprint_search_finds_copies_with_scattered_edits(spark):
+    rng = random.Random(3)
+    words = [f"word{i}" for i in range(900)]
+    base = rng.choices(words, k=400)
+    texts = [" ".join(base)]
+    for _ in range(20):
+        copy = list(base)
+        for at in rng.sample(range(400), 8):
+            copy[at] = rng.choice(words)
+        texts.append(" ".join(copy))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, " ".join(rng.choices(words, k=400))])], "id int, text string")
+    prints = fingerprints.fingerprints(df).localCheckpoint()
+    found = fingerprints.find_near(prints.filter("id = 0").select("fingerprint"), prints.select("fingerprint"))
+    assert found.join(prints, F.col("found") == F.col("fingerprint")).select("id").distinct().count() == len(texts)
+
+
 def test_fingerprints_follow_the_text(spark):
     rng = random.Random(9)
     long_text = " ".join(str(rng.random()) for _ in range(300))
