@@ -1,72 +1,105 @@
-"""Line de-duplication over a tree of line templates, in DataFrame operations alone.
-
-As in log parsing, a line goes down a tree of fixed depth: by its number of
-tokens, then by its leading tokens, with tokens that hold a digit read as a
-variable field.  The rest of the line is compared in a few runs of tokens.
-Lines of one leaf that agree on all runs but one share a template in which
-that run is a variable field.  A template met in several documents stays in
-the first of them and is dropped from the others.
+"""Line de-duplication by line templates, in DataFrame operations alone.
+
+As in log parsing, tokens that hold a digit are variable fields, and lines that
+agree in all other tokens share a template.  In longer lines any token may vary:
+passages of a few tokens, picked by their hash, lead from a line to the first
+line that holds them too, and the line belongs to that one's template if it
+holds most of its tokens in the same short runs.  Words may so be changed, added
+or left out, and a line may be a part of a longer one.  A template met in
+several documents stays in the first of them and is dropped from the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm.columns import free_names
 from fleetspark.session import checkpoint_root
 
-LEADING_TOKENS = 2
-# Runs that the tokens after the leading ones are compared in.
-RUNS = 8
 # Shorter lines repeat by chance.
 MIN_TOKENS = 3
-# The least share of a template's tokens that are the same in all its lines.
+# In shorter lines one other word makes another statement.
+OPEN_FROM = 12
+# The least share of a line's tokens that its template's first line has too.
 CONSTANT_SHARE = 0.75
+# Tokens of a passage that leads to similar lines, and of a run that counts as the same.
+PASSAGE, RUN = 5, 3
 
 
 def _parsed(df: DataFrame, id_col: str, text: str) -> DataFrame:
-    """One row for each line: its leaf in the tree and the hashes of its runs of tokens."""
+    """One row for each line, with its tokens and the hash of its text."""
     line = F.col("line")
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", "<*>")).otherwise(line)
-    tokens, size = F.col("tokens"), F.col("size")
-    rest = F.greatest(size - LEADING_TOKENS, F.lit(0))
-    bounds = [F.floor(rest * i / RUNS).cast("int") for i in range(RUNS + 1)]
-    runs = [F.slice(tokens, LEADING_TOKENS + 1 + bounds[i], bounds[i + 1] - bounds[i]) for i in range(RUNS)]
-    return (df.select(F.col(id_col).alias("id"), F.posexplode(F.split(text, "\n")).alias("position", "line"))
-            .select("id", "position", F.array_remove(F.split(masked, r"\s+"), "").alias("tokens"))
-            .select("id", "position", "tokens", F.size("tokens").alias("size"))
-            .filter((size >= MIN_TOKENS) & F.col("id").isNotNull())
-            .select("id", "position", "size", F.xxhash64(size, F.slice(tokens, 1, LEADING_TOKENS)).alias("leaf"),
-                    F.array(*map(F.hash, runs)).alias("runs")))
-
-
-def _templates() -> Column:
-    """The templates a line can belong to: its own tokens, and with each run left open."""
-    size, rest = F.col("size"), F.greatest(F.col("size") - LEADING_TOKENS, F.lit(0))
-    runs = [F.col("runs")[i] for i in range(RUNS)]
-    found = [F.xxhash64("leaf", *runs)]
-    for i in range(RUNS):
-        open_tokens = F.floor(rest * (i + 1) / RUNS) - F.floor(rest * i / RUNS)
-        found.append(F.when((open_tokens > 0) & (size - open_tokens >= size * CONSTANT_SHARE),
-                            F.xxhash64("leaf", F.lit(i), *runs[:i], *runs[i + 1:])))
-    return F.array_compact(F.array(*found))
-
-
-def _recurring(rows: DataFrame, key: str) -> DataFrame:
-    """The keys met in two documents or more, with the first of them."""
-    return (rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
-            .filter("first < last").select(key, "first"))
+    return (df.filter(F.col(id_col).isNotNull())
+            .select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text"),
+                    F.posexplode(F.split(text, "\n")).alias("position", "line"))
+            .select("id", "text", "position", F.array_remove(F.split(masked, r"\s+"), "").alias("tokens"))
+            .filter(F.size("tokens") >= MIN_TOKENS)
+            .withColumn("template", F.xxhash64("tokens")))
+
+
+def _passages(long_lines: DataFrame) -> DataFrame:
+    """(passage, id, template): all passages of the shorter lines, fewer of the longer ones."""
+    size, hashes = F.size("hashes"), F.col("hashes")
+    one_in = F.when(size < 24, 1).when(size < 48, 4).otherwise(8)
+    return (long_lines.select("id", "template", "hashes", F.posexplode("hashes").alias("at", "token"))
+            .filter(F.col("at") <= size - PASSAGE)
+            .select("id", "template", one_in.alias("one_in"),
+                    F.xxhash64("token", *(F.get(hashes, F.col("at") + i) for i in range(1, PASSAGE))).alias("passage"))
+            .filter(F.col("passage").bitwiseAND(F.col("one_in") - 1) == 0).select("passage", "id", "template"))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _shared(own: Column, other: Column) -> Column:
+    """The number of tokens of ``own`` in runs that ``other`` has too."""
+    def runs(line: Column) -> Column:
+        return F.transform(F.slice(line, 1, F.size(line) - RUN + 1),
+                           lambda t, i: F.hash(t, *(F.get(line, i + k) for k in range(1, RUN))))
+
+    def count(same: Column) -> Column:
+        return F.size(F.filter(own, lambda t, i: F.exists(
+            F.array(*(F.get(same, i - k) for k in range(RUN))), lambda s: F.coalesce(s, F.lit(False)))))
+
+    return _with(runs(own), lambda mine: _with(
+        F.array_intersect(mine, runs(other)), lambda common: _with(
+            F.transform(mine, lambda run: F.array_contains(common, run)), count)))
+
+
+def _similar(lines: DataFrame) -> DataFrame:
+    """(template, first): templates of long lines and the first document with a line much like them."""
+    long_lines = (lines.filter(F.size("tokens") >= OPEN_FROM)
+                  .select("id", "template", F.transform("tokens", lambda t: F.hash(t)).alias("hashes")))
+    passages = _passages(long_lines)
+    firsts = (passages.groupBy("passage").agg(F.min(F.struct("id", "template")).alias("first"), F.max("id").alias("last"))
+              .filter("first.id < last").select("passage", "first"))
+    pairs = (passages.join(firsts, "passage").filter("id > first.id and template <> first.template")
+             .select("template", F.col("first.template").alias("like"), F.col("first.id").alias("first"))
+             .distinct().checkpoint())
+    asked = pairs.select(F.explode(F.array("template", "like")).alias("template")).distinct()
+    known = (long_lines.select("template", "hashes").join(asked, "template", "left_semi")
+             .dropDuplicates(["template"]).checkpoint())
+    both = (pairs.join(known.withColumnRenamed("hashes", "own"), "template")
+            .join(known.select(F.col("template").alias("like"), F.col("hashes").alias("other")), "like"))
+    return (both.filter(_shared(F.col("own"), F.col("other")) >= F.size("own") * CONSTANT_SHARE)
+            .groupBy("template").agg(F.min("first").alias("first")))
 
 
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, position) of every line whose template a document with a smaller id has."""
     checkpoint_root(df.sparkSession)
-    lines = _parsed(df, id_col, text).checkpoint()
-    shared = lines.join(_recurring(lines, "leaf").select("leaf"), "leaf", "left_semi")
-    templates = shared.select("id", "position", F.explode(_templates()).alias("template"))
-    return (templates.join(_recurring(templates, "template"), "template")
-            .filter("id > first").select("id", "position").distinct())
+    parsed = _parsed(df, id_col, text)
+    lines = parsed.drop("tokens").checkpoint()
+    equal = (lines.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+             .filter("first < last").select("template", "first"))
+    firsts = equal.union(_similar(parsed)).groupBy("template").agg(F.min("first").alias("first"))
+    return lines.join(firsts, "template").filter("id > first").select("id", "position").distinct()
 
 
 def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -79,8 +112,8 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text
     A text may end up empty.
     """
     whose, gone, parts = free_names(df, "line_owner", "line_positions", "line_texts")
-    repeats = (repeated_lines(df, id_col, text).groupBy("id").agg(F.collect_list("position").alias(gone))
-               .withColumnRenamed("id", whose))
+    repeats = (repeated_lines(df, id_col, text).groupBy(F.col("id").alias(whose))
+               .agg(F.collect_list("position").alias(gone)))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(gone)),
                        lambda i: F.get(F.col(parts), i))
     joined = df.join(repeats, F.col(id_col) == F.col(whose), "left")

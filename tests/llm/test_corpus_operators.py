@@ -113,6 +113,25 @@ def test_recurring_lines_stay_in_their_first_document_only(spark):
     assert line_templates.drop_repeated_lines(df.limit(0)).count() == 0
 
 
+def _dropped(spark, texts):
+    df = spark.createDataFrame(texts, "doc_id bigint, text string")
+    return {(r.doc_id, r.text) for r in line_templates.drop_repeated_lines(df).filter("dropped_lines > 0").collect()}
+
+
+def test_long_lines_repeat_with_edits_and_as_parts_of_others(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(120)]
+    base = words[:60]
+    edited = [*base[:10], "other", *base[11:40], "changed", *base[41:]]
+    longer = [*base[:30], "added", *base[30:]]
+    within = [*base, *words[60:]]
+    texts = [(1, " ".join(base)), (2, " ".join(edited)), (3, " ".join(longer)), (4, " ".join(base[5:58])), (5, " ".join(within))]
+    assert _dropped(spark, texts) == {(2, ""), (3, ""), (4, "")}
+
+
+def test_short_lines_that_differ_in_a_word_stay(spark):
+    assert _dropped(spark, [(1, "The man said nothing"), (2, "The man said yes"), (3, "The man said nothing")]) == {(3, "")}
+
+
 def test_top_k_equals_brute_force_with_ties(spark, monkeypatch):
     from fleetspark.llm import top_k as module
     monkeypatch.setattr(module, "SHARD_ROWS", 90)
