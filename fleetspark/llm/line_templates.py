@@ -92,14 +92,17 @@ def _similar(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, position) of every line whose template a document with a smaller id has."""
+    """(id, text, position) of every line whose template a document with a smaller id has.
+
+    ``text`` is the hash of the text that the line stands in.
+    """
     checkpoint_root(df.sparkSession)
     parsed = _parsed(df, id_col, text)
     lines = parsed.drop("tokens").checkpoint()
     equal = (lines.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last"))
              .filter("first < last").select("template", "first"))
     firsts = equal.union(_similar(parsed)).groupBy("template").agg(F.min("first").alias("first"))
-    return lines.join(firsts, "template").filter("id > first").select("id", "position").distinct()
+    return lines.join(firsts, "template").filter("id > first").select("id", "text", "position").distinct()
 
 
 def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -111,13 +114,13 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text
     count as one document; rows without an id and NULL texts stay as they are.
     A text may end up empty.
     """
-    whose, gone, parts = free_names(df, "line_owner", "line_positions", "line_texts")
-    repeats = (repeated_lines(df, id_col, text).groupBy(F.col("id").alias(whose))
+    whose, where, gone, parts = free_names(df, "line_owner", "line_text", "line_positions", "line_texts")
+    repeats = (repeated_lines(df, id_col, text).groupBy(F.col("id").alias(whose), F.col("text").alias(where))
                .agg(F.collect_list("position").alias(gone)))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(gone)),
                        lambda i: F.get(F.col(parts), i))
-    joined = df.join(repeats, F.col(id_col) == F.col(whose), "left")
+    joined = df.join(repeats, (F.col(id_col) == F.col(whose)) & (F.xxhash64(text) == F.col(where)), "left")
     return (joined.withColumn(parts, F.when(F.col(gone).isNotNull(), F.split(text, "\n")))
             .withColumns({text: F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(left, "\n")),
                           out: F.coalesce(F.size(gone), F.lit(0))})
-            .drop(whose, gone, parts))
+            .drop(whose, where, gone, parts))
