@@ -27,12 +27,18 @@ OPEN_FROM = 12
 CONSTANT_SHARE = 0.75
 # Tokens of a passage that leads to similar lines, and of a run that counts as the same.
 PASSAGE, RUN = 5, 3
+# Scripts that put no spaces between words: each character is a token.
+# Thai and Lao, Burmese, Khmer, Japanese kana, and Chinese characters.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def _parsed(df: DataFrame, id_col: str, text: str) -> DataFrame:
     """One row for each line, with its tokens and the hash of its text."""
     line = F.col("line")
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", "<*>")).otherwise(line)
+    # Only characters of several bytes are worth the slow search.
+    spaced = F.when((F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED),
+                    F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(spaced, r"\S*[0-9]\S*", "<*>")).otherwise(spaced)
     return (df.filter(F.col(id_col).isNotNull())
             .select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text"),
                     F.posexplode(F.split(text, "\n")).alias("position", "line"))

@@ -132,6 +132,10 @@ def test_short_lines_that_differ_in_a_word_stay(spark):
     assert _dropped(spark, [(1, "The man said nothing"), (2, "The man said yes"), (3, "The man said nothing")]) == {(3, "")}
 
 
+def test_lines_without_spaces_repeat_too(spark):
+    assert _dropped(spark, [(1, "今日は良い天気です"), (2, "今日は良い天気です\n明日は雨が降ります")]) == {(2, "明日は雨が降ります")}
+
+
 def test_texts_under_one_id_lose_only_their_own_lines(spark):
     assert _dropped(spark, [(1, "a line that repeats"), (2, "a line that repeats"), (2, "a line of its own")]) == {(2, "")}
 
