@@ -137,7 +137,7 @@ def test_lines_without_spaces_repeat_too(spark):
 
 
 def test_texts_under_one_id_lose_only_their_own_lines(spark):
-    assert _dropped(spark, [(1, "a line that repeats"), (2, "a line that repeats"), (2, "a line of its own")]) == {(2, "")}
+    assert _dropped(spark, [(1, "a line that repeats"), (2, "a line that repeats"), (2, "a line of its own\nand one more")]) == {(2, "")}
 
 
 def test_top_k_equals_brute_force_with_ties(spark, monkeypatch):
