@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm import spans
 from fleetspark.llm.bpe import Bpe, decode, encode, ids_digest
+from fleetspark.llm.centroids import cluster_vectors
 from fleetspark.llm.chat import format_chats, read_chats
 from fleetspark.llm.fingerprints import RADIUS, as_hex, find_near, fingerprints, likeness
+from fleetspark.llm.hard_negatives import mine_hard_negatives
 from fleetspark.llm.line_templates import drop_repeated_lines
 from fleetspark.llm.near_duplicates import near_duplicates
 from fleetspark.llm.packing import cut_into_pieces, pack
@@ -20,6 +22,7 @@ from fleetspark.llm.quality import MAX_TRAINING_DOCUMENTS, LineCrf, fit_quality,
 from fleetspark.llm.secret_scan import BASE_KINDS as SECRET_KINDS
 from fleetspark.llm.secret_scan import find_secrets
 from fleetspark.llm.top_k import top_k
+from fleetspark.llm.url_filter import Rule, filter_urls, look_up
 from fleetspark.session import checkpoint_root
 from fleetspark.sources.tables import read_table
 
@@ -29,6 +32,13 @@ GOOD_FROM = 0.3
 SEQUENCE_TOKENS = 2048
 # Embedding components are searched as whole 64ths.
 VECTOR_STEPS = 64
+CLUSTER_STEPS, CLUSTER_COMPONENTS = 1024, 64
+NEGATIVE_STEPS = 256
+# Parts of the web that are always or never taken.
+URL_RULES = (Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("example.org", "/en/1", "block"),
+             Rule("com", "/fr/", "allow"), Rule("com", "/de/", "block"))
+# Characters that HTML writes as entities; the ampersand comes last.
+ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "'", "&#39;": "'", "&amp;": "&"}
 
 
 def vocabulary(folder: str | None = None) -> Bpe:
@@ -151,3 +161,54 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *(spans.count("spans", kind).alias(f"n_{kind}") for kind in SECRET_KINDS),
                         F.sha2(spans.listed("spans", SECRET_KINDS), 256).alias("base_sha256"),
                         spans.listed("spans").alias("spans"))
+
+
+def whole_vectors(table: DataFrame, steps: int) -> DataFrame:
+    """Replace ``embedding`` by ``vector``, its components in whole ``steps`` to the unit.
+
+    Rows whose embedding is NULL or holds a NULL or non-finite component are left out.
+    """
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return (table.filter(F.col("embedding").isNotNull() & finite)
+            .withColumn("vector", F.transform("embedding", lambda x: F.floor(x.cast("double") * steps))).drop("embedding"))
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding after ten rounds with eight centroids."""
+    vectors = whole_vectors(read_table(spark, root, "embeddings"), CLUSTER_STEPS)
+    return cluster_vectors(vectors.filter(F.size("vector") == CLUSTER_COMPONENTS), count=8, rounds=10, seed=3)
+
+
+def hard_negatives(labelled: DataFrame) -> DataFrame:
+    """Hard negatives for every 50th of the labelled embeddings (vec_id, embedding, label)."""
+    return mine_hard_negatives(whole_vectors(labelled, NEGATIVE_STEPS), "vec_id % 50 = 0", positives=5, negatives=3,
+                               least=50, most=95)
+
+
+def article_text(html: Column) -> Column:
+    """The text of a page's article without its headline, mark-up and white space."""
+    article = F.regexp_extract(html, r"(?s)<article>(.*)</article>", 1)
+    text = F.regexp_replace(F.regexp_replace(article, r"(?s)<h1>.*?</h1>", ""), r"<[^>]*>|\s+", "")
+    for entity, letter in ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(letter))
+    return text
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """(url, good) of the pages whose article is a labelled document.
+
+    Good ones are labelled so in quality and not toxic.  Of copies with several
+    labels the worst counts.
+    """
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    labels = read_table(spark, root, "labels").select("doc_id", good.alias("good"))
+    texts = read_table(spark, root, "documents").select("doc_id", F.md5(F.regexp_replace("text", r"\s+", "")).alias("digest"))
+    known = texts.join(labels, "doc_id").groupBy("digest").agg(F.min("good").alias("good"))
+    pages = read_table(spark, root, "pages").select("url", F.md5(article_text(F.col("html"))).alias("digest"))
+    return look_up(pages, known, "digest").filter("good is not null").select("url", "good")
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to take each page's URL, by the rules or else by the reputation of its host."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    return filter_urls(pages, judged_pages(spark, root), URL_RULES).drop("url")
