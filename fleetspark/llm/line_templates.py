@@ -1,18 +1,19 @@
-"""Line de-duplication by line templates, in DataFrame operations alone.
-
-As in log parsing, tokens that hold a digit are variable fields, and lines that
-agree in all other tokens share a template.  In longer lines any token may vary:
-passages of a few tokens, picked by their hash, lead from a line to the first
-line that holds them too, and the line belongs to that one's template if it
-holds most of its tokens in the same short runs.  Words may so be changed, added
-or left out, and a line may be a part of a longer one.  A template met in
-several documents stays in the first of them and is dropped from the others.
+"""Line de-duplication by a tree of line templates, in DataFrame operations alone.
+
+As in log parsing, tokens that hold a digit are variable fields.  A short line's
+template is all of its other tokens.  A long line is cut into segments after
+words with certain last letters, so that a changed, added or missing word
+changes one segment only.  Each segment descends a tree of fixed depth: first by
+its number of tokens, then by its leading ones; what follows them may vary.  The
+leaf is the segment's template.  A long line repeats when most of its tokens lie
+in segments whose templates an earlier document has.  Lines of few segments also
+have four templates of their own, each of which leaves another quarter of the
+line open.  Repeated lines stay in the first document and are dropped from the
+others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,92 +24,121 @@ from fleetspark.session import checkpoint_root
 MIN_TOKENS = 3
 # In shorter lines one other word makes another statement.
 OPEN_FROM = 12
-# The least share of a line's tokens that its template's first line has too.
-CONSTANT_SHARE = 0.75
-# Tokens of a passage that leads to similar lines, and of a run that counts as the same.
-PASSAGE, RUN = 5, 3
+# Shorter lines may have one quarter of their own.
+SEGMENTS_ONLY_FROM = 30
+# Where segments end: after one word in six to ten in European languages, and after
+# common characters of Chinese and Japanese.
+SEGMENT_ENDS = "[dlryDLRY][.,;:!?]* "
+UNSPACED_SEGMENT_ENDS = "[的了是のはを、。] "
+# Shorter segments are in many texts and say nothing.
+MIN_SEGMENT = 4
+# Leading tokens by which the tree tells segments apart.
+DEPTH = 8
+# The least share of a line's tokens, those in short segments aside, that repeat.
+REPEATED_SHARE = 0.6
+# The low bits of a template hold the number of tokens that it stands for, up to this.
+_COUNT_BITS = 63
+# A key that more than this part of all rows share is looked up without a shuffle.
+_COMMON = 1000
 # Scripts that put no spaces between words: each character is a token.
 # Thai and Lao, Burmese, Khmer, Japanese kana, and Chinese characters.
-UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}]"
 
 
-def _parsed(df: DataFrame, id_col: str, text: str) -> DataFrame:
-    """One row for each line, with its tokens and the hash of its text."""
-    line = F.col("line")
-    # Only characters of several bytes are worth the slow search.
-    spaced = F.when((F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED),
-                    F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(spaced, r"\S*[0-9]\S*", "<*>")).otherwise(spaced)
-    return (df.filter(F.col(id_col).isNotNull())
-            .select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text"),
-                    F.posexplode(F.split(text, "\n")).alias("position", "line"))
-            .select("id", "text", "position", F.array_remove(F.split(masked, r"\s+"), "").alias("tokens"))
-            .filter(F.size("tokens") >= MIN_TOKENS)
-            .withColumn("template", F.xxhash64("tokens")))
+def _masked(line: Column) -> Column:
+    """The line with a mark for each token that holds a digit, and single spaces between tokens."""
+    unspaced = _is_unspaced(line)
+    spaced = F.when(unspaced, F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
+    blanks = unspaced | line.contains("  ") | line.contains("\t") | line.contains("\r")
+    single = F.when(blanks, F.regexp_replace(spaced, r"\s+", " ")).otherwise(spaced)
+    return F.trim(F.when(line.rlike("[0-9]"), F.regexp_replace(single, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>")).otherwise(single))
+
+
+def _is_unspaced(line: Column) -> Column:
+    # Only lines with many characters of three bytes are worth the slow search.
+    return (F.octet_length(line) > F.length(line) * 1.3) & line.rlike(UNSPACED)
+
+
+def _template(tokens: Column, *values: Column) -> Column:
+    """A hash of ``values`` that ends with the number of tokens the template stands for."""
+    return F.xxhash64(*values).bitwiseAND(~_COUNT_BITS).bitwiseOR(F.least(tokens, F.lit(_COUNT_BITS)).cast("bigint"))
 
 
-def _passages(long_lines: DataFrame) -> DataFrame:
-    """(passage, id, template): all passages of the shorter lines, fewer of the longer ones."""
-    size, hashes = F.size("hashes"), F.col("hashes")
-    one_in = F.when(size < 24, 1).when(size < 48, 4).otherwise(8)
-    return (long_lines.select("id", "template", "hashes", F.posexplode("hashes").alias("at", "token"))
-            .filter(F.col("at") <= size - PASSAGE)
-            .select("id", "template", one_in.alias("one_in"),
-                    F.xxhash64("token", *(F.get(hashes, F.col("at") + i) for i in range(1, PASSAGE))).alias("passage"))
-            .filter(F.col("passage").bitwiseAND(F.col("one_in") - 1) == 0).select("passage", "id", "template"))
+def segment_templates(line: Column) -> Column:
+    """The leaf of the tree that each segment of a line descends to."""
+    segments = F.when(_is_unspaced(line), F.split(line, UNSPACED_SEGMENT_ENDS)).otherwise(F.split(line, SEGMENT_ENDS))
+    tokens = F.filter(F.transform(segments, lambda s: F.split(s, " ")), lambda t: F.size(t) >= MIN_SEGMENT)
+    return F.array_distinct(F.transform(tokens, lambda t: _template(F.size(t), F.size(t), F.slice(t, 1, DEPTH))))
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def open_templates(line: Column) -> Column:
+    """Templates of a whole line: its tokens but for the first, second, third or last quarter."""
+    tokens = F.split(line, " ")
+    size = F.size(tokens)
+    bounds = [F.floor(size * i / 4).cast("int") for i in range(5)]
+    return F.array(*(_template(size, size, F.lit(i), F.slice(tokens, F.lit(1), bounds[i]),
+                               F.slice(tokens, bounds[i + 1] + 1, size)) for i in range(4)))
 
 
-def _shared(own: Column, other: Column) -> Column:
-    """The number of tokens of ``own`` in runs that ``other`` has too."""
-    def runs(line: Column) -> Column:
-        return F.transform(F.slice(line, 1, F.size(line) - RUN + 1),
-                           lambda t, i: F.hash(t, *(F.get(line, i + k) for k in range(1, RUN))))
+def _tokens_of(templates: str) -> Column:
+    """The number of tokens that all of a line's segments stand for."""
+    return F.aggregate(templates, F.lit(0).cast("bigint"), lambda n, s: n + s.bitwiseAND(_COUNT_BITS))
 
-    def count(same: Column) -> Column:
-        return F.size(F.filter(own, lambda t, i: F.exists(
-            F.array(*(F.get(same, i - k) for k in range(RUN))), lambda s: F.coalesce(s, F.lit(False)))))
 
-    return _with(runs(own), lambda mine: _with(
-        F.array_intersect(mine, runs(other)), lambda common: _with(
-            F.transform(mine, lambda run: F.array_contains(common, run)), count)))
+def _parsed(df: DataFrame, id_col: str, text: str) -> DataFrame:
+    """One row for each line: whose it is, its place, its number of tokens and itself."""
+    return (df.filter(F.col(id_col).isNotNull())
+            .select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text"),
+                    F.posexplode(F.split(text, "\n")).alias("position", "line"))
+            .withColumn("line", _masked(F.col("line"))).withColumn("template", F.xxhash64("line")))
+
+
+def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join with a table of one row for each key, which many rows may share.
+
+    ``number`` in the table says how many rows have the key.  The few keys that
+    a large part of all rows have are broadcast, so no task gets them all.
+    """
+    total = table.agg(F.sum("number")).first()[0] or 0
+    is_common = F.col("number") * _COMMON > total
+    common, others = F.broadcast(table.filter(is_common).drop("number")), table.filter(~is_common).drop("number")
+    spread = rows.join(F.broadcast(common.select(key)), key, "left_anti").join(others, key)
+    return rows.join(common, key).unionByName(spread)
 
 
 def _similar(lines: DataFrame) -> DataFrame:
-    """(template, first): templates of long lines and the first document with a line much like them."""
-    long_lines = (lines.filter(F.size("tokens") >= OPEN_FROM)
-                  .select("id", "template", F.transform("tokens", lambda t: F.hash(t)).alias("hashes")))
-    passages = _passages(long_lines)
-    firsts = (passages.groupBy("passage").agg(F.min(F.struct("id", "template")).alias("first"), F.max("id").alias("last"))
-              .filter("first.id < last").select("passage", "first"))
-    pairs = (passages.join(firsts, "passage").filter("id > first.id and template <> first.template")
-             .select("template", F.col("first.template").alias("like"), F.col("first.id").alias("first"))
-             .distinct().checkpoint())
-    asked = pairs.select(F.explode(F.array("template", "like")).alias("template")).distinct()
-    known = (long_lines.select("template", "hashes").join(asked, "template", "left_semi")
-             .dropDuplicates(["template"]).checkpoint())
-    both = (pairs.join(known.withColumnRenamed("hashes", "own"), "template")
-            .join(known.select(F.col("template").alias("like"), F.col("hashes").alias("other")), "like"))
-    return (both.filter(_shared(F.col("own"), F.col("other")) >= F.size("own") * CONSTANT_SHARE)
-            .groupBy("template").agg(F.min("first").alias("first")))
+    """(template, before): long lines most of whose tokens earlier documents have, and the first such document."""
+    parts = (lines.filter("size(segments) > 0 or size(open) > 0")
+             .select("template", "first", (_tokens_of("segments") * REPEATED_SHARE).alias("enough"),
+                     F.explode(F.concat("segments", "open")).alias("part")))
+    known = (parts.groupBy("part").agg(F.min("first").alias("before"), F.max("first").alias("latest"),
+                                       F.count("*").alias("number"))
+             .filter("before < latest").drop("latest").checkpoint())
+    repeated = F.sum(F.col("part").bitwiseAND(_COUNT_BITS))
+    return (_look_up(parts, known, "part").filter("first > before")
+            .groupBy("template").agg(repeated.alias("repeated"), F.min("before").alias("before"), F.min("enough").alias("enough"))
+            .filter("repeated >= enough").select("template", "before"))
 
 
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, text, position) of every line whose template a document with a smaller id has.
+    """(id, text, position) of every line that a document with a smaller id has too.
 
     ``text`` is the hash of the text that the line stands in.
     """
     checkpoint_root(df.sparkSession)
     parsed = _parsed(df, id_col, text)
-    lines = parsed.drop("tokens").checkpoint()
-    equal = (lines.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-             .filter("first < last").select("template", "first"))
-    firsts = equal.union(_similar(parsed)).groupBy("template").agg(F.min("first").alias("first"))
-    return lines.join(firsts, "template").filter("id > first").select("id", "text", "position").distinct()
+    size, line, none = F.size(F.split("line", " ")), F.col("line"), F.array().cast("array<bigint>")
+    lines = (parsed.withColumn("size", size).filter(F.col("size") >= MIN_TOKENS)
+             .select("id", "template", F.when(F.col("size") >= OPEN_FROM, segment_templates(line)).otherwise(none).alias("segments"),
+                     F.when(F.col("size").between(OPEN_FROM, SEGMENTS_ONLY_FROM - 1), open_templates(line)).otherwise(none).alias("open"))
+             .groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("number"),
+                                      F.any_value("segments").alias("segments"), F.any_value("open").alias("open"))
+             .checkpoint())
+    kept = (lines.drop("segments", "open").join(_similar(lines), "template", "left")
+            .select("template", F.coalesce("before", "first").alias("kept_in"), "last", "number")
+            .filter("kept_in < last").drop("last").checkpoint())
+    return (_look_up(parsed.drop("line"), kept, "template").filter("id > kept_in")
+            .select("id", "text", "position").distinct())
 
 
 def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -118,7 +148,7 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text
     Other lines keep their order and wording.  Lines repeated within one
     document stay, as do lines under three tokens.  Rows that repeat an id
     count as one document; rows without an id and NULL texts stay as they are.
-    A text may end up empty.
+    A text may end up empty.  A column already named ``out`` is replaced.
     """
     whose, where, gone, parts = free_names(df, "line_owner", "line_text", "line_positions", "line_texts")
     repeats = (repeated_lines(df, id_col, text).groupBy(F.col("id").alias(whose), F.col("text").alias(where))
