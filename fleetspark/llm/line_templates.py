@@ -38,8 +38,8 @@ DEPTH = 8
 REPEATED_SHARE = 0.6
 # The low bits of a template hold the number of tokens that it stands for, up to this.
 _COUNT_BITS = 63
-# A key that more than this part of all rows share is looked up without a shuffle.
-_COMMON = 1000
+# Keys that more than one in so many rows have are dealt out to several tasks.
+_COMMON, _COPIES = 1000, 64
 # Scripts that put no spaces between words: each character is a token.
 # Thai and Lao, Burmese, Khmer, Japanese kana, and Chinese characters.
 UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}]"
@@ -96,28 +96,26 @@ def _parsed(df: DataFrame, id_col: str, text: str) -> DataFrame:
 def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Join with a table of one row for each key, which many rows may share.
 
-    ``number`` in the table says how many rows have the key.  The few keys that
-    a large part of all rows have are broadcast, so no task gets them all.
+    ``number`` in the table says how many rows have the key.  There are at most
+    a thousand common keys; their rows are dealt out to several tasks.
     """
     total = table.agg(F.sum("number")).first()[0] or 0
     is_common = F.col("number") * _COMMON > total
-    common, others = F.broadcast(table.filter(is_common).drop("number")), table.filter(~is_common).drop("number")
-    spread = rows.join(F.broadcast(common.select(key)), key, "left_anti").join(others, key)
-    return rows.join(common, key).unionByName(spread)
+    copies = F.when(is_common, F.sequence(F.lit(0), F.lit(_COPIES - 1))).otherwise(F.array(F.lit(0)))
+    common = table.filter(is_common).select(key, F.lit(_COPIES).alias("copies"))
+    dealt = (rows.join(F.broadcast(common), key, "left")
+             .withColumn("copy", F.pmod(F.monotonically_increasing_id(), F.coalesce("copies", F.lit(1))).cast("int")))
+    return (dealt.drop("copies").join(table.withColumn("copy", F.explode(copies)).drop("number"), [key, "copy"])
+            .drop("copy"))
 
 
-def _similar(lines: DataFrame) -> DataFrame:
-    """(template, before): long lines most of whose tokens earlier documents have, and the first such document."""
-    parts = (lines.filter("size(segments) > 0 or size(open) > 0")
-             .select("template", "first", (_tokens_of("segments") * REPEATED_SHARE).alias("enough"),
-                     F.explode(F.concat("segments", "open")).alias("part")))
-    known = (parts.groupBy("part").agg(F.min("first").alias("before"), F.max("first").alias("latest"),
-                                       F.count("*").alias("number"))
-             .filter("before < latest").drop("latest").checkpoint())
-    repeated = F.sum(F.col("part").bitwiseAND(_COUNT_BITS))
-    return (_look_up(parts, known, "part").filter("first > before")
-            .groupBy("template").agg(repeated.alias("repeated"), F.min("before").alias("before"), F.min("enough").alias("enough"))
-            .filter("repeated >= enough").select("template", "before"))
+def _found_before(lines: DataFrame) -> DataFrame:
+    """(template, repeated, before): tokens of long lines that earlier documents have, and the first such document."""
+    parts = lines.select("template", "first", F.explode(F.concat("segments", "open")).alias("part"))
+    known = (parts.groupBy("part").agg(F.min("first").alias("before"), F.count("*").alias("number"))
+             .filter("number > 1").checkpoint())
+    return (_look_up(parts, known, "part").filter("first > before").groupBy("template")
+            .agg(F.sum(F.col("part").bitwiseAND(_COUNT_BITS)).alias("repeated"), F.min("before").alias("before")))
 
 
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -134,8 +132,9 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text: str = "text") ->
              .groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("number"),
                                       F.any_value("segments").alias("segments"), F.any_value("open").alias("open"))
              .checkpoint())
-    kept = (lines.drop("segments", "open").join(_similar(lines), "template", "left")
-            .select("template", F.coalesce("before", "first").alias("kept_in"), "last", "number")
+    similar = F.col("repeated") >= _tokens_of("segments") * REPEATED_SHARE
+    kept = (lines.join(_found_before(lines), "template", "left")
+            .select("template", F.when(similar, F.col("before")).otherwise(F.col("first")).alias("kept_in"), "last", "number")
             .filter("kept_in < last").drop("last").checkpoint())
     return (_look_up(parsed.drop("line"), kept, "template").filter("id > kept_in")
             .select("id", "text", "position").distinct())
