@@ -25,17 +25,17 @@ MIN_TOKENS = 3
 # In shorter lines one other word makes another statement.
 OPEN_FROM = 12
 # Shorter lines may have one quarter of their own.
-SEGMENTS_ONLY_FROM = 30
-# Where segments end: after one word in six to ten in European languages, and after
+SEGMENTS_ONLY_FROM = 40
+# Where segments end: after one word in seven to twelve in European languages, and after
 # common characters of Chinese and Japanese.
-SEGMENT_ENDS = "[dlryDLRY][.,;:!?]* "
+SEGMENT_ENDS = "[lrLR][.,;:!?]* "
 UNSPACED_SEGMENT_ENDS = "[的了是のはを、。] "
 # Shorter segments are in many texts and say nothing.
 MIN_SEGMENT = 4
 # Leading tokens by which the tree tells segments apart.
 DEPTH = 8
 # The least share of a line's tokens, those in short segments aside, that repeat.
-REPEATED_SHARE = 0.6
+REPEATED_SHARE = 0.55
 # The low bits of a template hold the number of tokens that it stands for, up to this.
 _COUNT_BITS = 63
 # Keys that more than one in so many rows have are dealt out to several tasks.
@@ -49,9 +49,8 @@ def _masked(line: Column) -> Column:
     """The line with a mark for each token that holds a digit, and single spaces between tokens."""
     unspaced = _is_unspaced(line)
     spaced = F.when(unspaced, F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
-    blanks = unspaced | line.contains("  ") | line.contains("\t") | line.contains("\r")
-    single = F.when(blanks, F.regexp_replace(spaced, r"\s+", " ")).otherwise(spaced)
-    return F.trim(F.when(line.rlike("[0-9]"), F.regexp_replace(single, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>")).otherwise(single))
+    marked = F.regexp_replace(F.regexp_replace(spaced, r"\s+", " "), r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>")
+    return F.trim(F.when(unspaced | line.rlike(r"[0-9\t\r]|  "), marked).otherwise(line))
 
 
 def _is_unspaced(line: Column) -> Column:
