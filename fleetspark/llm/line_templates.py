@@ -14,6 +14,8 @@ others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,10 @@ MIN_TOKENS = 3
 OPEN_FROM = 12
 # Shorter lines may have one quarter of their own.
 SEGMENTS_ONLY_FROM = 40
-# Where segments end: after one word in seven to twelve in European languages, and after
-# common characters of Chinese and Japanese.
+# Where segments end: after one word in seven to twelve in European languages.
 SEGMENT_ENDS = "[lrLR][.,;:!?]* "
-UNSPACED_SEGMENT_ENDS = "[的了是のはを、。] "
+# Common characters of Chinese and Japanese after which segments end as well.
+UNSPACED_ENDS = "的了是のはを、。"
 # Shorter segments are in many texts and say nothing.
 MIN_SEGMENT = 4
 # Leading tokens by which the tree tells segments apart.
@@ -46,16 +48,21 @@ UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}]"
 
 
 def _masked(line: Column) -> Column:
-    """The line with a mark for each token that holds a digit, and single spaces between tokens."""
-    unspaced = _is_unspaced(line)
-    spaced = F.when(unspaced, F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
-    marked = F.regexp_replace(F.regexp_replace(spaced, r"\s+", " "), r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>")
-    return F.trim(F.when(unspaced | line.rlike(r"[0-9\t\r]|  "), marked).otherwise(line))
-
+    """The line with a mark for each token that holds a digit, and single spaces between tokens.
 
-def _is_unspaced(line: Column) -> Column:
+    Characters of scripts without spaces become tokens; some get an l, which ends a segment.
+    """
     # Only lines with many characters of three bytes are worth the slow search.
-    return (F.octet_length(line) > F.length(line) * 1.3) & line.rlike(UNSPACED)
+    unspaced = (F.octet_length(line) > F.length(line) * 1.3) & line.rlike(UNSPACED)
+    letters = F.regexp_replace(F.regexp_replace(line, f"({UNSPACED})", " $1 "), f"([{UNSPACED_ENDS}])", " $1l ")
+    single = F.regexp_replace(F.when(unspaced, letters).otherwise(line), r"\s+", " ")
+    marked = F.regexp_replace(single, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", "<*>")
+    return F.trim(F.when(unspaced | line.rlike(r"[0-9\t\r]") | line.contains("  "), marked).otherwise(line))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _template(tokens: Column, *values: Column) -> Column:
@@ -65,18 +72,20 @@ def _template(tokens: Column, *values: Column) -> Column:
 
 def segment_templates(line: Column) -> Column:
     """The leaf of the tree that each segment of a line descends to."""
-    segments = F.when(_is_unspaced(line), F.split(line, UNSPACED_SEGMENT_ENDS)).otherwise(F.split(line, SEGMENT_ENDS))
-    tokens = F.filter(F.transform(segments, lambda s: F.split(s, " ")), lambda t: F.size(t) >= MIN_SEGMENT)
-    return F.array_distinct(F.transform(tokens, lambda t: _template(F.size(t), F.size(t), F.slice(t, 1, DEPTH))))
+    segments = F.transform(F.split(line, SEGMENT_ENDS), lambda s: F.split(s, " "))
+    return F.array_distinct(F.transform(F.filter(segments, lambda t: F.size(t) >= MIN_SEGMENT),
+                                        lambda t: _template(F.size(t), F.size(t), F.slice(t, 1, DEPTH))))
 
 
 def open_templates(line: Column) -> Column:
     """Templates of a whole line: its tokens but for the first, second, third or last quarter."""
-    tokens = F.split(line, " ")
-    size = F.size(tokens)
-    bounds = [F.floor(size * i / 4).cast("int") for i in range(5)]
-    return F.array(*(_template(size, size, F.lit(i), F.slice(tokens, F.lit(1), bounds[i]),
-                               F.slice(tokens, bounds[i + 1] + 1, size)) for i in range(4)))
+    def templates(tokens: Column) -> Column:
+        size = F.size(tokens)
+        bounds = [F.floor(size * i / 4).cast("int") for i in range(5)]
+        return F.array(*(_template(size, size, F.lit(i), F.slice(tokens, F.lit(1), bounds[i]),
+                                   F.slice(tokens, bounds[i + 1] + 1, size)) for i in range(4)))
+
+    return _with(F.split(line, " "), templates)
 
 
 def _tokens_of(templates: str) -> Column:
