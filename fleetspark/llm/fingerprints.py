@@ -123,5 +123,6 @@ def find_near(queries: DataFrame, stored: DataFrame, radius: int = RADIUS) -> Da
         bits = [F.col(name)[k].bitwiseAND(F.col("mask")[k]).bitwiseXOR(F.col("flip")[k]) for k in range(LONGS)]
         keyed.append(probed.select(name, F.xxhash64(*(F.col("mask")[k] for k in range(LONGS)), *bits).alias("key")))
     apart = distance(F.col("query"), F.col("found"))
-    return (keyed[0].join(keyed[1], "key").filter(apart <= radius)
+    # The planner does not see how many probes a query makes, so it must not broadcast them.
+    return (keyed[0].hint("merge").join(keyed[1], "key").filter(apart <= radius)
             .select("query", "found", apart.alias("distance")).distinct())
