@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,7 +105,7 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     if not _DIGIT.search(text):
         return
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             yield "ip", *m.span()
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):
@@ -171,7 +172,8 @@ def mask_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
         names = ("kind", "start", "end")
-        return pa.array([t and masked(t, [dict(zip(names, s)) for s in find_spans(t)])
-                         for t in texts.to_pylist()], pa.string())
+        found = [masked(t, [dict(zip(names, s)) for s in find_spans(t)])
+                 for part in text_slices(texts) for t in part.to_pylist()]
+        return pc.if_else(pc.is_null(texts), None, pa.array(found, pa.string()))
 
     return df.withColumn(text, clean(F.col(text)))
