@@ -32,7 +32,7 @@ WORDS = regex.compile(
 _UNSAFE_SPACE = re.compile(r" (?:\s|$)")
 _SAFE_SPACE = re.compile(r" (?=\S)")
 _NO_PAIR = np.iinfo(np.int64).max
-# Words a worker remembers before it starts afresh.
+# Words, and parts of texts, that a worker remembers before it starts afresh.
 CACHED_WORDS = 400_000
 
 
@@ -53,14 +53,46 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-class _Words(dict):
-    """Numbers words in the order in which they are first looked up."""
+class _Numbers(dict):
+    """Numbers keys in the order in which they are first looked up, and lists the ``new`` ones."""
 
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
+    def __init__(self) -> None:
+        self.new: list = []
+
+    def __missing__(self, key: object) -> int:
+        self[key] = number = len(self)
+        self.new.append(key)
         return number
 
 
+class _Lists:
+    """Numbered lists of ids in one array that grows in large steps."""
+
+    def __init__(self) -> None:
+        self._ids, self._ends, self._count = np.zeros(1 << 16, np.int32), np.zeros(1 << 14, np.int64), 0
+
+    def extend(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        start, count = self._ends[self._count], self._count + len(sizes)
+        if start + len(ids) > len(self._ids):
+            self._ids = np.resize(self._ids, 2 * (start + len(ids)))
+        if count >= len(self._ends):
+            self._ends = np.resize(self._ends, 2 * count + 1)
+        self._ids[start:start + len(ids)] = ids
+        self._ends[self._count + 1:count + 1] = start + np.cumsum(sizes)
+        self._count = count
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these lists, one after the other, and how many each has."""
+        starts = self._ends[numbers]
+        lengths = self._ends[numbers + 1] - starts
+        return self._ids[_ranges(starts, lengths)], lengths
+
+
+def _bounds(lengths: np.ndarray, counts: Sequence[int]) -> np.ndarray:
+    """Where groups of ``counts`` neighbouring lists begin and end."""
+    return np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+
+
 class Bpe:
     """A byte-level BPE vocabulary, small enough to be sent to every worker."""
 
@@ -95,14 +127,15 @@ class Bpe:
         return cls(tokens, [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs], special)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("_words", "_ids", "_ends")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("_words", "_parts", "_of_word", "_of_part")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._ids, self._ends = _Words(), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self._words, self._of_word = _Numbers(), _Lists()
+        self._parts, self._of_part = _Numbers(), _Lists()
 
     def _rank(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The merge rank of the pairs that start at ``at``, by binary search."""
@@ -150,34 +183,36 @@ class Bpe:
             rank[last] = _NO_PAIR
         return out[np.sort(np.concatenate([np.zeros(0, np.int64), *done]))], sizes
 
-    def _learn(self, parts: Sequence[str | tuple[str]]) -> None:
-        """Encode parts met for the first time.
+    def _learn(self) -> None:
+        """Encode the parts met for the first time, by words that many parts share.
 
         A part follows a space that is not written out; one that begins a text
         has a space in front instead.  A special token is a tuple.
         """
         words, counts = [], []
-        for part in parts:
-            if isinstance(part, str) and part.isalpha():  # most parts are one word
+        for part in self._parts.new:
+            if isinstance(part, tuple):
+                words.append(part)
+                counts.append(1)
+            elif part.isalpha():  # most parts are one word
                 words.append(" " + part)
                 counts.append(1)
-                continue
-            own = () if isinstance(part, tuple) else \
-                WORDS.findall(part[1:] if part[:1] == " " else " " + part)
-            words += own
-            counts.append(len(own))
-        special = [i for i, part in enumerate(parts) if isinstance(part, tuple)]
-        ids, sizes = self.merge([w.encode("utf-8", "replace") for w in words])
-        word_ends = np.concatenate([[0], np.cumsum(sizes)])
-        ends = word_ends[np.concatenate([[0], np.cumsum(counts)])]
-        if special:
-            pieces = [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
-            for i in special:
-                pieces[i] = np.array([self.special[parts[i][0]]], np.int32)
-            ids = np.concatenate(pieces)
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
-        self._ids = np.concatenate([self._ids, ids])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + ends[1:]])
+            else:
+                own = WORDS.findall(part[1:] if part[:1] == " " else " " + part)
+                words += own
+                counts.append(len(own))
+        self._parts.new.clear()
+        numbers = np.fromiter(map(self._words.__getitem__, words), np.int64, len(words))
+        new = self._words.new
+        plain = [b"" if isinstance(w, tuple) else w.encode("utf-8", "replace") for w in new]
+        ids, sizes = self.merge(plain)
+        if special := [i for i, w in enumerate(new) if isinstance(w, tuple)]:
+            ids = np.insert(ids, np.cumsum(sizes)[special], [self.special[new[i][0]] for i in special])
+            sizes[special] = 1
+        new.clear()
+        self._of_word.extend(ids, sizes)
+        ids, lengths = self._of_word.take(numbers)
+        self._of_part.extend(ids, np.diff(_bounds(lengths, counts)))
 
     def encode(self, texts: Sequence[str], special: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one int32 array, and the bounds of each text in it.
@@ -187,7 +222,9 @@ class Bpe:
         """
         if len(self._words) > CACHED_WORDS:
             self._forget()
-        known, parts, counts = len(self._words), [], []
+        if len(self._parts) > CACHED_WORDS:  # they are put together anew from the words
+            self._parts, self._of_part = _Numbers(), _Lists()
+        parts, counts = [], []
         marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) \
             if special and self.special else None
         for text in texts:
@@ -199,13 +236,11 @@ class Bpe:
                 start = mark.end()
             self._cut(text[start:] if start else text, parts)
             counts.append(len(parts) - before)
-        at = np.fromiter(map(self._words.__getitem__, parts), np.int64, len(parts))
-        if len(self._words) > known:
-            self._learn(list(self._words)[known:])
-        lengths = self._ends[at + 1] - self._ends[at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        return (self._ids[_ranges(self._ends[at], lengths)],
-                ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])])
+        at = np.fromiter(map(self._parts.__getitem__, parts), np.int64, len(parts))
+        if self._parts.new:
+            self._learn()
+        ids, lengths = self._of_part.take(at)
+        return ids, _bounds(lengths, counts)
 
     @staticmethod
     def _cut(text: str, parts: list[str]) -> None:
