@@ -93,15 +93,18 @@ def as_hex(fingerprint: Column) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(fingerprint[k]), 16, "0") for k in range(LONGS))))
 
 
-def _probes(radius: int, flipped: bool) -> Column:
-    """The blocks of bits as masks, each with the bits to turn over: none, or up to ``radius // blocks``."""
+def _blocks(radius: int) -> list[range]:
+    """The blocks of bits that fingerprints are looked up by."""
     count = max(MIN_BLOCKS, radius // 3 + 1)
     edges = [round(b * BITS / count) for b in range(count + 1)]
-    rows = []
-    for low, high in pairwise(edges):
-        flips = [bits for n in range(radius // count + 1 if flipped else 1) for bits in combinations(range(low, high), n)]
-        rows += [{"mask": _longs(range(low, high)), "flip": _longs(bits)} for bits in flips]
-    return F.from_json(F.lit(json.dumps(rows)), "array<struct<mask: array<bigint>, flip: array<bigint>>>")
+    return [range(low, high) for low, high in pairwise(edges)]
+
+
+def _probes(blocks: list[range], flips: int) -> Column:
+    """Every block as a mask, each with the bits to turn over: none, or up to ``flips``."""
+    rows = [{"block": b, "mask": _longs(block), "flip": _longs(bits)} for b, block in enumerate(blocks)
+            for n in range(flips + 1) for bits in combinations(block, n)]
+    return F.from_json(F.lit(json.dumps(rows)), "array<struct<block: int, mask: array<bigint>, flip: array<bigint>>>")
 
 
 def _longs(bits: Iterable[int]) -> list[int]:
@@ -116,13 +119,20 @@ def find_near(queries: DataFrame, stored: DataFrame, radius: int = RADIUS) -> Da
     Both inputs have one column ``fingerprint``, whose repeats count once.
     The search is made for far fewer queries than stored fingerprints.
     """
+    blocks = _blocks(radius)
+    flips = radius // len(blocks)
     keyed = []
-    for df, name, flipped in ((queries, "query", True), (stored, "found", False)):
+    for df, name, turned in ((queries, "query", flips), (stored, "found", 0)):
         probed = (df.select(F.col("fingerprint").alias(name)).dropna().distinct()
-                  .select(name, F.inline(_probes(radius, flipped))))
+                  .select(name, F.inline(_probes(blocks, turned))))
         bits = [F.col(name)[k].bitwiseAND(F.col("mask")[k]).bitwiseXOR(F.col("flip")[k]) for k in range(LONGS)]
-        keyed.append(probed.select(name, F.xxhash64(*(F.col("mask")[k] for k in range(LONGS)), *bits).alias("key")))
-    apart = distance(F.col("query"), F.col("found"))
+        keyed.append(probed.select(name, "block", F.xxhash64("block", *bits).alias("key")))
+    query, found = F.col("query"), F.col("found")
+    apart = distance(query, found)
+    # Of the blocks that lead to a fingerprint, the first one counts.
+    leading = F.coalesce(*(F.when(sum(F.bit_count(query[k].bitwiseXOR(found[k]).bitwiseAND(F.lit(mask)))
+                                      for k, mask in enumerate(_longs(block)) if mask) <= flips, b)
+                           for b, block in enumerate(blocks)))
     # The planner does not see how many probes a query makes, so it must not broadcast them.
-    return (keyed[0].hint("merge").join(keyed[1], "key").filter(apart <= radius)
-            .select("query", "found", apart.alias("distance")).distinct())
+    return (keyed[0].hint("merge").join(keyed[1], ["block", "key"]).filter((apart <= radius) & (leading == F.col("block")))
+            .select("query", "found", apart.alias("distance")))

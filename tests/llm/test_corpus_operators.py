@@ -57,19 +57,21 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates.drop_near_duplicates(df.limit(0)).count() == 0
 
 
-def test_fingerprint_search_finds_all_within_the_radius(spark):
+@pytest.mark.parametrize("radius", [4, 20])
+def test_fingerprint_search_finds_all_within_the_radius(spark, radius):
     rng = random.Random(8)
     base = rng.getrandbits(128)
-    values = {base} | {base ^ sum(1 << b for b in rng.sample(range(128), k)) for k in range(9) for _ in range(12)} \
+    values = {base} | {base ^ sum(1 << b for b in rng.sample(range(128), k)) for k in range(2 * radius) for _ in range(4)} \
         | {rng.getrandbits(128) for _ in range(50)}
 
     def longs(v):
         return [x - (1 << 64) if x >> 63 else x for x in (v & (1 << 64) - 1, v >> 64)]
 
     df = spark.createDataFrame([(longs(v),) for v in values] * 2 + [(None,)], "fingerprint array<bigint>")
-    got = {(tuple(r["query"]), tuple(r.found), r.distance) for r in fingerprints.find_near(df, df, radius=4).collect()}
-    assert got == {(tuple(longs(a)), tuple(longs(b)), (a ^ b).bit_count()) for a in values for b in values
-                   if (a ^ b).bit_count() <= 4}
+    found = [(tuple(r["query"]), tuple(r.found), r.distance) for r in fingerprints.find_near(df, df, radius=radius).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == {(tuple(longs(a)), tuple(longs(b)), (a ^ b).bit_count()) for a in values for b in values
+                   if (a ^ b).bit_count() <= radius}
 
 
 def test_fingerprint_search_finds_copies_with_scattered_edits(spark):
@@ -83,7 +85,7 @@ def test_fingerprint_search_finds_copies_with_scattered_edits(spark):
             copy[at] = rng.choice(words)
         texts.append(" ".join(copy))
     df = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, " ".join(rng.choices(words, k=400))])], "id int, text string")
-    prints = fingerprints.fingerprints(df).localCheckpoint()
+    prints = fingerprints.fingerprints(df).checkpoint()
     found = fingerprints.find_near(prints.filter("id = 0").select("fingerprint"), prints.select("fingerprint"))
     assert found.join(prints, F.col("found") == F.col("fingerprint")).select("id").distinct().count() == len(texts)
 
