@@ -1,12 +1,20 @@
-"""Suggesting a fault category from the words of a ticket's description."""
+"""Suggesting a fault category from the words of a ticket's description.
+
+What tells a category is a phrase, short or long, that many of its reports hold
+and few others do.  All pairs of neighbours in such a phrase are then frequent in
+the category too, so longer phrases are only made where such pairs follow each
+other.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.session import checkpoint_root
+
 # Longest phrase looked at, in words or single Chinese characters.
-PHRASE_UNITS = 4
+PHRASE_UNITS = 12
 # Reports that every category is taken to have besides its own, so that a few
 # reports of a rare category prove little.
 EXTRA_REPORTS = 20
@@ -14,44 +22,48 @@ EXTRA_REPORTS = 20
 RARE_SHARE = 0.05
 
 
-def phrases(text: Column | str, longest: int = PHRASE_UNITS) -> Column:
-    """The distinct runs of 1 to ``longest`` neighbouring words of a text, in lower case.
+def words(text: Column | str) -> Column:
+    """The words of a text in lower case, each by its hash as ``word`` and with the next one's as ``pair``.
 
     A Chinese character is a word of its own; punctuation and spaces only separate.
-    Each run is known by a 64-bit hash of its words, which is quicker to group than text.
     """
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"), F.lit(0))
+    found = F.regexp_extract_all(F.lower(text), F.lit(r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"), F.lit(0))
+    # Within a lambda the words are found once, not again for every pair.
+    paired = F.transform(F.array(found), lambda all_: F.transform(all_, lambda word, i: F.struct(
+        F.xxhash64(word).alias("word"), F.xxhash64(word, F.get(all_, i + 1)).alias("pair"))))
+    return F.get(paired, F.lit(0))
 
-    def runs(of: Column, length: int) -> Column:
-        starts = F.sequence(F.lit(1), F.size(of) - (length - 1))
-        return F.when(F.size(of) >= length,
-                      F.transform(starts, lambda i: F.xxhash64(F.slice(of, i, length)))
-                      ).otherwise(F.array().cast("array<bigint>"))
-    # Within a lambda the words are split once, not again for every run.
-    found = F.transform(F.array(words), lambda of: F.concat(*[runs(of, n) for n in range(1, longest + 1)]))
-    return F.array_distinct(F.flatten(found))
 
+def phrases(pairs: str, longest: int = PHRASE_UNITS) -> Column:
+    """The distinct phrases of 2 to ``longest`` words that a text's remaining pairs (at, pair) make without a gap."""
+    def run(start: Column, length: int) -> Column:
+        part = F.slice(pairs, start, length)
+        whole = F.get(part, F.lit(length - 1))["at"] - F.get(part, F.lit(0))["at"] == length - 1
+        return F.when(whole, F.xxhash64(part["pair"]))
 
-def _described(reports: DataFrame) -> DataFrame:
-    return reports.filter(F.col("fault_desc").rlike(r"(?U)\S"))
+    runs = F.transform(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.array(*(run(i, n) for n in range(1, longest))))
+    return F.array_distinct(F.array_compact(F.flatten(runs)))
 
 
-def telling_phrases(reports: DataFrame) -> DataFrame:
-    """``phrase, category, weight``: the category each phrase speaks for, and how clearly.
+def _shares(found: DataFrame, known: DataFrame) -> DataFrame:
+    """``phrase, category, share``: the part of each category's reports that hold a phrase.
 
-    The weight compares the share of a category's reports that hold the phrase
-    with its shares in all categories, so large categories have no advantage.
+    ``found`` has (text, phrase) without repeats, ``known`` how many reports of a category have a text.
     """
-    category = F.trim("fault_level2_name")
-    learned = (_described(reports).filter(category != "")
-               .select("report_id", category.alias("category"), "fault_desc").distinct())
-    sizes = learned.groupBy("category").agg(F.count(F.lit(1)).alias("reports"))
-    held = (learned.select("category", F.explode(phrases("fault_desc")).alias("phrase"))
-            .groupBy("phrase", "category").agg(F.count(F.lit(1)).alias("holding"))
+    sizes = known.groupBy("category").agg(F.sum("alike").alias("reports"))
+    return (found.join(known, "text").groupBy("phrase", "category").agg(F.sum("alike").alias("holding"))
             .join(sizes, "category")
-            .withColumn("share", F.col("holding") / (F.col("reports") + EXTRA_REPORTS)))
+            .select("phrase", "category", (F.col("holding") / (F.col("reports") + EXTRA_REPORTS)).alias("share")))
+
+
+def telling_phrases(shares: DataFrame) -> DataFrame:
+    """``phrase, category, weight``: the category each phrase speaks for, and how clearly.
+
+    The weight compares the phrase's share in one category with its shares in
+    all of them, so large categories have no advantage.
+    """
     best = F.max(F.struct("share", "category"))
-    return (held.groupBy("phrase")
+    return (shares.groupBy("phrase")
             .agg(best.alias("best"), F.sum(F.round("share", 9).cast("decimal(20,9)")).alias("all"))
             .select("phrase", "best.category",
                     (F.col("best.share") / (F.col("all").cast("double") + RARE_SHARE)).alias("weight")))
@@ -64,17 +76,28 @@ def suggest_categories(reports: DataFrame) -> DataFrame:
     category with the most reports is taken.  Equal descriptions get equal
     suggestions.  Without tickets to learn from there are no rows.
     """
-    category = F.trim("fault_level2_name")
-    commonest = (_described(reports).filter(category != "").groupBy(category.alias("category"))
-                 .agg(F.count(F.lit(1)).alias("reports"))
+    checkpoint_root(reports.sparkSession)
+    described = (reports.filter(F.col("fault_desc").rlike(r"(?U)\S"))
+                 .select("report_id", "fault_desc", F.md5("fault_desc").alias("text"),
+                         F.trim("fault_level2_name").alias("category")))
+    known = described.filter("category <> ''").groupBy("text", "category").agg(F.countDistinct("report_id").alias("alike"))
+    # Most descriptions recur; each is taken apart once.  They are few bytes but much work,
+    # which adaptive execution would give to one task.
+    tasks = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    apart = (described.filter("category is null or category <> ''").dropDuplicates(["text"]).repartition(tasks, "text")
+             .select("text", F.posexplode(words("fault_desc")).alias("at", "unit")).select("text", "at", "unit.*").checkpoint())
+    frequent = (_shares(apart.select("text", F.col("pair").alias("phrase")).distinct(), known)
+                .filter(F.col("share") >= RARE_SHARE).select(F.col("phrase").alias("pair")).distinct())
+    left = (apart.join(frequent, "pair", "left_semi").groupBy("text")
+            .agg(F.sort_array(F.collect_list(F.struct("at", "pair"))).alias("pairs")).repartition(tasks, "text"))
+    found = (left.select("text", F.explode(phrases("pairs")).alias("phrase"))
+             .union(apart.select("text", "word").distinct()).checkpoint())
+    waiting = described.filter("category is null").select("report_id", "text").distinct()
+    clearest = (found.join(waiting.select("text").distinct(), "text", "left_semi")
+                .join(telling_phrases(_shares(found, known)), "phrase")
+                .groupBy("text").agg(F.max(F.struct("weight", "category"))["category"].alias("suggested")))
+    commonest = (known.groupBy("category").agg(F.sum("alike").alias("reports"))
                  .orderBy(F.desc("reports"), "category").limit(1).select("category"))
-    open_tickets = (_described(reports).filter(F.col("fault_level2_name").isNull())
-                    .select("report_id", "fault_desc").distinct())
-    # Only the number goes with each phrase: a long text would be copied thousands of times.
-    clearest = (open_tickets.select("report_id", F.explode(phrases("fault_desc")).alias("phrase"))
-                .join(telling_phrases(reports), "phrase")
-                .groupBy("report_id")
-                .agg(F.max(F.struct("weight", "category")).getField("category").alias("suggested")))
-    return (open_tickets.select("report_id").join(clearest, "report_id", "left")
+    return (waiting.join(clearest, "text", "left")
             .select("report_id", F.coalesce("suggested", commonest.scalar()).alias("suggested"))
             .filter(F.col("suggested").isNotNull()))

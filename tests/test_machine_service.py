@@ -87,6 +87,18 @@ def test_risk_is_near_the_outcome_and_ignores_what_came_later(spark, sf_mid):
         == {(r.mt_sn, r.risk) for r in rows}
 
 
+def test_long_phrases_that_share_their_parts_tell_categories_apart(spark):
+    """Made-up descriptions: every shorter run of a category's phrase is in another category's reports too."""
+    words = "axis three servo drive overload after cold start".split()
+    named = {"whole": " ".join(words), "front": " ".join(words[:-1]), "back": " ".join(words[1:]), "汉": "主轴电机过热报警停机"}
+    rows = [ticket(i, "M", None if i % 4 == 0 else name, AS_OF, f"note {i % 7} {phrase} seen {i % 5} times")
+            for n, (name, phrase) in enumerate(named.items()) for i in range(1000 * n, 1000 * n + 160)]
+    got = {r.report_id: r.suggested for r in categories.suggest_categories(spark.createDataFrame(rows, TICKETS)).collect()}
+    for n, name in enumerate(named):
+        own = [s for i, s in got.items() if i // 1000 == n]
+        assert len(own) == 40 and sum(s == name for s in own) >= 38, name
+
+
 def test_suggestions_follow_the_phrase_of_a_category(spark, sf_mid):
     """Descriptions are made up: real ones with a phrase added that only one category uses."""
     named = {"a": "主轴尖叫声", "b": "coolant pump dry", "c": "coolant pump wet"}
