@@ -52,17 +52,28 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _marker(path: str, load: str, under: str, attempt: str) -> str:
+    return f"{path.rstrip('/')}/_commits/{load}.{under}.{attempt}"
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """What lies in the folder ``path``; the names cross from the JVM in one call."""
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(folder))
+    return [p.rsplit("/", 1)[-1] for p in jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()]
+
+
 def committed_parts(spark: SparkSession, path: str) -> dict[str, str]:
-    """The committed folder of each load of the table at ``path``, in the order of writing.
+    """The committed folder of each load of the table at ``path``, in the order in which the writes began.
 
     An attempt counts from the moment its marker exists in ``_commits``; what a
     crash left behind has none.  Of two attempts that both got through, the
     first counts.
     """
-    fs, folder = _fs(spark, f"{path.rstrip('/')}/_commits")
-    if not fs.exists(folder):
-        return {}
-    markers = sorted((str(status.getPath().getName()).split(".") for status in fs.listStatus(folder)),
+    markers = sorted((name.split(".") for name in _names(spark, f"{path.rstrip('/')}/_commits")),
                      key=lambda marker: marker[-1])
     parts: dict[str, str] = {}
     for load, under, attempt in markers:
@@ -70,26 +81,35 @@ def committed_parts(spark: SparkSession, path: str) -> dict[str, str]:
     return parts
 
 
+def _committed_part(spark: SparkSession, path: str, load_id: str, under: str) -> str | None:
+    """The committed folder of one load, found among its own attempts, however many loads there are."""
+    for name in sorted(_names(spark, f"{path.rstrip('/')}/{under}")):
+        fs, marker = _fs(spark, _marker(path, load_id, under, name.removeprefix("attempt=")))
+        if fs.exists(marker):
+            return f"{path.rstrip('/')}/{under}/{name}"
+    return None
+
+
 def write_part(df: DataFrame, path: str, load_id: str, under: str | None = None,
                partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the load ``load_id`` of the table at ``path``, once; return its folder.
 
     Every attempt has a folder of its own (below ``under``, by default
-    ``load=<id>``) and is committed by an empty marker file.  A retry of a
-    committed load writes nothing; one of a failed load starts afresh.  No file
-    is deleted.  Ids are made of letters, digits, ``-`` and ``_``.
+    ``load=<id>``; a retry passes the same) and is committed by an empty marker
+    file.  A retry of a committed load writes nothing; one of a failed load
+    starts afresh.  No file is deleted.  Ids are made of letters, digits, ``-``
+    and ``_``.
     """
     spark = df.sparkSession
-    if load_id in (parts := committed_parts(spark, path)):
-        return parts[load_id]
-    attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     under = under or f"load={load_id}"
-    folder = f"{path.rstrip('/')}/{under}/attempt={attempt}"
-    df.write.partitionBy(*partition_by).parquet(folder)
-    fs, marker = _fs(spark, f"{path.rstrip('/')}/_commits/{load_id}.{under}.{attempt}")
+    if done := _committed_part(spark, path, load_id, under):
+        return done
+    attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/{under}/attempt={attempt}")
+    fs, marker = _fs(spark, _marker(path, load_id, under, attempt))
     fs.mkdirs(marker.getParent())
     fs.createNewFile(marker)
-    return committed_parts(spark, path)[load_id]
+    return _committed_part(spark, path, load_id, under)
 
 
 def read_parts(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -104,7 +124,8 @@ def replace_table(df: DataFrame, path: str, cluster_by_key: bool = False,
                   partitions: int | None = None) -> str:
     """Write ``df`` as a new complete version of the table at ``path``; return its folder.
 
-    Readers take the newest committed version (:func:`read_current`), so they
+    Readers take the committed version whose writing began last
+    (:func:`read_current`), so a slow older run never replaces a newer one; they
     switch to the new content at once and never see a half-written table.
     Earlier versions stay until a retention job removes them; reading ``path``
     itself would mix them.
@@ -122,7 +143,7 @@ def replace_table(df: DataFrame, path: str, cluster_by_key: bool = False,
 
 
 def current_version(spark: SparkSession, path: str) -> str:
-    """The newest committed version folder of a replaced table."""
+    """The committed version of a replaced table whose writing began last."""
     versions = list(committed_parts(spark, path).values())
     if not versions:
         raise FileNotFoundError(f"no committed version under {path}")
@@ -130,7 +151,7 @@ def current_version(spark: SparkSession, path: str) -> str:
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of a replaced table as its last committed run wrote them."""
+    """The cells of a replaced table in its :func:`current_version`."""
     return read_cells(spark, current_version(spark, path))
 
 

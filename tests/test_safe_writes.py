@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetspark import cli
+from fleetspark.operators import sinks
 from fleetspark.operators.sensors import sample_cells
 from fleetspark.operators.sinks import committed_parts, read_current, read_parts, set_aside, to_cells, write_part
 from fleetspark.plans import keyed_tables, publishing
@@ -43,6 +44,20 @@ def test_folder_names_suit_every_file_system(spark, scratch_dir):
     assert all(":" not in folder.removeprefix(scratch_dir) for folder in committed_parts(spark, scratch_dir).values())
 
 
+def test_a_write_looks_at_its_own_load_only(spark, scratch_dir, monkeypatch):
+    """However many batches came before, no write lists their markers."""
+    listed = []
+    names = sinks._names
+    monkeypatch.setattr(sinks, "_names", lambda spark, path: listed.append(path) or names(spark, path))
+    rows = spark.createDataFrame([(1,)], "n int")
+    first = write_part(rows, scratch_dir, "q-0", "batch_id=0")
+    write_part(rows, scratch_dir, "q-1", "batch_id=1")
+    write_part(rows, scratch_dir, "other-0", "batch_id=0")
+    assert write_part(rows, scratch_dir, "q-0", "batch_id=0") == first
+    assert {path.removeprefix(f"{scratch_dir}/") for path in listed} == {"batch_id=0", "batch_id=1"}
+    assert list(committed_parts(spark, scratch_dir)) == ["q-0", "q-1", "other-0"]
+
+
 def _stream(spark, folder):
     return spark.readStream.schema(RECORDS).parquet(folder)
 
