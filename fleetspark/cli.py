@@ -17,14 +17,21 @@ Commands:
   keyed table (typed and unquoted, or every line as it stands, timed).
 * ``ingest-captures --path DIR --config TABLE --out DIR`` - capture files to
   the keyed sample table, bad files set aside.
-* ``watch-captures --path DIR --config TABLE --out DIR --checkpoint DIR`` and
-  ``watch-device-faults --path DIR --out DIR --checkpoint DIR`` - ingest Parquet
-  files of captures or tickets as they arrive in ``DIR``, until stopped.
+* ``watch-captures --path DIR --config TABLE --out DIR --checkpoint DIR`` - ingest
+  capture files as machines write them below ``DIR``, until stopped.
+* ``watch-device-faults --path DIR --out DIR --checkpoint DIR`` - the same for
+  Parquet files of tickets.  Both take up to ``--max-files N`` files per batch;
+  ``--once`` stops after the files that are there.
 * ``kafka-word-counts | kafka-tokens | kafka-archive --brokers B --topics T
   --out DIR --checkpoint DIR [--max-offsets N]`` - stream jobs in 5-second
   batches of at most N records until stopped.
 * ``socket-word-counts --host H --port P --out DIR --checkpoint DIR``.
 * ``remote-count --url URL --table T`` - count a table in a SQL database.
+
+``daily-run``, ``load-bank`` and ``ingest-captures`` take ``--load-id ID``: a
+repeated load with the same id sets no row aside twice.  Without it, the id
+follows from the inputs and the load time, so pass ``--loaded-at`` or
+``--load-id`` to commands that may be retried.
 """
 
 from __future__ import annotations
@@ -33,6 +40,7 @@ import argparse
 import inspect
 import json
 import sys
+import uuid
 from datetime import datetime, timezone
 
 from fleetspark.session import build_session
@@ -49,6 +57,12 @@ def _emit(df, args) -> None:
         df.show(getattr(args, "show", 20), truncate=False)
 
 
+def _load_id(args, loaded_at) -> str:
+    """The load's given id, or one that the same command over the same input and load time has again."""
+    source = getattr(args, "path", None) or args.root
+    return args.load_id or uuid.uuid5(uuid.NAMESPACE_URL, f"{args.command} {source} {loaded_at}").hex
+
+
 def _options(settings: list[str]) -> dict:
     """``name=value`` settings; a value that is no JSON is text."""
     options = {}
@@ -91,6 +105,8 @@ def run(argv: list[str] | None = None) -> int:
     c.add_argument("--config", required=True, help="Parquet table of channel names per layout")
     c.add_argument("--out", required=True)
     c.add_argument("--loaded-at", help="load time of the cells (default: now)")
+    for load in (d, b, c):
+        load.add_argument("--load-id", help="name of this load, to be passed again in a retry")
 
     for name in ("kafka-word-counts", "kafka-tokens", "kafka-archive"):
         k = sub.add_parser(name)
@@ -106,6 +122,8 @@ def run(argv: list[str] | None = None) -> int:
         w.add_argument("--path", required=True)
         w.add_argument("--out", required=True)
         w.add_argument("--checkpoint", required=True)
+        w.add_argument("--max-files", type=int, default=1000, help="most files per batch")
+        w.add_argument("--once", action="store_true", help="stop after the files that are there")
         if name == "watch-captures":
             w.add_argument("--config", required=True, help="Parquet table of channel names per layout")
 
@@ -133,7 +151,9 @@ def run(argv: list[str] | None = None) -> int:
     elif args.command == "daily-run":
         from fleetspark.plans.publishing import fault_report_run_job
         as_of = args.as_of or datetime.now(timezone.utc)
-        run_ = fault_report_run_job(_session(args), args.root, args.out, as_of, args.loaded_at or as_of)
+        loaded_at = args.loaded_at or as_of
+        run_ = fault_report_run_job(_session(args), args.root, args.out, as_of, loaded_at,
+                                    _load_id(args, f"{as_of} {loaded_at}"))
         print(f"tickets in window: {run_.window_reports}")
         run_.summary.show(truncate=False)
     elif args.command == "load-bank":
@@ -141,29 +161,33 @@ def run(argv: list[str] | None = None) -> int:
         from fleetspark.sources.text import read_numbered_lines
         spark = _session(args)
         lines = read_numbered_lines(spark, args.path)
-        loaded_at = args.loaded_at or bank_file.DEFAULT_LOADED_AT
+        loaded_at = args.loaded_at or datetime.now(timezone.utc)
         if args.raw:
-            load = bank_file.load_bank_raw_keyed_job(spark, lines, args.out, loaded_at)
+            load = bank_file.load_bank_raw_keyed_job(spark, lines, args.out, loaded_at, _load_id(args, loaded_at))
             print(f"loaded in {load.seconds} s")
         else:
-            bank_file.load_bank_keyed_job(spark, lines, args.out, loaded_at)
+            bank_file.load_bank_keyed_job(spark, lines, args.out, loaded_at, _load_id(args, loaded_at))
     elif args.command == "ingest-captures":
         from fleetspark.plans.sensor_captures import ingest_sensor_captures_job
         from fleetspark.sources.binary import read_capture_files
         spark = _session(args)
+        loaded_at = args.loaded_at or datetime.now(timezone.utc)
         ingest_sensor_captures_job(spark, read_capture_files(spark, args.path),
                                    spark.read.parquet(args.config), args.out,
-                                   args.loaded_at or datetime.now(timezone.utc))
+                                   loaded_at, _load_id(args, loaded_at))
     elif args.command.startswith("watch-"):
+        from fleetspark.sources.binary import watch_capture_files
         from fleetspark.sources.streams import file_stream
         from fleetspark.streaming.fault_upsert import DeviceFaultUpsert
         from fleetspark.streaming.sensor_ingest import CaptureIngest
         spark = _session(args)
-        stream = file_stream(spark, args.path, spark.read.parquet(args.path).schema)
-        job = (CaptureIngest(spark.read.parquet(args.config), args.out) if args.command == "watch-captures"
-               else DeviceFaultUpsert(spark, args.out))
-        job.start(stream, args.checkpoint)
-        spark.streams.awaitAnyTermination()
+        if args.command == "watch-captures":
+            stream = watch_capture_files(spark, args.path, max_files_per_trigger=args.max_files)
+            job = CaptureIngest(spark.read.parquet(args.config), args.out)
+        else:
+            stream = file_stream(spark, args.path, spark.read.parquet(args.path).schema, args.max_files)
+            job = DeviceFaultUpsert(spark, args.out)
+        job.start(stream, args.checkpoint, available_now=args.once).awaitTermination()
     elif args.command.startswith("kafka-"):
         from fleetspark.sources.streams import kafka_records
         from fleetspark.streaming import messages

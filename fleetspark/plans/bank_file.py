@@ -106,14 +106,15 @@ class RawLoad:
 
 
 def load_bank_raw_keyed_job(spark: SparkSession, lines: DataFrame, folder: str,
-                            loaded_at: datetime | str = DEFAULT_LOADED_AT) -> RawLoad:
+                            loaded_at: datetime | str = DEFAULT_LOADED_AT,
+                            load_id: str | None = None) -> RawLoad:
     """Load every line as it stands and time the load in whole seconds.
 
     Lines with fewer than two fields cannot form a key and are set aside.
     """
     started = time.monotonic()
     rows, short = bank.raw_keyed_lines(lines)
-    set_aside(short, f"{folder}/_rejected")
+    set_aside(short, f"{folder}/_rejected", load_id)
     append_cells(to_cells(rows, "row_key", ["age"], loaded_at), f"{folder}/cells")
     seconds = int(time.monotonic() - started)
     LOG.info("raw customer-file load into %s took %d s", folder, seconds)

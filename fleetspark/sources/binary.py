@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 # Default path layout: .../<config_id>/<machine_tool>/<biz_id>[_suffix].bin
 DEFAULT_PATH_PATTERN = r"/(?P<config_id>[^/]+)/(?P<machine_tool>[^/]+)/(?P<biz_id>[^/_.]+)[^/]*$"
 TAGS = ["machine_tool", "biz_id", "config_id"]
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_capture_files(spark: SparkSession, path: str, glob: str = "*.bin",
@@ -26,6 +27,25 @@ def read_capture_files(spark: SparkSession, path: str, glob: str = "*.bin",
     """Capture files under ``path`` with their tags parsed from each file's path."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", str(recursive).lower()).load(path))
+    return _tagged(files, path_pattern)
+
+
+def watch_capture_files(spark: SparkSession, path: str, glob: str = "*.bin",
+                        path_pattern: str = DEFAULT_PATH_PATTERN,
+                        max_files_per_trigger: int = 1000) -> DataFrame:
+    """Capture files as they arrive under ``path``, as a stream with the columns of :func:`read_capture_files`.
+
+    The checkpoint records which files were read, so a restart reads only new
+    ones.  Write files elsewhere and move them in whole: a file is read once, as
+    it is when first seen.
+    """
+    files = (spark.readStream.format("binaryFile").schema(FILE_COLUMNS).option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files_per_trigger)
+             .load(path))
+    return _tagged(files, path_pattern)
+
+
+def _tagged(files: DataFrame, path_pattern: str) -> DataFrame:
     numbers = re.compile(path_pattern).groupindex
     # Java group names allow no underscore, so the pattern goes to Spark with
     # plain groups; they keep the numbers Python gives the named ones.

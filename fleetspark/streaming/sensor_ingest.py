@@ -20,14 +20,14 @@ from fleetspark.operators import keyed, sensors
 from fleetspark.operators.keyed import CELL_SCHEMA as CELLS
 from fleetspark.streaming.runner import read_output, start_batches, write_batch
 
-DEFAULT_LOADED_AT = datetime(2024, 5, 1, tzinfo=timezone.utc)
-
 
 class CaptureIngest:
-    def __init__(self, config: DataFrame, table: str, loaded_at=DEFAULT_LOADED_AT):
+    """Cells get ``loaded_at`` as their load time, or the time of their batch without one."""
+
+    def __init__(self, config: DataFrame, table: str, loaded_at: datetime | str | None = None):
         self.config = config
         self.table = table
-        self.loaded_at = as_utc(loaded_at)
+        self.loaded_at = loaded_at
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -35,7 +35,7 @@ class CaptureIngest:
             write_batch(sensors.capture_quarantine(batch, self.config),
                         f"{self.table}/_rejected", batch_id)
             cells = sensors.samples_as_cells(sensors.sample_cells(batch, self.config),
-                                             self.loaded_at, batch_id)
+                                             as_utc(self.loaded_at or datetime.now(timezone.utc)), batch_id)
             write_batch(cells, f"{self.table}/cells", batch_id)
         finally:
             batch.unpersist()

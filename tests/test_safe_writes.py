@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import pathlib
 from datetime import datetime, timezone
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetspark import cli
 from fleetspark.operators import sinks
+from fleetspark.operators.keyed import CELL_SCHEMA
 from fleetspark.operators.sensors import sample_cells
 from fleetspark.operators.sinks import committed_parts, read_current, read_parts, set_aside, to_cells, write_part
 from fleetspark.plans import keyed_tables, publishing
@@ -125,6 +127,34 @@ def test_queries_report_their_counts(spark, odd, caplog):
     assert caplog.text.count("search found") == 2
 
 
+def test_watched_capture_files_are_ingested_once(spark, scratch_dir):
+    """Files dropped into a folder, before and after a restart; made-up captures of one channel."""
+    config = f"{scratch_dir}/config.parquet"
+    spark.createDataFrame([("L", 0, "X")], "config_id string, pos int, channel string").write.parquet(config)
+    folder = pathlib.Path(scratch_dir, "in", "L", "M")
+    folder.mkdir(parents=True)
+    watch = ["watch-captures", "--path", f"{scratch_dir}/in", "--config", config, "--out", f"{scratch_dir}/out",
+             "--checkpoint", f"{scratch_dir}/c", "--once"]
+    for n in (1, 2):
+        folder.joinpath(f"b{n}.bin").write_bytes(n.to_bytes(4, "big"))
+        folder.joinpath(f"cut{n}.bin").write_bytes(b"abc")
+        cli.run(watch)
+    cells = read_parts(spark, f"{scratch_dir}/out/cells", CELL_SCHEMA)
+    assert _rows(cells.select("row_key", "value")) == [("M#b1#0", "1"), ("M#b2#0", "2")]
+    assert cells.filter(F.col("version_ts") < F.current_timestamp() - F.expr("INTERVAL 1 HOUR")).count() == 0
+    rejected = read_parts(spark, f"{scratch_dir}/out/_rejected", "path string")
+    assert [r.path.rsplit("/", 1)[-1] for r in rejected.sort("path").collect()] == ["cut1.bin", "cut2.bin"]
+
+
+def test_a_repeated_command_sets_rows_aside_once(spark, scratch_dir):
+    pathlib.Path(scratch_dir, "bank.csv").write_text('"age";"job"\nbroken\n')
+    load = ["load-bank", "--path", f"{scratch_dir}/bank.csv", "--out", f"{scratch_dir}/out"]
+    for more, parts in ((["--loaded-at", "2024-04-01"], 1), (["--loaded-at", "2024-04-01"], 1),
+                        (["--load-id", "again"], 2), (["--load-id", "again"], 2)):
+        cli.run(load + more)
+        assert len(committed_parts(spark, f"{scratch_dir}/out/_rejected")) == parts
+
+
 def test_whole_resend_replaces_a_file_that_was_cut_off(spark):
     config = spark.createDataFrame([("L", 0, "X")], "config_id string, pos int, channel string")
     whole = (7).to_bytes(4, "big")
