@@ -39,15 +39,19 @@ def trailing_window(reports: DataFrame, as_of: datetime | str | None = None,
     return reports.filter(in_trailing_window("fault_report_time", as_of, days))
 
 
+def valid_attributions(attribution: DataFrame) -> DataFrame:
+    """Attributions that name both a user factory and a property owner."""
+    return attribution.filter(_present("use_right_owner_id") & _present("property_owner_name"))
+
+
 def machine_owners(attribution: DataFrame, machines: DataFrame) -> DataFrame:
     """Ownership links: attributions naming a user factory and a property owner.
 
     One row per (attribution row, machine row) pair on ``symgmachineid``, so
     repeated attributions and machines registered twice multiply.
     """
-    links = attribution.filter(_present("use_right_owner_id") & _present("property_owner_name"))
     return (
-        links.select("symgmachineid", "use_right_owner_id", "use_right_owner_name")
+        valid_attributions(attribution).select("symgmachineid", "use_right_owner_id", "use_right_owner_name")
         .join(machines.select("symgmachineid", "symgm_name"), "symgmachineid", "inner")
         .select("use_right_owner_id", "symgmachineid", "symgm_name", "use_right_owner_name")
     )

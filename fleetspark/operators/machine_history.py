@@ -18,12 +18,85 @@ from fleetspark.operators.keyed import cells_to_wide
 
 AXIS_QUALIFIERS = ["axabstpos_x", "axabstpos_y", "axabstpos_z", "axfeedvel_x", "spindle_load"]
 HOUR_MILLIS = 3_600_000
-WEEK_MICROS = 7 * 86_400_000_000
+DAY_MICROS = 86_400_000_000
+WEEK_MICROS = 7 * DAY_MICROS
+# Words in machine messages and the state they stand for.
+STATE_WORDS = {"RUN": "RUN", "运行": "RUN", "IDLE": "IDLE", "待机": "IDLE", "ESTOP": "ESTOP", "急停": "ESTOP"}
 # Weeks of history that describe a machine, and weeks whose outcome is learned from.
 HISTORY_WEEKS = 12
 OUTCOME_WEEKS = 3
 
 
+def successive(events: DataFrame, key: str, at: str, stretch_micros: int = WEEK_MICROS) -> DataFrame:
+    """``event, next``: each event with the one that follows it under the same ``key``, NULL after the last.
+
+    ``at`` (microseconds) is distinct within a key.  Events are put in order
+    within stretches of time; across stretches only the first and the last
+    event of each stretch are compared.
+    """
+    row = F.struct(at, *[c for c in events.columns if c != at])
+    near = Window.partitionBy(key, "stretch").orderBy("event")
+    ordered = (events.select(key, F.floor(F.col(at) / F.lit(stretch_micros)).alias("stretch"), row.alias("event"))
+               .select(key, "event", F.lead("event").over(near).alias("next"),
+                       F.lag("event").over(near).isNull().alias("first")))
+    edges = ordered.filter(F.col("first") | F.col("next").isNull())
+    across = edges.select("event", "next", F.lead("event").over(Window.partitionBy(key).orderBy("event")).alias("after"))
+    return (ordered.filter(F.col("next").isNotNull()).select("event", "next")
+            .unionByName(across.filter(F.col("next").isNull()).select("event", F.col("after").alias("next"))))
+
+
+def fault_free_days(reports: DataFrame, machines: DataFrame, as_of: datetime | str | None = None,
+                    max_age_days: int = 365) -> DataFrame:
+    """Survival curves per model: the share of machines still running so many days after a fault.
+
+    A spell lasts from a fault to the machine's next one, or is still open at
+    ``as_of``; open spells count as at risk up to their length (the
+    Kaplan-Meier estimate).  Faults dated after their receipt or more than
+    ``max_age_days`` before it are left out.  Spells are counted per serial and
+    length before they meet the models.
+    """
+    end = F.lit(as_utc(as_of))
+    at, received = F.col("fault_report_time"), F.col("received_at")
+    faults = (reports.filter(F.col("mt_sn").isNotNull() & (at < end) & (at <= received)
+                             & (at >= received - F.make_dt_interval(F.lit(max_age_days))))
+              .select("mt_sn", F.unix_micros(at).alias("at")).distinct())
+    length = F.coalesce("next.at", F.unix_micros(end)) - F.col("event.at")
+    spells = (successive(faults, "mt_sn", "at")
+              .groupBy(F.col("event.mt_sn").alias("symgm_name"), F.floor(length / DAY_MICROS).cast("int").alias("days"))
+              .agg(F.count(F.lit(1)).alias("spells"), F.count("next").alias("ended")))
+    models = machines.select("symgm_name", "model").dropna().distinct()
+    longest_first = Window.partitionBy("model").orderBy(F.desc("days"))
+    shortest_first = Window.partitionBy("model").orderBy("days")
+    risk = (spells.join(models, "symgm_name").groupBy("model", "days")
+            .agg(F.sum("spells").alias("spells"), F.sum("ended").alias("ended"))
+            .withColumn("at_risk", F.sum("spells").over(longest_first)).filter("ended > 0"))
+    return risk.select("model", "days", "at_risk", "ended",
+                       F.product(1 - F.col("ended") / F.col("at_risk")).over(shortest_first).alias("survival"))
+
+
+def state_times(messages: DataFrame) -> DataFrame:
+    """How long each machine was in each state that its messages name, and how often it entered it.
+
+    A message's last state word counts; of messages at one instant, the last
+    in the log.  A state lasts until the machine's next message with a state,
+    the last one until the newest message of all.
+    """
+    # One number reaches the driver: the end of the log.
+    end = messages.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    word = F.regexp_extract("value", rf"(?s)^(?:.*[ \t\r\n])?({'|'.join(STATE_WORDS)})(?:[ \t\r\n]|\z)", 1)
+    states = F.create_map(*[F.lit(text) for pair in STATE_WORDS.items() for text in pair])
+    told = (messages.select("key", F.unix_micros("timestamp").alias("at"), states[word].alias("state"),
+                            "topic", "partition", "offset")
+            .filter(F.col("key").isNotNull() & F.col("state").isNotNull())
+            .groupBy("key", "at")
+            .agg(F.max_by("state", F.struct("topic", "partition", "offset")).alias("state")))
+    left = ~F.col("next.state").eqNullSafe(F.col("event.state"))
+    micros = F.coalesce("next.at", F.lit(end)) - F.col("event.at")
+    return (successive(told, "key", "at", HOUR_MILLIS * 1000)
+            .groupBy("event.key", "event.state")
+            .agg((F.sum(micros) / 1_000_000).alias("seconds"), F.count_if(left).alias("entries")))
+
+
 def axis_readings(cells: DataFrame) -> DataFrame:
     """``serial, millis, reading``: one reading per machine and instant.
 

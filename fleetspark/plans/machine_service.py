@@ -1,6 +1,6 @@
 """Reports for the service desk: what a machine did before a fault, and what it may do next.
 
-Inputs: ``fault_reports``, ``machines``, ``axis_cells``, ``sensor_captures``,
+Inputs: ``fault_reports``, ``machines``, ``machine_attribution``, ``axis_cells``, ``sensor_captures``,
 ``column_config`` and ``stream_messages``.
 """
 
@@ -10,7 +10,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators import categories, machine_history, sensors
+from fleetspark.operators import categories, machine_history, machine_register, sensors
+from fleetspark.operators.sinks import set_aside
+from fleetspark.session import run_folder
 from fleetspark.sources.tables import read_table
 
 # Queries of this module that take (spark, root), for the command line.
@@ -21,6 +23,10 @@ QUERIES = (
     "machine_fault_risk",
     "suggest_fault_categories",
     "axis_following_error",
+    "time_to_next_fault",
+    "machine_state_time",
+    "clean_machine_register",
+    "factory_monthly_statement",
 )
 
 AsOf = datetime | str | None
@@ -60,6 +66,98 @@ def axis_following_error(spark: SparkSession, root: str) -> DataFrame:
                                     read_table(spark, root, "column_config"))
 
 
+def time_to_next_fault(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """How long machines of each model keep running after a fault, as survival curves."""
+    return machine_history.fault_free_days(read_table(spark, root, "fault_reports"),
+                                           read_table(spark, root, "machines"), as_of)
+
+
+def machine_state_time(spark: SparkSession, root: str) -> DataFrame:
+    """How long each machine ran, idled or stood in emergency stop."""
+    return machine_history.state_times(read_table(spark, root, "stream_messages"))
+
+
+def clean_machine_register(spark: SparkSession, root: str) -> DataFrame:
+    """One record per real machine, whatever its spellings and registrations.
+
+    Machines without a serial and tickets of unknown machines are set aside.
+    """
+    machines, attribution, reports = [read_table(spark, root, name) for name in (
+        "machines", "machine_attribution", "fault_reports")]
+    set_aside(machine_register.unregistered(machines, reports),
+              f"{run_folder(spark, 'clean_machine_register')}/_rejected")
+    return machine_register.clean_register(machines, attribution, reports)
+
+
+def factory_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Faults per month, category and the factory that used the machine when it failed.
+
+    Tickets without a usable time or factory are set aside with the reason.
+    """
+    billed = machine_register.billed_faults(*[read_table(spark, root, name) for name in (
+        "fault_reports", "machine_attribution", "machines")])
+    set_aside(billed.filter("reason IS NOT NULL"), f"{run_folder(spark, 'factory_monthly_statement')}/_rejected")
+    return machine_register.monthly_statement(billed)
+
+
+TIME_TO_NEXT_FAULT_SQL = """
+WITH faults AS (
+  SELECT DISTINCT mt_sn, fault_report_time AS t FROM fault_reports
+  WHERE mt_sn IS NOT NULL AND fault_report_time < TIMESTAMPTZ '2024-04-15 12:00:00+00'
+    AND fault_report_time <= received_at AND fault_report_time >= received_at - INTERVAL 8760 HOUR),
+following AS (SELECT *, lead(t) OVER (PARTITION BY mt_sn ORDER BY t) AS u FROM faults),
+spells AS (
+  SELECT model, u IS NOT NULL AS ended,
+         (epoch_us(coalesce(u, TIMESTAMPTZ '2024-04-15 12:00:00+00')) - epoch_us(t)) // 86400000000 AS days
+  FROM following JOIN (SELECT DISTINCT symgm_name, model FROM machines WHERE model IS NOT NULL) ON symgm_name = mt_sn),
+ends AS (SELECT model, days, count(*) AS ended FROM spells WHERE ended GROUP BY ALL),
+risk AS (SELECT e.*, (SELECT count(*) FROM spells s WHERE s.model = e.model AND s.days >= e.days) AS at_risk FROM ends e)
+SELECT model, days, at_risk, ended, product(1 - ended / at_risk) OVER (PARTITION BY model ORDER BY days) AS survival
+FROM risk"""
+
+MACHINE_STATE_TIME_SQL = r"""
+WITH told AS (
+  SELECT *, list_filter(regexp_split_to_array(value, '[ \t\r\n]+'),
+                        lambda w: w IN ('RUN', '运行', 'IDLE', '待机', 'ESTOP', '急停'))[-1] AS word
+  FROM stream_messages WHERE key IS NOT NULL),
+states AS (
+  SELECT key, timestamp AS t, CASE WHEN word IN ('RUN', '运行') THEN 'RUN' WHEN word IN ('IDLE', '待机') THEN 'IDLE'
+                                   ELSE 'ESTOP' END AS state
+  FROM told WHERE word IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key, timestamp ORDER BY topic DESC, partition DESC, "offset" DESC) = 1),
+following AS (
+  SELECT *, lag(state) OVER w AS before, lead(t) OVER w AS u FROM states WINDOW w AS (PARTITION BY key ORDER BY t))
+SELECT key, state,
+       sum(epoch_us(coalesce(u, (SELECT max(timestamp) FROM stream_messages))) - epoch_us(t)) / 1000000 AS seconds,
+       count(*) FILTER (WHERE before IS DISTINCT FROM state) AS entries
+FROM following GROUP BY ALL"""
+
+CLEAN_MACHINE_REGISTER_SQL = """
+WITH named AS (SELECT *, upper(trim(symgm_name, ' ')) AS serial FROM machines WHERE trim(symgm_name, ' ') <> ''),
+owned AS (
+  SELECT serial, use_right_owner_id FROM machine_attribution JOIN named USING (symgmachineid)
+  WHERE use_right_owner_id <> '' AND property_owner_name <> ''
+  QUALIFY row_number() OVER (PARTITION BY serial ORDER BY updated_at DESC, use_right_owner_id) = 1),
+newest AS (
+  SELECT *, count(*) OVER (PARTITION BY serial) AS registrations FROM named
+  QUALIFY row_number() OVER (PARTITION BY serial ORDER BY commissioned_on DESC, symgmachineid DESC) = 1)
+SELECT serial, registrations, symgmachineid, model, status, use_right_owner_id,
+       (SELECT count(DISTINCT report_id) FROM fault_reports WHERE upper(trim(mt_sn, ' ')) = n.serial) AS reports
+FROM newest n LEFT JOIN owned USING (serial)"""
+
+FACTORY_MONTHLY_STATEMENT_SQL = """
+WITH tickets AS (
+  SELECT DISTINCT report_id, mt_sn, fault_level2_name, fault_report_time AS t FROM fault_reports
+  WHERE fault_report_time <= received_at),
+billed AS (
+  SELECT t.*, use_right_owner_id
+  FROM tickets t JOIN machines ON symgm_name = mt_sn JOIN machine_attribution a USING (symgmachineid)
+  WHERE use_right_owner_id <> '' AND property_owner_name <> '' AND updated_at <= t
+  QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY updated_at DESC, use_right_owner_id) = 1)
+SELECT CAST(date_trunc('month', t) AS DATE) AS month, use_right_owner_id,
+       coalesce(fault_level2_name, '其他') AS fault_level2_name, count(*) AS faults, count(DISTINCT mt_sn) AS devices
+FROM billed GROUP BY ALL"""
+
 FAULT_AXIS_STATE_SQL = r"""
 WITH current AS (
   SELECT row_key, qualifier, value FROM axis_cells WHERE family = 'cf'

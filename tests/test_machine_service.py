@@ -19,6 +19,10 @@ CASES = [
     (ms.fault_axis_state, ms.FAULT_AXIS_STATE_SQL),
     (ms.repeat_faults_after_service, ms.REPEAT_FAULTS_AFTER_SERVICE_SQL),
     (ms.machine_last_contact, ms.MACHINE_LAST_CONTACT_SQL),
+    (ms.time_to_next_fault, ms.TIME_TO_NEXT_FAULT_SQL),
+    (ms.machine_state_time, ms.MACHINE_STATE_TIME_SQL),
+    (ms.clean_machine_register, ms.CLEAN_MACHINE_REGISTER_SQL),
+    (ms.factory_monthly_statement, ms.FACTORY_MONTHLY_STATEMENT_SQL),
 ]
 AS_OF = datetime(2024, 4, 15, 12, tzinfo=timezone.utc)
 TICKETS = ("report_id bigint, mt_sn string, fault_level2_name string, fault_desc string, alarm_code string, "
