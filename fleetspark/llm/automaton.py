@@ -1,12 +1,13 @@
 """Regular expressions compiled into one deterministic automaton over bytes.
 
 Understood are literals, escapes, classes, groups, ``|``, ``?``, ``*``, ``+``
-and ``{n}``.  The automaton finds a match of any expression anywhere in a text
-in one pass and stops telling expressions apart only once all were seen.
+and ``{n}``.  A backward pass over a text finds where matches of any expression
+start; walking forward from a start finds where its longest match ends.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
 from functools import reduce
 from operator import getitem
@@ -90,6 +91,20 @@ class _Nfa:
             return {ord(p[at])}, at + 1
         return set(_ESCAPES.get(p[at + 1], p[at + 1].encode())), at + 2
 
+    def reversed(self) -> _Nfa:
+        """The same states with every arc leading back."""
+        back = _Nfa()
+        for _ in self.arcs:
+            back.state()
+        for s, (arc, empty) in enumerate(zip(self.arcs, self.empty)):
+            for to in empty:
+                back.empty[to].append(s)
+            if arc:
+                step = back.state()
+                back.arcs[step] = (arc[0], s)
+                back.empty[arc[1]].append(step)
+        return back
+
     def closure(self, states: set[int]) -> frozenset[int]:
         seen, todo = set(states), list(states)
         while todo:
@@ -120,20 +135,27 @@ def _minimised(table: list[list[int]], label: list[int]) -> list[int]:
 
 
 class Automaton:
-    """Transition arrays that find which of several patterns occur in a text."""
+    """Transition arrays over bytes for several patterns at once.
+
+    A forward automaton tells where a match that starts at a given place ends; a
+    ``backward`` one finds the places at which matches start, in one pass.
+    """
 
-    def __init__(self, patterns: Sequence[str]):
+    def __init__(self, patterns: Sequence[str], backward: bool = False):
         nfa = _Nfa()
-        start = nfa.state()
-        ends = [nfa.add(p, start) for p in patterns]
+        starts = [nfa.state() for _ in patterns]
+        ends = [nfa.add(p, start) for p, start in zip(patterns, starts)]
+        if backward:
+            nfa, starts, ends = nfa.reversed(), ends, starts
         self.byte_class, samples = _byte_classes({arc[0] for arc in nfa.arcs if arc})
-        first = nfa.closure({start})
+        first = nfa.closure(set(starts))
+        anew = first if backward else frozenset()  # a search may begin anew at every byte
         numbers, table, seen, todo = {first: 0}, [], [], [first]
-        for states in todo:  # subset construction; the search may begin anew at every byte
+        for states in todo:  # subset construction
             seen.append(sum(1 << i for i, end in enumerate(ends) if end in states))
             row = []
             for byte in samples:
-                to = nfa.closure({arc[1] for s in states if (arc := nfa.arcs[s]) and byte in arc[0]}) | first
+                to = nfa.closure({arc[1] for s in states if (arc := nfa.arcs[s]) and byte in arc[0]}) | anew
                 if to not in numbers:
                     numbers[to] = len(numbers)
                     todo.append(to)
@@ -145,6 +167,7 @@ class Automaton:
         for s, block in enumerate(blocks):
             self.table[block], self.seen[block] = [blocks[t] for t in table[s]], seen[s]
         self.start = blocks[0]
+        self.dead = blocks[numbers[frozenset()]] if frozenset() in numbers else None
         self._link()
 
     def _link(self) -> None:
@@ -163,16 +186,28 @@ class Automaton:
         self.__dict__.update(state)
         self._link()
 
-    def find(self, text: bytes) -> int:
-        """The patterns that occur in ``text``, as bits by their number."""
-        classes = text.translate(self.byte_class)
+    def starts(self, text: bytes) -> dict[int, array]:
+        """Where matches of each pattern start, last first; patterns that do not occur are left out."""
+        classes = text[::-1].translate(self.byte_class)
+        found: dict[int, array] = {}
         if reduce(getitem, classes, self._first) is not self._found:
-            return 0
-        state, found, every = self.start, 0, (1 << max(s.bit_length() for s in self.seen)) - 1
-        for c in classes:
-            state = self.table[state][c]
-            if self.seen[state]:
-                found |= self.seen[state]
-                if found == every:
-                    break
+            return found
+        state, table, seen = self.start, self.table, self.seen
+        for at, c in zip(range(len(text) - 1, -1, -1), classes):
+            state = table[state][c]
+            if seen[state]:
+                for pattern in range(seen[state].bit_length()):
+                    if seen[state] >> pattern & 1:
+                        found.setdefault(pattern, array("q")).append(at)
         return found
+
+    def longest(self, text: bytes, start: int, pattern: int) -> int:
+        """The end of the longest match of ``pattern`` at ``start``; -1 without a match."""
+        state, end = self.start, start if self.seen[self.start] >> pattern & 1 else -1
+        for at in range(start, len(text)):
+            state = self.table[state][self.byte_class[text[at]]]
+            if state == self.dead:
+                break
+            if self.seen[state] >> pattern & 1:
+                end = at + 1
+        return end

@@ -1,12 +1,12 @@
-"""Secrets in text: one automaton looks for all rules in a single pass over the bytes.
+"""Secrets in text, found by transition arrays that all rules share.
 
-The automaton says which rules occur in a text; only those are then matched
-for their exact bounds.  Most texts hold no secret and end with that one pass.
+One backward pass over a text's bytes finds where secrets of any rule start.
+Most texts hold none and end with that pass.  From each start the arrays are
+followed forward to the end of the secret.
 """
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,12 +21,13 @@ from fleetspark.session import ship_package
 
 class Rule(NamedTuple):
     kind: str
-    # What every secret of this kind contains, for the automaton.  Only one rule counts
-    # characters: counts of several rules would multiply the automaton's states.
+    # The least that a secret of this kind starts with.  Only one rule counts
+    # characters here: counts of several rules would multiply the automaton's states.
     least: str
-    # The full stretch, and the group whose length decides.
-    full: re.Pattern
-    group: int
+    # What stands before the secret itself, and all of it up to its end.
+    head: str
+    full: str
+    # Fewest characters after the head.
     min_length: int
     score: float
 
@@ -35,26 +36,46 @@ def _either_case(words: str) -> str:
     return "".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in words)
 
 
-_NAMES = _either_case("(password|passwd|secret|token|api_?key)")
-_ASSIGN = _NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_NAMED = _either_case("(password|passwd|secret|token|api_?key)") + """["']? *[:=] *["']?"""
+_PRIVATE_KEY = "-----BEGIN [A-Z ]*PRIVATE KEY-----"
 
 RULES = (
-    Rule("assign", _NAMES + """["']? *[:=] *["']?[A-Za-z0-9+/_.=-]""", re.compile(_ASSIGN), 2, 6, 0.8),
-    Rule("access", "AKIA[A-Z0-9]", re.compile("AKIA[A-Z0-9]+"), 0, 20, 0.9),
-    Rule("hex", "[0-9a-f]{24}", re.compile("[0-9a-f]+"), 0, 24, 0.5),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----",
-         re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----)?"),
-         0, 1, 1.0),
-    Rule("github_token", "gh[pousr]_[A-Za-z0-9]", re.compile("gh[pousr]_[A-Za-z0-9]+"), 0, 34, 0.95),
+    Rule("assign", _NAMED + "[A-Za-z0-9+/_.=-]", _NAMED, _NAMED + "[A-Za-z0-9+/_.=-]+", 6, 0.8),
+    Rule("access", "AKIA[A-Z0-9]", "", "AKIA[A-Z0-9]+", 20, 0.9),
+    Rule("hex", "[0-9a-f]{24}", "", "[0-9a-f]+", 24, 0.5),
+    Rule("private_key", _PRIVATE_KEY, "",
+         _PRIVATE_KEY + r"([A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----)?", 1, 1.0),
+    Rule("github_token", "gh[pousr]_[A-Za-z0-9]", "", "gh[pousr]_[A-Za-z0-9]+", 34, 0.95),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
 
-def find_spans(text: str, automaton: Automaton, data: bytes | None = None) -> list[Span]:
+class Scanner(NamedTuple):
+    starts: Automaton
+    ends: Automaton
+
+
+def scanner() -> Scanner:
+    """The automata of all rules: one for starts, one for the ends of heads and of whole secrets."""
+    return Scanner(Automaton([rule.least for rule in RULES], backward=True),
+                   Automaton([rule.full for rule in RULES] + [rule.head for rule in RULES]))
+
+
+def find_spans(text: str, scan: Scanner, data: bytes | None = None) -> list[Span]:
     """The secrets of one text by place, then by rule; rules do not hide each other's finds."""
-    found = automaton.find(text.encode() if data is None else data)
-    spans = [(m.start(), i, m.end()) for i, rule in enumerate(RULES) if found >> i & 1
-             for m in rule.full.finditer(text) if len(m[rule.group]) >= rule.min_length]
+    data = text.encode() if data is None else data
+    spans = []
+    for i, starts in scan.starts.starts(data).items():
+        end = seen = chars = 0
+        for start in reversed(starts):
+            if start < end:  # inside the match before, even if that was too short to count
+                continue
+            end = scan.ends.longest(data, start, i)
+            if end - scan.ends.longest(data, start, i + len(RULES)) >= RULES[i].min_length:
+                # Secrets are ASCII; only what lies before them may have longer characters.
+                chars += len(data[seen:start].decode())
+                seen = start
+                spans.append((chars, i, chars + end - start))
     return [(RULES[i].kind, start, end, RULES[i].score) for start, i, end in sorted(spans)]
 
 
@@ -65,12 +86,12 @@ def find_secrets(df: DataFrame, text: str = "text", out: str = "spans") -> DataF
     ``out`` is replaced.
     """
     ship_package(df.sparkSession)
-    shared = df.sparkSession.sparkContext.broadcast(Automaton([rule.least for rule in RULES]))
+    shared = df.sparkSession.sparkContext.broadcast(scanner())
 
     @F.arrow_udf(SPANS)
     def spans_of(texts: pa.Array) -> pa.Array:
-        automaton = shared.value
-        return as_arrow([find_spans(t, automaton, data) for part in text_slices(texts)
+        scan = shared.value
+        return as_arrow([find_spans(t, scan, data) for part in text_slices(texts)
                          for t, data in zip(part.to_pylist(), part.cast(pa.binary()).to_pylist())])
 
     return df.withColumn(out, spans_of(F.col(text)))
