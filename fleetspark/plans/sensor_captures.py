@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.functions.windows import as_utc
-from fleetspark.operators import keyed, sensors
+from fleetspark.operators import keyed, sensors, spectrum
 from fleetspark.operators.sinks import append_cells, read_cells, set_aside
 from fleetspark.session import checkpoint_root, run_folder
 from fleetspark.sources.tables import read_table
@@ -28,6 +28,7 @@ QUERIES = (
     "approx_sensor_quantiles",
     "sensor_anomaly_scores",
     "capture_quality_by_machine",
+    "capture_spectrum",
 )
 
 
@@ -109,6 +110,17 @@ def capture_quality_by_machine(spark: SparkSession, root: str) -> DataFrame:
     return sensors.capture_quality(*_inputs(spark, root))
 
 
+def capture_spectrum(spark: SparkSession, root: str) -> DataFrame:
+    """Strength of each frequency band in every capture, against the fleet's usual strength.
+
+    A ratio far above 1 points to a vibrating spindle or axis.  Captures that
+    cannot be decoded are set aside.
+    """
+    captures, config = _inputs(spark, root)
+    set_aside(sensors.capture_quarantine(captures, config), f"{run_folder(spark, 'capture_spectrum')}/_rejected")
+    return spectrum.against_fleet(spectrum.band_powers(captures, config).checkpoint())
+
+
 SENSOR_CAPTURE_QUARANTINE_SQL = """
 WITH lay AS (SELECT config_id, count(*) AS w, count(DISTINCT channel) < count(*) AS repeated
              FROM column_config GROUP BY config_id)
