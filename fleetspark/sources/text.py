@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetspark.operators.joins import broadcast_if_small
+from fleetspark.session import checkpoint_root
+
+# Blocks of text whose offsets are broadcast: some 200 MB for over 100 TB.
+MAX_BLOCKS = 1_000_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files at ``path`` (column ``value``)."""
@@ -18,10 +24,10 @@ def read_numbered_lines(spark: SparkSession, path: str, start: int = 1) -> DataF
     consecutive ids from ``monotonically_increasing_id``.  A small table with
     one row per block gives every block the number of lines before it, in
     (file path, block start) order, and each line's number is that offset
-    plus its position in the block.  The lines themselves never leave their
-    tasks, and the numbers are the same on every run over the same files.  The
-    block table is tiny once computed; adaptive execution broadcasts it from
-    its measured size, without an extra pass over the text to check it first.
+    plus its position in the block.  The numbers are the same on every run over
+    the same files.  The block table is computed when this is called and kept
+    as a checkpoint; up to ``MAX_BLOCKS`` rows it is broadcast, so the lines
+    themselves never leave their tasks.
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -33,7 +39,8 @@ def read_numbered_lines(spark: SparkSession, path: str, start: int = 1) -> DataF
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_file", "_block", "_first",
                             F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
-    numbered = raw.join(offsets, ["_file", "_block"])
+    checkpoint_root(spark)
+    numbered = raw.join(broadcast_if_small(offsets.checkpoint(), MAX_BLOCKS), ["_file", "_block"])
     return numbered.select(
         (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(start)).alias("line_id"), "line")
 

@@ -148,3 +148,9 @@ def test_command_line_daily_run(spark, odd, scratch_dir, capsys):
     printed = capsys.readouterr().out
     assert "tickets in window" in printed and "factory_fault_statistics" in printed
     assert spark.read.parquet(os.path.join(out, "factory_fault_statistics", "cells")).count() > 0
+
+
+def test_numbering_does_not_shuffle_the_lines(spark, scratch_dir):
+    spark.range(100).selectExpr("CAST(id AS STRING)").write.text(f"{scratch_dir}/lines")
+    plan = read_numbered_lines(spark, f"{scratch_dir}/lines")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
