@@ -1,59 +1,112 @@
 """Join the ticket stream and the message log: what a machine last logged before it failed.
 
-Both sides stay in the join's state, since a ticket or message may arrive
-however late; keep that state in RocksDB.  The join key is the machine and the
-day, so a busy machine is spread over as many tasks as it has days.
+A ticket or message may arrive however late, so both are kept, in files by day.
+Each micro-batch matches its tickets with all messages so far and its messages
+with the earlier tickets, and reads only the days that can match.
+
+A busy machine has very many pairs of a ticket and a message, so none are made.
+The messages up to a fault, less those up to 24 hours before it, are its
+messages; both numbers are running counts over the machine's time line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.streaming.runner import (
-    BATCH_INTERVAL, read_output, start_batches, state_partitions, write_batch,
+    BATCH_INTERVAL, read_earlier, read_output, start_batches, write_batch,
 )
 
-REACH_MICROS = 24 * 3_600_000_000
+HOUR_MICROS = 3_600_000_000
+REACH_MICROS = 24 * HOUR_MICROS
 TICKET = ["report_id", "mt_sn", "fault_report_time"]
+RECORD = ["timestamp", "topic", "partition", "offset", "value"]
 LAST = "struct<timestamp: timestamp, topic: string, partition: int, offset: bigint, value: string>"
 PARTIAL = f"report_id bigint, mt_sn string, fault_report_time timestamp, messages bigint, last {LAST}"
+TICKETS = "report_id bigint, mt_sn string, fault_report_time timestamp, day bigint"
+MESSAGES = f"mt_sn string, last {LAST}, day bigint"
 
 
 def _day(ts: str) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(REACH_MICROS))
 
 
+def _on_days(rows: DataFrame, others: DataFrame, *shifts: int) -> DataFrame:
+    """``rows`` of the days of ``others``, moved by each of ``shifts``."""
+    days = [row.day for row in others.select("day").distinct().collect()]
+    return rows.filter(F.col("day").isin(sorted({day + shift for day in days for shift in shifts})))
+
+
+def messages_before(tickets: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every ticket with messages in the 24 hours up to its fault: their number and the last of them.
+
+    The time line of a machine is counted hour by hour, so a busy machine is
+    spread over as many tasks as it has hours; each hour starts from the sum of
+    those before.
+    """
+    # The 24 hours before a fault lie in its own day and the one before.
+    reached = messages.select("mt_sn", F.explode(F.array("day", F.col("day") + 1)).alias("day")).distinct()
+    fault = F.unix_micros("fault_report_time")
+    ends = F.array(F.struct(F.lit(-1).alias("end"), (fault - REACH_MICROS).alias("at")),
+                   F.struct(F.lit(1).alias("end"), fault.alias("at")))
+    asked = tickets.join(reached, ["mt_sn", "day"], "left_semi").select(*TICKET, F.inline(ends))
+    logged = messages.select("mt_sn", "last", F.lit(0).alias("end"), F.unix_micros("last.timestamp").alias("at"))
+    line = (asked.unionByName(logged, allowMissingColumns=True)
+            .withColumn("hour", F.floor(F.col("at") / F.lit(HOUR_MICROS))))
+    hours_before = Window.partitionBy("mt_sn").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (line.groupBy("mt_sn", "hour").agg(F.count("last").alias("n"), F.max("last").alias("newest"))
+             .select("mt_sn", "hour", F.coalesce(F.sum("n").over(hours_before), F.lit(0)).alias("n_before"),
+                     F.max("newest").over(hours_before).alias("newest_before")))
+    # At one moment, the start of a ticket's 24 hours comes before the messages and the fault after them.
+    so_far = (Window.partitionBy("mt_sn", "hour").orderBy("at", "end")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = (line.select("*", F.count("last").over(so_far).alias("n"), F.max("last").over(so_far).alias("newest"))
+               .filter(F.col("end") != 0).join(hours, ["mt_sn", "hour"]))
+    newest = F.when(F.col("end") == 1, F.greatest("newest", "newest_before"))
+    return (counted.groupBy(*TICKET)
+            .agg(F.sum(F.col("end") * (F.col("n") + F.col("n_before"))).alias("messages"), F.max(newest).alias("last"))
+            .filter(F.col("messages") > 0))
+
+
 class MessagesBeforeFaults:
     """Messages of a ticket's machine in the 24 hours up to the fault.
 
-    Each micro-batch reduces the pairs it finds to one row per ticket; the
-    reader adds up the rows of all batches.
+    Each micro-batch writes one row per ticket for the messages that it newly
+    matched; the reader adds up the rows of all batches.
     """
 
     def __init__(self, out: str):
         self.out = out
 
-    def __call__(self, pairs: DataFrame, batch_id: int) -> None:
-        newest = F.max(F.struct("timestamp", "topic", "partition", "offset", "value"))
-        write_batch(pairs.groupBy(*TICKET).agg(F.count(F.lit(1)).alias("messages"), newest.alias("last")),
-                    self.out, batch_id)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = read_earlier(spark, f"{self.out}/_tickets", TICKETS, batch_id)
+        batch = batch.persist()
+        try:
+            arrived = (batch.filter("last IS NULL").select(*TICKET, _day("fault_report_time").alias("day"))
+                       .dropDuplicates(["report_id"]))
+            # Copies of a ticket have its fault time, so only their own days are searched.
+            fresh = arrived.join(_on_days(earlier, arrived, 0), "report_id", "left_anti")
+            new_tickets = write_batch(fresh.hint("rebalance", "day"), f"{self.out}/_tickets", batch_id, ["day"])
+            logged = batch.filter("last IS NOT NULL").select("mt_sn", "last", _day("last.timestamp").alias("day"))
+            new_messages = write_batch(logged.hint("rebalance", "day"), f"{self.out}/_messages", batch_id, ["day"])
+        finally:
+            batch.unpersist()
+        fresh = spark.read.schema(TICKETS).parquet(new_tickets)
+        logged = spark.read.schema(MESSAGES).parquet(new_messages)
+        so_far = read_output(spark, f"{self.out}/_messages", MESSAGES)
+        write_batch(messages_before(fresh, _on_days(so_far, fresh, -1, 0))
+                    .union(messages_before(_on_days(earlier, logged, 0, 1), logged)), self.out, batch_id)
 
     def start(self, reports: DataFrame, messages: DataFrame, checkpoint: str,
-              interval: str | None = BATCH_INTERVAL, available_now: bool = False,
-              partitions: int | None = None) -> StreamingQuery:
-        # The 24 hours before a fault lie in its own day and the one before.
-        tickets = (reports.filter(F.col("mt_sn").isNotNull() & F.col("fault_report_time").isNotNull())
-                   .select(*TICKET).dropDuplicates(["report_id"])
-                   .withColumn("fault_day", F.explode(F.array(_day("fault_report_time"),
-                                                              _day("fault_report_time") - 1))))
-        logged = messages.filter(F.col("key").isNotNull()).withColumn("day", _day("timestamp"))
-        age = F.unix_micros("fault_report_time") - F.unix_micros("timestamp")
-        pairs = tickets.join(logged, (F.col("mt_sn") == F.col("key")) & (F.col("fault_day") == F.col("day"))
-                             & age.between(0, REACH_MICROS))
-        with state_partitions(reports.sparkSession, partitions):
-            return start_batches(pairs, self, checkpoint, interval, available_now)
+              interval: str | None = BATCH_INTERVAL, available_now: bool = False) -> StreamingQuery:
+        tickets = reports.filter(F.col("mt_sn").isNotNull() & F.col("fault_report_time").isNotNull()).select(*TICKET)
+        logged = (messages.filter(F.col("key").isNotNull() & F.col("timestamp").isNotNull())
+                  .select(F.col("key").alias("mt_sn"), F.struct(*RECORD).alias("last")))
+        return start_batches(tickets.unionByName(logged, allowMissingColumns=True), self, checkpoint,
+                             interval, available_now)
 
     @staticmethod
     def read(spark: SparkSession, out: str) -> DataFrame:

@@ -72,18 +72,27 @@ def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:
             raise error
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows below ``<path>/batch_id=<id>``, exactly once.
+def _load_id(spark: SparkSession, batch_id: int) -> str:
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    return f"{query}-{int(batch_id)}"
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+    """Write one micro-batch's rows below ``<path>/batch_id=<id>``, exactly once; return their folder.
 
     A batch is known by its query's id, which the checkpoint keeps, and its
     number.  A replay after a crash finds the batch committed and writes
     nothing, or ignores what the failed attempt left.  A query with a new
     checkpoint has a new id, so its batches add to what earlier ones wrote.
     """
-    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
-    write_part(df, path, f"{query}-{int(batch_id)}", f"batch_id={int(batch_id)}", partition_by or ())
+    return write_part(df, path, _load_id(df.sparkSession, batch_id), f"batch_id={int(batch_id)}", partition_by or ())
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What a stream job has committed so far; empty (with ``schema``) before the first batch."""
     return read_parts(spark, path, schema)
+
+
+def read_earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What was committed besides the running batch, which a replay may find there already."""
+    return read_parts(spark, path, schema, without=_load_id(spark, batch_id))

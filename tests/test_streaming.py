@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetspark.sources.streams import file_stream
 from fleetspark.streaming import messages as msg
 from fleetspark.streaming.fault_upsert import DeviceFaultUpsert
+from fleetspark.streaming.fault_messages import MessagesBeforeFaults, messages_before
 from fleetspark.streaming.lateness import start_late_records
 from fleetspark.streaming.runner import run_to_end
 
@@ -119,3 +120,39 @@ def test_replayed_batch_is_written_once(spark, scratch_dir):
     job(batch, 0)
     counts = {r.word: r.total for r in job.word_counts(spark, job.sink).collect()}
     assert counts == {"a": 2, "b": 1}
+
+
+def test_messages_of_a_busy_machine_are_counted_without_pairs(spark):
+    """One machine with 40,000 tickets and 40,000 messages made up for the test, one of each every 2 seconds."""
+    at = F.timestamp_seconds(F.lit(1_714_262_400) + F.col("id") * 2)
+    tickets = spark.range(40_000).select(F.col("id").alias("report_id"), F.lit("M1").alias("mt_sn"),
+                                         at.alias("fault_report_time"))
+    day = F.floor(F.unix_seconds("fault_report_time") / 86_400)
+    last = F.struct(at.alias("timestamp"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                    F.col("id").alias("offset"), F.lit("x").alias("value"))
+    messages = (spark.range(40_000).select(F.lit("M1").alias("mt_sn"), last.alias("last"))
+                .withColumn("day", F.floor(F.unix_seconds("last.timestamp") / 86_400)))
+    got = messages_before(tickets.withColumn("day", day), messages)
+    assert got.count() == 40_000
+    assert got.filter("messages <> report_id + 1 or last.offset <> report_id").count() == 0
+    later = tickets.withColumn("fault_report_time", F.expr("fault_report_time + interval 24 hours"))
+    left = messages_before(later.withColumn("day", day), messages)
+    assert left.filter("messages <> 40000 - report_id or last.offset <> 39999").count() == 0
+    assert left.count() == 40_000
+
+
+def test_tickets_and_messages_match_in_either_order(spark, scratch_dir):
+    # Tickets and messages made up for the test; ticket 1 is delivered twice.
+    tickets = "report_id bigint, mt_sn string, fault_report_time timestamp"
+    day = timedelta(days=1)
+    batches = [([(1, "M1", T0)], [("t", 0, 0, "M1", "a", T0 - day), ("t", 0, 1, "M2", "b", T0)]),
+               ([(1, "M1", T0), (2, "M2", T0 + day)], [("t", 0, 2, "M1", None, T0), ("t", 0, 3, None, "c", T0),
+                                                       ("t", 0, 4, "M1", "d", T0 - day - timedelta(seconds=1))])]
+    job = MessagesBeforeFaults(os.path.join(scratch_dir, "out"))
+    for i, (reports, messages) in enumerate(batches):
+        _add_file(spark, f"{scratch_dir}/r", f"b{i}", reports, tickets)
+        _add_file(spark, f"{scratch_dir}/m", f"b{i}", messages)
+        run_to_end(job.start(_stream(spark, f"{scratch_dir}/r", tickets), _stream(spark, f"{scratch_dir}/m"),
+                             os.path.join(scratch_dir, "ckpt"), available_now=True))
+    got = {r.report_id: (r.messages, r.last_value) for r in job.read(spark, job.out).collect()}
+    assert got == {1: (2, None), 2: (1, "b")}
