@@ -30,7 +30,8 @@ class CaptureIngest:
         self.loaded_at = loaded_at
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # A file of captures is small but holds very many cells; dealt out, no task decodes them all.
+        batch = batch.repartition("path").persist()
         try:
             write_batch(sensors.capture_quarantine(batch, self.config),
                         f"{self.table}/_rejected", batch_id)

@@ -13,6 +13,7 @@ from fleetspark.streaming.fault_upsert import DeviceFaultUpsert
 from fleetspark.streaming.fault_messages import MessagesBeforeFaults, messages_before
 from fleetspark.streaming.lateness import start_late_records
 from fleetspark.streaming.runner import run_to_end
+from fleetspark.streaming.sensor_ingest import CaptureIngest
 
 UTC = timezone.utc
 T0 = datetime(2024, 4, 28, tzinfo=UTC)
@@ -156,3 +157,20 @@ def test_tickets_and_messages_match_in_either_order(spark, scratch_dir):
                              os.path.join(scratch_dir, "ckpt"), available_now=True))
     got = {r.report_id: (r.messages, r.last_value) for r in job.read(spark, job.out).collect()}
     assert got == {1: (2, None), 2: (1, "b")}
+
+
+def test_captures_of_one_file_are_decoded_by_several_tasks(spark, scratch_dir):
+    # Captures made up for the test: two records of one channel each.
+    batch = spark.createDataFrame(
+        [(f"p{i}", "M1", f"b{i}", "k", 8, bytearray(8)) for i in range(40)],
+        "path string, machine_tool string, biz_id string, config_id string, length bigint, content binary").coalesce(1)
+    config = spark.createDataFrame([("k", 0, "X")], "config_id string, pos int, channel string")
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(smallest)
+    spark.conf.set(smallest, "1b")
+    try:
+        CaptureIngest(config, scratch_dir)(batch, 0)
+    finally:
+        spark.conf.set(smallest, before)
+    cells = spark.read.parquet(f"{scratch_dir}/cells/batch_id=0")
+    assert cells.count() == 80 and len(cells.inputFiles()) > 1
