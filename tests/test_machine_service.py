@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import struct
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +121,36 @@ def test_suggestions_follow_the_phrase_of_a_category(spark, sf_mid):
     assert got.filter("suggested = wanted").count() >= 0.95 * wanted.count()
 
 
+def test_long_descriptions_are_kept_in_one_row_each(spark, monkeypatch):
+    """Descriptions are made up."""
+    rows = [ticket(i, "M", "ab"[i % 2] if i % 5 else None, AS_OF, f"{'pump' if i % 2 else 'door'} {i} stuck " * 500)
+            for i in range(40)]
+    reports, kept = spark.createDataFrame(rows, TICKETS), []
+    checkpoint = type(reports).checkpoint
+    monkeypatch.setattr(type(reports), "checkpoint", lambda df: (out := checkpoint(df), kept.append(out.count()))[0])
+    assert {r.report_id: r.suggested for r in categories.suggest_categories(reports).collect()} \
+        == {i: "ab"[i % 2] for i in range(0, 40, 5)}
+    assert kept and max(kept) <= len(rows)
+
+
+def test_phrases_stay_within_a_text(monkeypatch):
+    monkeypatch.setattr(categories, "SLICE_WORDS", 6)
+    texts = [[1, 2, 3], [], [3, 1, 2, 3, 1, 2, 3], [1, 2], [2], [3, 3, 3]]
+    batch = pa.record_batch({"text": [str(i) for i in range(len(texts) + 1)],
+                             "words": pa.array([[1, 2, 3, 1]] + texts, pa.list_(pa.int64()))}).slice(1)
+    frequent = {(1, 2), (2, 3), (3, None)}
+    hashes = categories.pairs(pa.array([[1, 2, 3]], pa.list_(pa.int64())))[1]
+    got = {(part["text"][row["place"]].as_py(), row["phrase"])
+           for part, found in categories._found(batch, categories.phrases(hashes, 4)) for row in found.to_pylist()}
+    want = set()
+    for i, text in enumerate(texts, 1):
+        follows = [*zip(text, text[1:] + [None])]
+        runs = [tuple(follows[a:a + n]) for n in (1, 2, 3) for a in range(len(text) - n + 1)]
+        want |= {(str(i), run) for run in runs if frequent.issuperset(run)} | {(str(i), word) for word in text}
+    assert Counter(text for text, _ in got) == Counter(text for text, _ in want)
+    assert len({phrase for _, phrase in got}) == len({phrase for _, phrase in want})
+
+
 def test_suggestions_need_something_to_learn_from(spark):
     rows = [ticket(1, "M1", None, AS_OF, desc="pump"), ticket(2, "M1", None, AS_OF, desc=" ")]
     assert categories.suggest_categories(spark.createDataFrame(rows, TICKETS)).count() == 0
