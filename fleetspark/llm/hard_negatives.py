hard_negatives: count code bits over all rows of a shard at once

Symptom: The search for hard negatives took 2192 CPU seconds per GB of embeddings, 1968 of them in Python, and its CPU time grew faster than the table.
Evidence: Both search stages spent their time bounding scores: each anchor counted bits row by row in short inner sums, counted the stored codes' own bits again, bounded rows of labels it could not use, and scored a row anew for every band.
Fix: Codes are laid out by level with their own bit counts taken once per shard, positives are bounded among rows of the anchor's label only, and a row is scored once for all bands.
Effect: at 0.6 GB of input CPU 313 -> 151 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 10674 -> 2993 s, shuffle 4.51 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 186 -> 68 s, peak JVM execution memory of a task 228 -> 228 MB; with hot keys, at 0.6 GB of input CPU 249 -> 163 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -39,13 +39,29 @@ def rotations(width: int) -> np.ndarray:
 
 
 class Coded(NamedTuple):
-    """Vectors with a code and an alignment for each level, and the length of what is left."""
+    """Vectors with a code and an alignment for each level, and the length of what is left.
+
+    Rows are the last axis of ``codes``, ``ones`` and ``along``, so that bits are
+    counted over all rows at once.  ``ones`` is how many bits each code has set,
+    times its alignment.
+    """
 
     vectors: np.ndarray
     codes: np.ndarray
+    ones: np.ndarray
     along: np.ndarray
     rest: np.ndarray
 
+    def part(self, start: int, end: int) -> Coded:
+        """The rows from ``start`` up to ``end``, not copied."""
+        return Coded(self.vectors[start:end], *(x[..., start:end] for x in self[1:]))
+
+
+def _by_level(vectors: np.ndarray, codes: np.ndarray, along: np.ndarray, rest: np.ndarray) -> Coded:
+    """``codes`` (rows, levels, words) and ``along`` (rows, levels) with their axes turned round."""
+    codes, along = np.ascontiguousarray(codes.T), np.ascontiguousarray(along.T)
+    return Coded(vectors, codes, np.bitwise_count(codes).sum(axis=0) * along, along, rest)
+
 
 def encode(vectors: np.ndarray, turns: np.ndarray) -> Coded:
     rest, codes, along = vectors, [], []
@@ -55,7 +71,7 @@ def encode(vectors: np.ndarray, turns: np.ndarray) -> Coded:
         codes.append(np.packbits(ones, axis=1, bitorder="little").view(np.uint64))
         along.append(np.abs(turned).sum(axis=1) / np.sqrt(len(turn)))
         rest = rest - (np.where(ones, 1, -1) * (along[-1] / np.sqrt(len(turn)))[:, None]) @ turn.T
-    return Coded(vectors, np.stack(codes, axis=1), np.stack(along, axis=1), np.linalg.norm(rest, axis=1))
+    return _by_level(vectors, np.stack(codes, axis=1), np.stack(along, axis=1), np.linalg.norm(rest, axis=1))
 
 
 def bounds(anchor: np.ndarray, stored: Coded, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,22 +81,22 @@ def bounds(anchor: np.ndarray, stored: Coded, turns: np.ndarray) -> tuple[np.nda
     step = np.maximum(turned.max(axis=1) - low, 1e-300) / (2 ** ANCHOR_BITS - 1)
     counts = np.rint((turned - low[:, None]) / step[:, None]).astype(np.uint8)
     near = low[:, None] + step[:, None] * counts
-    counted = np.zeros(stored.along.shape)
-    for bit in range(ANCHOR_BITS):
+    counted = np.zeros(stored.along.shape, np.uint32)
+    for bit in reversed(range(ANCHOR_BITS)):
+        counted *= 2
         plane = np.packbits(counts >> bit & 1, axis=1, bitorder="little").view(np.uint64)
-        counted += np.bitwise_count(stored.codes & plane).sum(axis=2) * float(1 << bit)
-    ones = np.bitwise_count(stored.codes).sum(axis=2)
-    with_code = (2 * (low * ones + step * counted) - near.sum(axis=1)) / np.sqrt(len(anchor))
-    middle = (stored.along * with_code).sum(axis=1)
+        for word, codes in zip(plane.T, stored.codes):
+            counted += np.bitwise_count(codes & word[:, None])
+    with_codes = 2 * (low @ stored.ones + step @ (stored.along * counted)) - near.sum(axis=1) @ stored.along
+    middle = with_codes / np.sqrt(len(anchor))
     # Beside the rest of the vector: the rounding of the anchor, and that of floating point.
     rounding = np.linalg.norm(turned - near, axis=1) + 1e-9 * np.linalg.norm(anchor)
-    apart = stored.rest * np.linalg.norm(anchor) * (1 + 1e-9) + stored.along @ rounding + 1e-6
+    apart = stored.rest * np.linalg.norm(anchor) * (1 + 1e-9) + rounding @ stored.along + 1e-6
     return middle - apart, middle + apart
 
 
-def best_between(anchor: np.ndarray, stored: Coded, ids: np.ndarray, low: np.ndarray, high: np.ndarray,
-                 least: int, most: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and scores of the ``count`` best rows that score from ``least`` to ``most``.
+def contenders(low: np.ndarray, high: np.ndarray, least: int, most: int, count: int) -> np.ndarray:
+    """The rows that can be among the ``count`` best of those that score from ``least`` to ``most``.
 
     ``low`` and ``high`` are the bounds of every row's score.
     """
@@ -88,11 +104,7 @@ def best_between(anchor: np.ndarray, stored: Coded, ids: np.ndarray, low: np.nda
     sure = low[rows][(low[rows] >= least) & (high[rows] <= most)]
     if len(sure) >= count:
         rows = rows[high[rows] >= np.partition(sure, -count)[-count]]
-    scores = np.rint(stored.vectors[rows] @ anchor).astype(np.int64)
-    fits = (scores >= least) & (scores <= most)
-    rows, scores = rows[fits], scores[fits]
-    best = np.lexsort((ids[rows], -scores))[:count]
-    return ids[rows[best]], scores[best]
+    return rows
 
 
 def _rows(values: pd.Series, kind: type) -> np.ndarray:
@@ -100,8 +112,8 @@ def _rows(values: pd.Series, kind: type) -> np.ndarray:
 
 
 def _unpacked(frame: pd.DataFrame) -> Coded:
-    return Coded(_rows(frame["vector"], np.float64), _rows(frame["code"], np.uint64).reshape(len(frame), LEVELS, -1),
-                 _rows(frame["along"], np.float64), frame["rest"].to_numpy())
+    return _by_level(_rows(frame["vector"], np.float64), _rows(frame["code"], np.uint64).reshape(len(frame), LEVELS, -1),
+                     _rows(frame["along"], np.float64), frame["rest"].to_numpy())
 
 
 def _coded(df: DataFrame, turns: np.ndarray) -> DataFrame:
@@ -113,9 +125,10 @@ def _coded(df: DataFrame, turns: np.ndarray) -> DataFrame:
         own = np.zeros((len(vectors), shared.value.shape[1]))
         lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
         own[np.arange(own.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
-        *parts, rest = encode(own, shared.value)
+        rows = encode(own, shared.value)
         return pa.StructArray.from_arrays(
-            [*(pa.array([row.tobytes() for row in part], pa.binary()) for part in parts), pa.array(rest)],
+            [*(pa.array([row.tobytes() for row in part], pa.binary()) for part in (own, rows.codes.T, rows.along.T)),
+             pa.array(rows.rest)],
             ["vector", "code", "along", "rest"])
 
     return df.select("id", "label", "asks", coded("vector").alias("coded")).select("id", "label", "asks", "coded.*")
@@ -130,18 +143,31 @@ def _searched(anchors: DataFrame, stored: DataFrame, shards: int, blocks: int, t
     shared = stored.sparkSession.sparkContext.broadcast(turns)
 
     def search(asked: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"anchor": [], "band": [], "id": [], "score": []}, dtype="int64")]
+        found = [np.empty((0, 4), np.int64)]
         if len(asked) and len(shard):
-            rows, ids, labels = _unpacked(shard), shard["id"].to_numpy(), shard["label"].to_numpy()
+            shard = shard.sort_values("label")
+            every, all_ids, labels = _unpacked(shard), shard["id"].to_numpy(), shard["label"].to_numpy()
             for anchor, label, wanted, vector in zip(asked["anchor"], asked["own"], asked["wanted"],
                                                      _rows(asked["values"], np.float64)):
+                start, end = np.searchsorted(labels, label, "left"), np.searchsorted(labels, label, "right")
+                rows, ids = (every, all_ids) if other_label else (every.part(start, end), all_ids[start:end])
                 low, high = bounds(vector, rows, shared.value)
-                barred = ((labels == label) == other_label) | (ids == anchor)
+                barred = ids == anchor
+                if other_label:
+                    barred[start:end] = True
                 low[barred] = high[barred] = -np.inf
+                # Bands lie close together, so a row is scored once for all of them.
+                in_reach = np.zeros(len(ids), bool)
+                for band in wanted:
+                    in_reach[contenders(low, high, band["least"], band["most"], count)] = True
+                at = np.flatnonzero(in_reach)
+                scores = np.rint(rows.vectors[at] @ vector).astype(np.int64)
+                order = np.lexsort((ids[at], -scores))
+                best, scores = ids[at[order]], scores[order]
                 for band in wanted:
-                    best, scores = best_between(vector, rows, ids, low, high, band["least"], band["most"], count)
-                    found.append(pd.DataFrame({"anchor": anchor, "band": band["band"], "id": best, "score": scores}))
-        return pd.concat(found)
+                    fits = np.flatnonzero((scores >= band["least"]) & (scores <= band["most"]))[:count]
+                    found.append(np.stack(np.broadcast_arrays(anchor, band["band"], best[fits], scores[fits]), axis=1))
+        return pd.DataFrame(np.concatenate(found), columns=["anchor", "band", "id", "score"])
 
     asked = anchors.select(F.col("id").alias("anchor"), F.col("label").alias("own"), F.col("vector").alias("values"), "wanted",
                            F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),

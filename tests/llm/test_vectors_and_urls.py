@@ -93,6 +93,36 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch):
     assert hard_negatives.mine_hard_negatives(df.limit(0), "vec_id % 10 = 0").count() == 0
 
 
+def test_hard_negatives_with_repeated_ids_and_extreme_labels(spark, monkeypatch):
+    """Every copy of a row is found, and none for an anchor of its id; a label may be missing in a shard."""
+    monkeypatch.setattr(hard_negatives, "SHARD_ROWS", 9)
+    rng = np.random.default_rng(5)
+    labels = [-2 ** 63, -1, 2 ** 63 - 1]
+    rows = [(i, rng.integers(1, 9, 4).tolist(), labels[i % 3 if i < 50 else 0]) for i in range(60)]
+    rows += rows[:25]
+    df = spark.createDataFrame(rows, "vec_id bigint, vector array<int>, label bigint")
+    got = sorted(tuple(r) for r in hard_negatives.mine_hard_negatives(df, "vec_id % 6 = 0", positives=3, negatives=2).collect())
+    want = []
+    for a, vector, label in rows[:60:6]:
+        scored = sorted((-int(np.dot(v, vector)), i, y) for i, v, y in rows if i != a)
+        for p, positive, _ in [r for r in scored if r[2] == label][:3]:
+            fits = [(i, -s) for s, i, y in scored if y != label and 50 * p >= 100 * s >= 95 * p]
+            want += [(a, positive, n, i, -p, s) for n, (i, s) in enumerate(fits[:2], 1)]
+    assert got == sorted(want) and want
+
+
+def test_bounds_of_part_of_the_rows():
+    """A search among the rows of one label bounds those only, as it would among all."""
+    vectors = np.random.default_rng(6).integers(-300, 300, (90, 64)).astype(float)
+    turns = hard_negatives.rotations(64)
+    stored = hard_negatives.encode(vectors, turns)
+    part = stored.part(20, 50)
+    assert np.shares_memory(part.codes, stored.codes) and len(part.rest) == 30
+    for of_part, of_all in zip(hard_negatives.bounds(vectors[3], part, turns), hard_negatives.bounds(vectors[3], stored, turns)):
+        assert np.allclose(of_part, of_all[20:50])
+    assert all(len(bound) == 0 for bound in hard_negatives.bounds(vectors[3], stored.part(7, 7), turns))
+
+
 RULES = [Rule("org", "/", "allow"), Rule("shop.org", "/old/", "block"), Rule("shop.org", "/old/but/good", "allow")]
 
 
