@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetspark.operators.sinks import partition_values
 from fleetspark.streaming.runner import (
     BATCH_INTERVAL, read_earlier, read_output, start_batches, write_batch,
 )
@@ -33,10 +34,18 @@ def _day(ts: str) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(REACH_MICROS))
 
 
-def _on_days(rows: DataFrame, others: DataFrame, *shifts: int) -> DataFrame:
-    """``rows`` of the days of ``others``, moved by each of ``shifts``."""
-    days = [row.day for row in others.select("day").distinct().collect()]
-    return rows.filter(F.col("day").isin(sorted({day + shift for day in days for shift in shifts})))
+def _on_days(rows: DataFrame, days: set[int]) -> DataFrame:
+    return rows.filter(F.col("day").isin(sorted(days)))
+
+
+def on_shared_days(tickets: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored tickets and messages of the days that can match, told from their files' folders.
+
+    The 24 hours before a fault lie in its own day and the one before.
+    """
+    asked, logged = (set(map(int, partition_values(rows, "day"))) for rows in (tickets, messages))
+    asked &= logged | {day + 1 for day in logged}
+    return _on_days(tickets, asked), _on_days(messages, logged & (asked | {day - 1 for day in asked}))
 
 
 def messages_before(tickets: DataFrame, messages: DataFrame) -> DataFrame:
@@ -88,7 +97,8 @@ class MessagesBeforeFaults:
             arrived = (batch.filter("last IS NULL").select(*TICKET, _day("fault_report_time").alias("day"))
                        .dropDuplicates(["report_id"]))
             # Copies of a ticket have its fault time, so only their own days are searched.
-            fresh = arrived.join(_on_days(earlier, arrived, 0), "report_id", "left_anti")
+            days = batch.filter("last IS NULL").select(_day("fault_report_time").alias("day")).distinct().collect()
+            fresh = arrived.join(_on_days(earlier, {row.day for row in days}), "report_id", "left_anti")
             new_tickets = write_batch(fresh.hint("rebalance", "day"), f"{self.out}/_tickets", batch_id, ["day"])
             logged = batch.filter("last IS NOT NULL").select("mt_sn", "last", _day("last.timestamp").alias("day"))
             new_messages = write_batch(logged.hint("rebalance", "day"), f"{self.out}/_messages", batch_id, ["day"])
@@ -97,8 +107,8 @@ class MessagesBeforeFaults:
         fresh = spark.read.schema(TICKETS).parquet(new_tickets)
         logged = spark.read.schema(MESSAGES).parquet(new_messages)
         so_far = read_output(spark, f"{self.out}/_messages", MESSAGES)
-        write_batch(messages_before(fresh, _on_days(so_far, fresh, -1, 0))
-                    .union(messages_before(_on_days(earlier, logged, 0, 1), logged)), self.out, batch_id)
+        write_batch(messages_before(*on_shared_days(fresh, so_far))
+                    .union(messages_before(*on_shared_days(earlier, logged))), self.out, batch_id)
 
     def start(self, reports: DataFrame, messages: DataFrame, checkpoint: str,
               interval: str | None = BATCH_INTERVAL, available_now: bool = False) -> StreamingQuery:

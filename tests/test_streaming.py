@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetspark.sources.streams import file_stream
 from fleetspark.streaming import messages as msg
 from fleetspark.streaming.fault_upsert import DeviceFaultUpsert
-from fleetspark.streaming.fault_messages import MessagesBeforeFaults, messages_before
+from fleetspark.streaming.fault_messages import MessagesBeforeFaults, messages_before, on_shared_days
 from fleetspark.streaming.lateness import start_late_records
 from fleetspark.streaming.runner import run_to_end
 from fleetspark.streaming.sensor_ingest import CaptureIngest
@@ -159,6 +159,24 @@ def test_tickets_and_messages_match_in_either_order(spark, scratch_dir):
     assert got == {1: (2, None), 2: (1, "b")}
 
 
+def test_only_days_of_both_tickets_and_messages_are_read(spark, scratch_dir):
+    """Messages of a day reach tickets of that day and the next; day -1 lies before 1970."""
+    def stored(name, days):
+        # A folder above the table may be named like one of its own.
+        path = os.path.join(scratch_dir, "day=first", name)
+        spark.createDataFrame([(day, day) for day in days], "id int, day bigint").write.partitionBy("day").parquet(path)
+        return spark.read.schema("id int, day bigint").parquet(path)
+
+    def days(rows):
+        return sorted(row.id for row in rows.collect())
+
+    tickets, messages = stored("tickets", [-1, 0, 3, 5, 9]), stored("messages", [-1, 4, 6, 7, 9])
+    asked, logged = on_shared_days(tickets, messages)
+    assert (days(asked), days(logged)) == ([-1, 0, 5, 9], [-1, 4, 9])
+    none = spark.createDataFrame([], "id int, day bigint")
+    assert [days(rows) for rows in (*on_shared_days(none, messages), *on_shared_days(tickets, none))] == [[]] * 4
+
+
 def test_captures_of_one_file_are_decoded_by_several_tasks(spark, scratch_dir):
     # Captures made up for the test: two records of one channel each.
     batch = spark.createDataFrame(
